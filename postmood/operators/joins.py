@@ -1,0 +1,56 @@
+"""Join helpers that keep broadcasts behind a size check.
+
+A side is broadcast only after counting it and finding it under a row limit;
+beyond the limit the join falls back to a shuffle that is salted so that a hot
+join key (one language holds most posts) spreads over many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Largest side (in rows) that may be broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+#: Number of salt values used when a small side is too large to broadcast.
+SALT_BUCKETS = 64
+
+
+def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``row_limit`` rows (reads at most limit + 1 rows)."""
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
+def join_small_side(big: DataFrame, small: DataFrame, keys: list[tuple[str, str]],
+                    condition: Column | None = None,
+                    how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT,
+                    salt_buckets: int = SALT_BUCKETS, salt_from: str = "id") -> DataFrame:
+    """Join a large table to a side expected to be small, on equal key pairs plus ``condition``.
+
+    ``keys`` holds (big column, small column) pairs with distinct names.
+
+    The small side is broadcast when its size check passes.  Otherwise every
+    small-side row is copied to ``salt_buckets`` salts and big-side rows take a
+    salt from ``salt_from``, so that each hot key is split over that many tasks
+    while every matching pair still meets exactly once.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins are supported")
+    if fits_broadcast(small, row_limit):
+        cond = [F.col(b) == F.col(s) for b, s in keys]
+        if condition is not None:
+            cond.append(condition)
+        return big.join(F.broadcast(small), on=_all(cond), how=how)
+    salted_big = big.withColumn("_salt_b", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salt_buckets)))
+    salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    cond = [F.col(b) == F.col(s) for b, s in keys + [("_salt_b", "_salt_s")]]
+    if condition is not None:
+        cond.append(condition)
+    return salted_big.join(salted_small, on=_all(cond), how=how).drop("_salt_b", "_salt_s")
+
+
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out

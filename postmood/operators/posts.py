@@ -86,11 +86,16 @@ def search_post_columns(first_term: Column, clock: Column) -> list[Column]:
     ]
 
 
-def normalize_search_hit(hits: DataFrame) -> DataFrame:
-    """Search hits flattened to posts; hits carry ``request_id``, ``terms``, ``requested_at``."""
+def normalize_search_hit(hits: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Search hits flattened to posts; hits carry ``request_id``, ``terms``, ``requested_at``.
+
+    ``keySearch`` is the request's first term as given and ``eventDate`` the
+    request's clock, so all hits of one request share both.
+    """
     return hits.select(
         "request_id",
-        *search_post_columns(F.element_at(F.col("terms"), 1), F.col("requested_at")))
+        *search_post_columns(F.try_element_at(F.col("terms"), F.lit(1)), F.col("requested_at")),
+        *keep)
 
 
 def project_scored(scored: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -60,3 +60,188 @@ def write_by_day(df: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day")
      .parquet(path))
+
+
+def archive_sentiment(spark: SparkSession, tables_dir: str, output: str | None = None, **kwargs) -> DataFrame:
+    """Backfill: score the whole archive, write it partitioned by posting day, return the table.
+
+    Only the days present in this run are replaced in ``output`` (dynamic
+    partition overwrite).  Without ``output`` the table goes to a fresh folder
+    under the session's checkpoint root.
+    """
+    from postmood.session import scratch_path
+    output = output or scratch_path(spark, "archive-sentiment")
+    write_by_day(archive_sentiment_frame(spark, tables_dir, **kwargs), output)
+    return spark.read.parquet(output).select(*SCORED_COLUMNS, "day")
+
+
+# --- record views of the live path -------------------------------------------
+
+def _statuses_and_keywords(spark: SparkSession, tables_dir: str):
+    return tables.statuses(spark, tables_dir), tracked_keywords(spark, tables_dir)
+
+
+def parse_keyword_config_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered keyword items of every tracking setting."""
+    from postmood.functions.keywords import parse_keyword_config
+    return parse_keyword_config(tables.tracking_config(spark, tables_dir))
+
+
+def matched_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracked keywords each status text contains (case-sensitive, list order)."""
+    from postmood.functions.keywords import matched_keywords
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return statuses.select("id", "received_at", matched_keywords(F.col("text"), keywords).alias("matches"))
+
+
+def first_keyword_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search key of each status: its first tracked keyword in list order."""
+    from postmood.functions.keywords import first_keyword
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return statuses.select("id", "received_at", first_keyword(F.col("text"), keywords).alias("key_search"))
+
+
+def keyword_match_case_insensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracked keywords each status mentions, ignoring case."""
+    from postmood.functions.keywords import first_keyword, matched_keywords
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return statuses.where(F.col("text").isNotNull()).select(
+        "id", "received_at",
+        matched_keywords(F.col("text"), keywords, case_sensitive=False).alias("matches"),
+        first_keyword(F.col("text"), keywords, case_sensitive=False).alias("key_search"))
+
+
+def country_or_default_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.functions.fields import country_or_default
+    return tables.statuses(spark, tables_dir).select(
+        "id", "received_at", country_or_default(F.col("place")).alias("country"))
+
+
+def place_or_default_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.functions.fields import place_or_default
+    return tables.statuses(spark, tables_dir).select(
+        "id", "received_at", place_or_default(F.col("place")).alias("country"))
+
+
+def retweet_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.functions.fields import retweet_flag
+    return tables.statuses(spark, tables_dir).select(
+        "id", "received_at", retweet_flag(F.col("retweeted_status")).alias("is_retweet"))
+
+
+def ingest_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each status's landing time formatted as the live path's event date."""
+    from postmood.functions.fields import ingest_timestamp
+    return tables.statuses(spark, tables_dir).select(
+        "id", "received_at", ingest_timestamp(F.col("received_at")).alias("event_date"))
+
+
+def drop_unusable_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.posts import drop_unusable
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return drop_unusable(statuses, keywords)
+
+
+def filter_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return filter_language(tables.statuses(spark, tables_dir), LIVE_LANGUAGE)
+
+
+def normalize_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable statuses of all languages as live-path posts, stamped with the archive clock."""
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return normalize_status(statuses, keywords, archive_clock(statuses))
+
+
+def _all_language_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return scored_live_posts(statuses, keywords, sentiment_model(spark, tables_dir),
+                             archive_clock(statuses), lang=None)
+
+
+def project_scored_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored records of usable posts of all languages."""
+    return project_scored(_all_language_scored(spark, tables_dir))
+
+
+def scored_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide scored records (author and text kept) of usable posts of all languages."""
+    from postmood.operators.posts import scored_wide
+    return scored_wide(_all_language_scored(spark, tables_dir))
+
+
+# --- summaries of the scored archive -----------------------------------------
+
+def _archive_with_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive_scored(spark, tables_dir, keep=["received_at", "created_at"])
+
+
+def index_upsert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scored record per status id: its latest delivery (landing time, then retweets)."""
+    from postmood.operators.summaries import latest_per_id
+    return latest_per_id(_archive_with_times(spark, tables_dir).drop("created_at")).select(*SCORED_COLUMNS)
+
+
+def _latest_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.summaries import latest_per_id
+    return latest_per_id(_archive_with_times(spark, tables_dir))
+
+
+def sentiment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.summaries import sentiment_summary
+    return sentiment_summary(archive_scored(spark, tables_dir))
+
+
+def sentiment_trend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.summaries import sentiment_trend_daily
+    return sentiment_trend_daily(with_posting_day(_latest_scored(spark, tables_dir)))
+
+
+def top_retweeted_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.summaries import top_retweeted
+    return top_retweeted(_latest_scored(spark, tables_dir))
+
+
+def retweet_share_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.summaries import retweet_share
+    return retweet_share(_latest_scored(spark, tables_dir))
+
+
+def hourly_keyword_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.summaries import hourly_keyword_volume
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return hourly_keyword_volume(statuses, keywords)
+
+
+def keyword_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.summaries import keyword_cooccurrence
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return keyword_cooccurrence(statuses, keywords)
+
+
+def approx_distinct_authors_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.approx import approx_distinct_authors
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return approx_distinct_authors(statuses, keywords)
+
+
+def approx_confidence_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postmood.operators.approx import approx_confidence_quantiles
+    return approx_confidence_quantiles(archive_scored(spark, tables_dir))
+
+
+def approx_top_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent tokens of English statuses (first delivery per id)."""
+    from postmood.functions.text import tokenize
+    from postmood.operators.approx import approx_top_tokens
+    from postmood.operators.summaries import first_per_id
+    english = filter_language(tables.statuses(spark, tables_dir), LIVE_LANGUAGE) \
+        .where(F.col("text").isNotNull()).select("id", "received_at", "text")
+    firsts = first_per_id(english)
+    tokens = tokenize(firsts, "text").select(F.explode("tokens").alias("token")).where(F.col("token") != "")
+    return approx_top_tokens(tokens)
+
+
+def sampled_sentiment_share_job(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                                seed: int = 7) -> DataFrame:
+    from postmood.operators.approx import sampled_sentiment_share
+    return sampled_sentiment_share(archive_scored(spark, tables_dir), fraction, seed)
