@@ -67,9 +67,11 @@ def matched_keywords(text: Column, keywords: Sequence[str], case_sensitive: bool
     lower-cased (full Unicode lower-casing, no normalisation).
     """
     if case_sensitive:
-        return F.filter(keyword_array(keywords), lambda k: F.contains(text, k))
-    lowered = F.lower(text)
-    return F.filter(keyword_array(keywords), lambda k: F.contains(lowered, F.lower(k)))
+        matches = F.filter(keyword_array(keywords), lambda k: F.contains(text, k))
+    else:
+        lowered = F.lower(text)
+        matches = F.filter(keyword_array(keywords), lambda k: F.contains(lowered, F.lower(k)))
+    return F.when(text.isNotNull(), matches)
 
 
 def first_keyword(text: Column, keywords: Sequence[str], case_sensitive: bool = True) -> Column:

@@ -48,10 +48,11 @@ def latest_per_id(df: DataFrame, order: Sequence[str] = ("received_at", "retweet
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def first_per_id(df: DataFrame, order: str = "received_at", key: str = "id") -> DataFrame:
-    """One row per ``key``: its first delivered row (smallest ``order``)."""
+def first_per_id(df: DataFrame, order: Sequence[str] = ("received_at",), key: str = "id") -> DataFrame:
+    """One row per ``key``: its first delivered row (smallest ``order`` values, nulls first)."""
     cols = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_row"))
+    ordering = F.struct(*[F.col(c) for c in order])
+    picked = df.groupBy(key).agg(F.min_by(F.struct(*cols), ordering).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*df.columns)
 
 
@@ -90,7 +91,8 @@ def hourly_keyword_volume(statuses: DataFrame, keywords: Sequence[str]) -> DataF
     """Distinct statuses and authors per (keyword, posting hour), all languages."""
     items = sorted({k for k in keywords if k != ""})
     firsts = first_per_id(statuses.where(F.col("text").isNotNull())
-                          .select("id", "received_at", "created_at", "text", F.col("user.id").alias("user_id")))
+                          .select("id", "received_at", "created_at", "text", F.col("user.id").alias("user_id")),
+                          order=("received_at", "user_id"))
     tagged = firsts.select("id", "user_id",
                            F.date_trunc("hour", F.col("created_at")).alias("hour"),
                            F.explode(F.array_distinct(matched_keywords(F.col("text"), items))).alias("keyword"))

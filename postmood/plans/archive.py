@@ -245,3 +245,113 @@ def sampled_sentiment_share_job(spark: SparkSession, tables_dir: str, fraction:
                                 seed: int = 7) -> DataFrame:
     from postmood.operators.approx import sampled_sentiment_share
     return sampled_sentiment_share(archive_scored(spark, tables_dir), fraction, seed)
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+#: Keyword list of tracking setting 1 (Java ``split`` rules: trailing empty items dropped).
+TRACKED_KEYWORDS_CTE = """
+cfg AS (
+  SELECT CASE WHEN keywords = '' THEN ['']
+              WHEN regexp_replace(keywords, ',+$', '') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(regexp_replace(keywords, ',+$', ''), ',') END AS k
+  FROM tracking_config WHERE config_id = 1)
+"""
+
+PARSE_KEYWORD_CONFIG_SQL = """
+WITH items AS (
+  SELECT config_id,
+         CASE WHEN keywords = '' THEN ['']
+              WHEN regexp_replace(keywords, ',+$', '') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(regexp_replace(keywords, ',+$', ''), ',') END AS k
+  FROM tracking_config),
+pos AS (SELECT config_id, k, unnest(generate_series(1, len(k))) AS p FROM items)
+SELECT config_id, CAST(p - 1 AS INTEGER) AS position, k[p] AS keyword FROM pos
+"""
+
+MATCHED_KEYWORDS_SQL = "WITH " + TRACKED_KEYWORDS_CTE + """
+SELECT s.id, s.received_at,
+       CASE WHEN s.text IS NULL THEN NULL
+            ELSE list_filter(cfg.k, lambda x: contains(s.text, x)) END AS matches
+FROM statuses s, cfg
+"""
+
+FIRST_KEYWORD_SQL = "WITH " + TRACKED_KEYWORDS_CTE + """
+SELECT s.id, s.received_at, list_filter(cfg.k, lambda x: contains(s.text, x))[1] AS key_search
+FROM statuses s, cfg
+"""
+
+KEYWORD_MATCH_CASE_INSENSITIVE_SQL = "WITH " + TRACKED_KEYWORDS_CTE + """
+SELECT s.id, s.received_at,
+       list_filter(cfg.k, lambda x: contains(lower(s.text), lower(x))) AS matches,
+       list_filter(cfg.k, lambda x: contains(lower(s.text), lower(x)))[1] AS key_search
+FROM statuses s, cfg
+WHERE s.text IS NOT NULL
+"""
+
+COUNTRY_OR_DEFAULT_SQL = """
+SELECT id, received_at, coalesce(place.country, 'non') AS country FROM statuses
+"""
+
+PLACE_OR_DEFAULT_SQL = """
+SELECT id, received_at, coalesce(place.name, 'none') AS country FROM statuses
+"""
+
+RETWEET_FLAG_SQL = """
+SELECT id, received_at, retweeted_status IS NOT NULL AS is_retweet FROM statuses
+"""
+
+INGEST_TIMESTAMP_SQL = """
+SELECT id, received_at,
+       strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS event_date
+FROM statuses
+"""
+
+DROP_UNUSABLE_SQL = "WITH " + TRACKED_KEYWORDS_CTE + """
+SELECT s.* FROM statuses s, cfg
+WHERE s.text IS NOT NULL AND s."user" IS NOT NULL AND s.retweet_count IS NOT NULL
+  AND len(list_filter(cfg.k, lambda x: contains(s.text, x))) > 0
+"""
+
+FILTER_LANGUAGE_SQL = """
+SELECT * FROM statuses WHERE lang = 'en'
+"""
+
+NORMALIZE_STATUS_SQL = "WITH " + TRACKED_KEYWORDS_CTE + """,
+clk AS (SELECT strftime(max(received_at) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS c
+        FROM statuses)
+SELECT s.id, s."user".name AS "user", s.text AS sentence,
+       coalesce(s.place.country, 'non') AS country, s.lang, s.retweet_count AS retweetCount,
+       s.retweeted_status IS NOT NULL AS isRetweet, clk.c AS eventDate,
+       list_filter(cfg.k, lambda x: contains(s.text, x))[1] AS keySearch
+FROM statuses s, cfg, clk
+WHERE s.text IS NOT NULL AND s."user" IS NOT NULL AND s.retweet_count IS NOT NULL
+  AND len(list_filter(cfg.k, lambda x: contains(s.text, x))) > 0
+"""
+
+HOURLY_KEYWORD_VOLUME_SQL = "WITH " + TRACKED_KEYWORDS_CTE + """,
+firsts AS (
+  SELECT id, created_at, text, user_id FROM (
+    SELECT id, created_at, text, "user".id AS user_id,
+           row_number() OVER (PARTITION BY id ORDER BY received_at, "user".id NULLS FIRST) AS rn
+    FROM statuses WHERE text IS NOT NULL) WHERE rn = 1),
+tagged AS (
+  SELECT f.id, f.user_id, date_trunc('hour', f.created_at) AS hour,
+         unnest(list_distinct(list_filter(cfg.k, lambda x: x <> '' AND contains(f.text, x)))) AS keyword
+  FROM firsts f, cfg)
+SELECT keyword, hour, count(*) AS statuses, count(DISTINCT user_id) AS authors
+FROM tagged GROUP BY keyword, hour
+"""
+
+KEYWORD_COOCCURRENCE_SQL = "WITH " + TRACKED_KEYWORDS_CTE + """,
+firsts AS (
+  SELECT id, text FROM (
+    SELECT id, text, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn
+    FROM statuses WHERE text IS NOT NULL) WHERE rn = 1),
+tagged AS (
+  SELECT f.id, unnest(list_distinct(list_filter(cfg.k, lambda x: x <> '' AND contains(f.text, x)))) AS kw
+  FROM firsts f, cfg)
+SELECT a.kw AS keyword_a, b.kw AS keyword_b, count(*) AS statuses
+FROM tagged a JOIN tagged b ON a.id = b.id AND a.kw < b.kw
+GROUP BY a.kw, b.kw
+"""

@@ -123,3 +123,58 @@ def run_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.search_requests(spark, tables_dir).select(
         "request_id", run_timestamp(F.col("requested_at")).alias("event_date"))
 
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+#: Distinct requests joined to the statuses they match.
+_SEARCH_HITS_CTE = """
+r AS (SELECT DISTINCT ON (request_id) request_id, coalesce(lang, 'en') AS slang, terms, requested_at,
+             topic, export_path
+      FROM search_requests),
+hits AS (
+  SELECT r.request_id, r.terms, r.requested_at, r.topic, r.export_path, s.*
+  FROM r JOIN statuses s
+    ON s.lang = r.slang AND s.text IS NOT NULL
+   AND len(list_filter(r.terms, lambda t: NOT contains(lower(s.text), lower(t)))) = 0)
+"""
+
+#: Search-path post fields of a hit.
+_SEARCH_POST_SELECT = """
+  request_id, id, "user".screen_name AS "user", text AS sentence,
+  coalesce(place.name, 'none') AS country, lang, retweet_count AS retweetCount,
+  retweeted AS isRetweet, terms[1] AS keySearch,
+  strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+    || CASE WHEN epoch_us(requested_at) % 1000000 = 0 THEN ''
+            ELSE '.' || strftime(requested_at AT TIME ZONE 'UTC', '%f') END AS eventDate
+"""
+
+KEYWORD_SEARCH_SQL = "WITH " + _SEARCH_HITS_CTE + """
+SELECT request_id, id, text, lang, retweet_count, retweeted, "user", place, retweeted_status FROM hits
+"""
+
+NORMALIZE_SEARCH_HIT_SQL = "WITH " + _SEARCH_HITS_CTE + "SELECT " + _SEARCH_POST_SELECT + " FROM hits"
+
+COUNT_MATCHES_SQL = "WITH " + _SEARCH_HITS_CTE + """
+SELECT ids.request_id, coalesce(h.hits, 0) AS hits
+FROM (SELECT DISTINCT request_id FROM search_requests) ids
+LEFT JOIN (SELECT request_id, count(*) AS hits FROM hits GROUP BY request_id) h
+  ON ids.request_id = h.request_id
+"""
+
+RUN_TIMESTAMP_SQL = """
+SELECT request_id,
+       strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(requested_at) % 1000000 = 0 THEN ''
+                 ELSE '.' || strftime(requested_at AT TIME ZONE 'UTC', '%f') END AS event_date
+FROM search_requests
+"""
+
+SEARCH_TOP_N_SQL = """
+WITH cfg AS (SELECT list_filter(string_split(keywords, ','), lambda x: x <> '')[1] AS term
+             FROM tracking_config WHERE config_id = 1),
+page AS (SELECT s.id, s.text, s.lang FROM statuses s, cfg
+         WHERE s.text IS NOT NULL AND contains(lower(s.text), lower(cfg.term))
+         ORDER BY s.id DESC, s.received_at DESC LIMIT 100)
+SELECT id, text FROM page WHERE lang = 'fr'
+"""

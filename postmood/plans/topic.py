@@ -65,3 +65,24 @@ def positive_share_by_lang(spark: SparkSession, tables_dir: str, topic: str = DE
                       "mean_proba")
 
 
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+TOPIC_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records, count(*) AS stored_rows,
+       (max("offset") - min("offset") + 1) - count(DISTINCT "offset") AS missing,
+       min("timestamp") AS first_append, max("timestamp") AS last_append
+FROM topic_records
+GROUP BY topic, "partition"
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+           FROM topic_records WHERE value IS NOT NULL)
+SELECT topic, value, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset
+FROM d
+GROUP BY topic, value
+HAVING count(*) >= 2
+"""

@@ -327,3 +327,52 @@ def hash_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("n_tokens") >= 2)
             .select(F.col("bucket").cast("int"), "tokens", F.col("n_tokens").cast("int")))
 
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+#: Lines of each corpus file: one final break removed, split at LF or CRLF.
+_CORPUS_LINES_CTE = """
+files AS (
+  SELECT path, directory, regexp_split_to_array(regexp_replace(content, '\\r?\\n$', ''), '\\r?\\n') AS lines
+  FROM review_files WHERE content <> ''),
+lines AS (
+  SELECT path, directory, CAST(i - 1 AS INTEGER) AS line_no, lines[i] AS sentence
+  FROM (SELECT path, directory, lines, unnest(generate_series(1, len(lines))) AS i FROM files))
+"""
+
+CORPUS_FILES_SQL = """
+SELECT path, file_name, content FROM review_files WHERE directory = 'pos'
+"""
+
+CORPUS_LINES_SQL = "WITH " + _CORPUS_LINES_CTE + """
+SELECT path, line_no, sentence, 1.0::DOUBLE AS label FROM lines WHERE directory = 'pos'
+"""
+
+UNION_LABELED_SQL = "WITH " + _CORPUS_LINES_CTE + """
+SELECT path, line_no, sentence, CASE WHEN directory = 'pos' THEN 1.0 ELSE 0.0 END::DOUBLE AS label
+FROM lines WHERE directory IN ('pos', 'neg')
+"""
+
+CORPUS_STATS_SQL = """
+WITH f AS (
+  SELECT directory, content = '' AS empty, contains(content, chr(13)) AS crlf,
+         CASE WHEN content = '' THEN CAST([] AS VARCHAR[])
+              ELSE regexp_split_to_array(regexp_replace(content, '\\r?\\n$', ''), '\\r?\\n') END AS lines
+  FROM review_files)
+SELECT directory, count(*) AS files, count(*) FILTER (WHERE empty) AS empty_files,
+       sum(len(lines))::BIGINT AS lines,
+       sum(len(list_filter(lines, lambda s: regexp_full_match(s, ' *'))))::BIGINT AS blank_lines,
+       sum(len(list_filter(lines, lambda s: NOT regexp_full_match(s, ' *')
+                                           AND NOT regexp_matches(s, '[\\p{L}\\p{N}]'))))::BIGINT AS punct_lines,
+       count(*) FILTER (WHERE crlf) AS crlf_files
+FROM f GROUP BY directory
+"""
+
+DUPLICATE_CORPUS_FILES_SQL = """
+SELECT a.path AS path_a, b.path AS path_b,
+       (left(a.directory, 3) IN ('pos', 'neg') AND left(a.directory, 3) = left(b.directory, 3)) AS same_label
+FROM review_files a JOIN review_files b
+  ON a.content = b.content AND a.path < b.path
+WHERE a.content <> ''
+"""
