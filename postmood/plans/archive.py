@@ -13,6 +13,8 @@ from postmood.operators.classifier import score
 from postmood.operators.posts import (LIVE_LANGUAGE, as_clock, filter_language, normalize_status,
                                       project_scored)
 from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords
+from postmood.plans.training import SCORES_CTE as _SCORES_CTE
+from postmood.plans.training import TRAIN_TOKENS_CTE as _TRAIN_TOKENS_CTE
 from postmood.schemas import SCORED_COLUMNS
 from postmood.sources import tables
 
@@ -355,3 +357,91 @@ SELECT a.kw AS keyword_a, b.kw AS keyword_b, count(*) AS statuses
 FROM tagged a JOIN tagged b ON a.id = b.id AND a.kw < b.kw
 GROUP BY a.kw, b.kw
 """
+
+# Scored live posts: the classifier's reference SQL (tokens, buckets, model,
+# scores) applied to the usable keyword posts.
+
+_CLOCK_CTE = """
+clk AS (SELECT strftime(max(received_at) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS c
+        FROM statuses)
+"""
+
+
+def _scored_posts_sql(english_only: bool) -> str:
+    lang = "s.lang = 'en' AND " if english_only else ""
+    return ("WITH " + _TRAIN_TOKENS_CTE + "," + TRACKED_KEYWORDS_CTE + "," + _CLOCK_CTE + f""",
+rows AS (
+  SELECT row_number() OVER () AS rid, s.id, s.received_at, s.created_at, s.text, s.lang, s."user",
+         s.retweet_count AS retweetCount, s.retweeted_status IS NOT NULL AS isRetweet,
+         coalesce(s.place.country, 'non') AS country,
+         list_filter(cfg.k, lambda x: contains(s.text, x))[1] AS keySearch
+  FROM statuses s, cfg
+  WHERE {lang}s.text IS NOT NULL AND s."user" IS NOT NULL AND s.retweet_count IS NOT NULL
+    AND len(list_filter(cfg.k, lambda x: contains(s.text, x))) > 0),
+""" + _SCORES_CTE + """,
+scored AS (SELECT scores.*, clk.c AS eventDate FROM scores, clk)
+""")
+
+
+#: Usable English keyword posts of the archive, scored (the flagship's rows).
+ARCHIVE_SCORED_CTE = _scored_posts_sql(english_only=True)
+#: Usable keyword posts of every language, scored.
+ALL_LANGUAGE_SCORED_CTE = _scored_posts_sql(english_only=False)
+
+_SCORED_SELECT = "id, lang, retweetCount, isRetweet, eventDate, proba, predict, keySearch, country"
+
+ARCHIVE_SENTIMENT_SQL = ARCHIVE_SCORED_CTE + f"""
+SELECT {_SCORED_SELECT}, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day FROM scored
+"""
+
+PROJECT_SCORED_SQL = ALL_LANGUAGE_SCORED_CTE + f"SELECT {_SCORED_SELECT} FROM scored"
+
+SCORED_WIDE_SQL = ALL_LANGUAGE_SCORED_CTE + """
+SELECT id, "user".name AS "user", text, country, lang, retweetCount, isRetweet, eventDate, proba, predict,
+       keySearch
+FROM scored
+"""
+
+CONFIDENCE_SQL = ARCHIVE_SCORED_CTE + """
+SELECT id, 1.0 - p_1 AS p0, p_1 AS p1, proba FROM scored
+"""
+
+SENTIMENT_SUMMARY_SQL = ARCHIVE_SCORED_CTE + """
+SELECT keySearch AS key_search, country, count(*) AS posts, count(*) FILTER (WHERE predict = 1.0) AS positives,
+       CAST(count(*) FILTER (WHERE predict = 1.0) AS DOUBLE) / count(*) AS positive_share,
+       avg(proba) AS mean_proba
+FROM scored GROUP BY keySearch, country
+"""
+
+#: Latest delivery of each id among the flagship's rows (landing time, then retweets).
+_LATEST_CTE = """,
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, retweetCount DESC) AS rn
+    FROM scored) WHERE rn = 1)
+"""
+
+INDEX_UPSERT_STATE_SQL = ARCHIVE_SCORED_CTE + _LATEST_CTE + f"SELECT {_SCORED_SELECT} FROM latest"
+
+SENTIMENT_TREND_DAILY_SQL = ARCHIVE_SCORED_CTE + _LATEST_CTE + """
+SELECT keySearch AS key_search, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts,
+       count(*) FILTER (WHERE predict = 1.0) AS positives,
+       CAST(count(*) FILTER (WHERE predict = 1.0) AS DOUBLE) / count(*) AS positive_share,
+       avg(proba) AS mean_proba
+FROM latest GROUP BY ALL
+"""
+
+TOP_RETWEETED_PER_KEYWORD_SQL = ARCHIVE_SCORED_CTE + _LATEST_CTE + """
+SELECT key_search, CAST(rank AS INTEGER) AS rank, id, retweetCount, predict, proba FROM (
+  SELECT keySearch AS key_search, id, retweetCount, predict, proba,
+         row_number() OVER (PARTITION BY keySearch ORDER BY retweetCount DESC, id DESC) AS rank
+  FROM latest) WHERE rank <= 10
+"""
+
+RETWEET_SHARE_PER_KEYWORD_SQL = ARCHIVE_SCORED_CTE + _LATEST_CTE + """
+SELECT keySearch AS key_search, isRetweet AS is_retweet, count(*) AS posts,
+       count(*) FILTER (WHERE predict = 1.0) AS positives,
+       CAST(count(*) FILTER (WHERE predict = 1.0) AS DOUBLE) / count(*) AS positive_share,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY keySearch) AS retweet_share
+FROM latest GROUP BY keySearch, isRetweet
+"""

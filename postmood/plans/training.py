@@ -376,3 +376,136 @@ FROM review_files a JOIN review_files b
   ON a.content = b.content AND a.path < b.path
 WHERE a.content <> ''
 """
+
+
+def _tokens_sql(text: str) -> str:
+    """DuckDB expression: the classifier's tokens of a text column."""
+    stripped = f"regexp_replace(lower({text}), '[ \\t\\n\\x0B\\f\\r]+$', '')"
+    return (f"CASE WHEN {text} = '' THEN [''] WHEN {stripped} = '' THEN CAST([] AS VARCHAR[]) "
+            f"ELSE regexp_split_to_array({stripped}, '[ \\t\\n\\x0B\\f\\r]') END")
+
+
+#: Hashed bucket of every token of ``vocab(token)``: MurmurHash3 x86 32-bit of
+#: the UTF-8 bytes with seed 42, modulo 262,144, in 64-bit unsigned arithmetic.
+BUCKETS_CTE = """
+hx AS (SELECT token, hex(encode(token)) || '00000000' AS h, octet_length(encode(token)) AS n FROM vocab),
+words AS (
+  SELECT token, n,
+    list_transform(generate_series(0, n // 4 - 1), lambda i:
+      ('0x' || substr(h, 8*i+7, 2) || substr(h, 8*i+5, 2) || substr(h, 8*i+3, 2) || substr(h, 8*i+1, 2))::UBIGINT) AS ws,
+    ('0x' || substr(h, 8*(n//4)+7, 2) || substr(h, 8*(n//4)+5, 2) || substr(h, 8*(n//4)+3, 2)
+          || substr(h, 8*(n//4)+1, 2))::UBIGINT AS tail
+  FROM hx),
+mixed AS (
+  SELECT token, n,
+    list_transform(ws, lambda k: (((((k * 3432918353) % 4294967296) * 32768) % 4294967296
+                                   + ((k * 3432918353) % 4294967296) // 131072) * 461845907) % 4294967296) AS ks,
+    (((((tail * 3432918353) % 4294967296) * 32768) % 4294967296
+      + ((tail * 3432918353) % 4294967296) // 131072) * 461845907) % 4294967296 AS kt
+  FROM words),
+folded AS (
+  SELECT token, n, kt,
+    list_reduce(ks, lambda acc, k: ((((xor(acc, k) * 8192) % 4294967296 + xor(acc, k) // 524288) * 5)
+                                    + 3864292196) % 4294967296, 42::UBIGINT) AS h1
+  FROM mixed),
+fin AS (SELECT token, xor(xor(h1, kt), n::UBIGINT) AS h FROM folded),
+fin1 AS (SELECT token, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM fin),
+fin2 AS (SELECT token, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM fin1),
+buckets AS (SELECT token, CAST(xor(h, h >> 16) % 262144 AS INTEGER) AS bucket FROM fin2)
+"""
+
+#: Training lines of the full pos/neg directories with their tokens.
+TRAIN_TOKENS_CTE = _CORPUS_LINES_CTE + f""",
+train AS (
+  SELECT path, line_no, sentence, CAST(CASE WHEN directory = 'pos' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label
+  FROM lines WHERE directory IN ('pos', 'neg')),
+train_tok AS (SELECT label, unnest({_tokens_sql('sentence')}) AS token FROM train)
+"""
+
+#: Naive Bayes parameters: per (label, bucket) counts, class totals and priors.
+MODEL_CTE = """
+t_cj AS (SELECT label, bucket, count(*) AS t FROM train_tok JOIN buckets USING (token) GROUP BY label, bucket),
+t_c AS (SELECT c.label, coalesce(sum(t_cj.t), 0) AS tc
+        FROM (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) c(label) LEFT JOIN t_cj ON t_cj.label = c.label GROUP BY c.label),
+n_all AS (SELECT count(*) AS n FROM train),
+prior AS (SELECT c.label, ln((count(train.label) + 1.0) / (any_value(n_all.n) + 2.0)) AS lp
+          FROM (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) c(label) LEFT JOIN train ON train.label = c.label, n_all
+          GROUP BY c.label)
+"""
+
+NB_TRAIN_SQL = "WITH " + TRAIN_TOKENS_CTE + """,
+vocab AS (SELECT DISTINCT token FROM train_tok),
+""" + BUCKETS_CTE + "," + MODEL_CTE + """,
+seen AS (SELECT DISTINCT bucket FROM t_cj)
+SELECT c.label, s.bucket, CAST(coalesce(t_cj.t, 0) AS BIGINT) AS term_count,
+       ln((coalesce(t_cj.t, 0) + 1.0) / (t_c.tc + 262144.0)) AS log_prob, prior.lp AS log_prior
+FROM seen s CROSS JOIN (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) c(label)
+LEFT JOIN t_cj ON t_cj.bucket = s.bucket AND t_cj.label = c.label
+JOIN t_c ON t_c.label = c.label JOIN prior ON prior.label = c.label
+"""
+
+#: Scores of every status with text: ``rows(rid, id, received_at, text)`` -> ``scores``.
+SCORES_CTE = f"""
+rows_tok AS (SELECT rid, unnest({_tokens_sql('text')}) AS token FROM rows),
+vocab AS (SELECT DISTINCT token FROM train_tok UNION SELECT DISTINCT token FROM rows_tok),
+""" + BUCKETS_CTE + "," + MODEL_CTE + """,
+theta AS (SELECT b.bucket, t_c.label, ln((coalesce(t_cj.t, 0) + 1.0) / (t_c.tc + 262144.0)) AS lp
+          FROM (SELECT DISTINCT bucket FROM buckets) b CROSS JOIN t_c
+          LEFT JOIN t_cj ON t_cj.bucket = b.bucket AND t_cj.label = t_c.label),
+sums AS (SELECT rt.rid, sum(th.lp) FILTER (WHERE th.label = 0.0) AS s0, sum(th.lp) FILTER (WHERE th.label = 1.0) AS s1
+         FROM rows_tok rt JOIN buckets USING (token) JOIN theta th ON th.bucket = buckets.bucket
+         GROUP BY rt.rid),
+raw AS (SELECT r.*, (SELECT lp FROM prior WHERE label = 0.0) + coalesce(sums.s0, 0) AS raw_0,
+               (SELECT lp FROM prior WHERE label = 1.0) + coalesce(sums.s1, 0) AS raw_1
+        FROM rows r LEFT JOIN sums ON sums.rid = r.rid),
+scores AS (SELECT *, 1.0 / (1.0 + exp(raw_0 - raw_1)) AS p_1,
+                  CAST(CASE WHEN raw_1 - raw_0 > 0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS predict,
+                  greatest(1.0 / (1.0 + exp(raw_0 - raw_1)), 1.0 - 1.0 / (1.0 + exp(raw_0 - raw_1))) AS proba
+           FROM raw)
+"""
+
+NB_SCORE_SQL = "WITH " + TRAIN_TOKENS_CTE + """,
+rows AS (SELECT row_number() OVER () AS rid, id, received_at, text FROM statuses WHERE text IS NOT NULL),
+""" + SCORES_CTE + """
+SELECT id, received_at, raw_0, raw_1, p_1, predict, proba FROM scores
+"""
+
+TOKENIZE_SQL = f"""
+SELECT id, received_at, {_tokens_sql('text')} AS tokens FROM statuses WHERE text IS NOT NULL
+"""
+
+HASHING_TF_SQL = "WITH " + TRAIN_TOKENS_CTE + f""",
+rows AS (SELECT row_number() OVER () AS rid, id, received_at, text FROM statuses WHERE text IS NOT NULL),
+rows_tok AS (SELECT rid, unnest({_tokens_sql('text')}) AS token FROM rows),
+vocab AS (SELECT DISTINCT token FROM rows_tok),
+""" + BUCKETS_CTE + """,
+counts AS (SELECT rid, bucket, count(*) AS c FROM rows_tok JOIN buckets USING (token) GROUP BY rid, bucket),
+per_row AS (SELECT rid, list(bucket ORDER BY bucket) AS buckets, list(CAST(c AS DOUBLE) ORDER BY bucket) AS counts
+            FROM counts GROUP BY rid)
+SELECT r.id, r.received_at, coalesce(p.buckets, CAST([] AS INTEGER[])) AS buckets,
+       coalesce(p.counts, CAST([] AS DOUBLE[])) AS counts
+FROM rows r LEFT JOIN per_row p ON p.rid = r.rid
+"""
+
+HASH_COLLISIONS_SQL = "WITH " + TRAIN_TOKENS_CTE + f""",
+vocab AS (SELECT DISTINCT token FROM train_tok
+          UNION SELECT DISTINCT unnest({_tokens_sql('text')}) AS token FROM statuses WHERE text IS NOT NULL),
+""" + BUCKETS_CTE + """
+SELECT bucket, list_sort(list(token)) AS tokens, CAST(count(*) AS INTEGER) AS n_tokens
+FROM buckets GROUP BY bucket HAVING count(*) >= 2
+"""
+
+INFORMATIVE_TOKENS_SQL = "WITH " + TRAIN_TOKENS_CTE + """,
+vocab AS (SELECT DISTINCT token FROM train_tok),
+""" + BUCKETS_CTE + "," + MODEL_CTE + """,
+theta AS (SELECT t_cj_all.bucket, t_c.label, ln((coalesce(t_cj.t, 0) + 1.0) / (t_c.tc + 262144.0)) AS lp
+          FROM (SELECT DISTINCT bucket FROM buckets) t_cj_all CROSS JOIN t_c
+          LEFT JOIN t_cj ON t_cj.bucket = t_cj_all.bucket AND t_cj.label = t_c.label),
+w AS (SELECT bucket, sum(lp) FILTER (WHERE label = 1.0) - sum(lp) FILTER (WHERE label = 0.0) AS weight
+      FROM theta GROUP BY bucket),
+tc AS (SELECT token, count(*) FILTER (WHERE label = 1.0) AS pos_count,
+              count(*) FILTER (WHERE label = 0.0) AS neg_count
+       FROM train_tok WHERE token <> '' GROUP BY token)
+SELECT tc.token, b.bucket, tc.pos_count, tc.neg_count, w.weight
+FROM tc JOIN buckets b USING (token) JOIN w ON w.bucket = b.bucket
+"""

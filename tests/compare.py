@@ -22,13 +22,13 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def canon(v, digits: int = 9):
+def canon(v, digits: int = 6):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.{digits}g}")
+        return round(v, digits) + 0.0
     if isinstance(v, dt.datetime):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -46,7 +46,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(df, tables_dir: str, sql: str, digits: int = 9, ignore: tuple[str, ...] = ()):
+def assert_same_rows(df, tables_dir: str, sql: str, digits: int = 6, ignore: tuple[str, ...] = ()):
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"

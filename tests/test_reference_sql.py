@@ -48,3 +48,30 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+ML_CASES = [
+    ("nb_train", training.nb_train, training.NB_TRAIN_SQL),
+    ("nb_score", training.nb_score, training.NB_SCORE_SQL),
+    ("tokenize", training.tokenize_job, training.TOKENIZE_SQL),
+    ("model_roundtrip", training.model_roundtrip, training.NB_SCORE_SQL),
+    ("hashing_tf", training.hashing_tf_job, training.HASHING_TF_SQL),
+    ("hash_collisions", training.hash_collisions, training.HASH_COLLISIONS_SQL),
+    ("informative_tokens", training.informative_tokens, training.INFORMATIVE_TOKENS_SQL),
+    ("archive_sentiment", archive.archive_sentiment, archive.ARCHIVE_SENTIMENT_SQL),
+    ("project_scored", archive.project_scored_job, archive.PROJECT_SCORED_SQL),
+    ("scored_wide", archive.scored_wide_job, archive.SCORED_WIDE_SQL),
+    ("confidence", training.confidence_job, archive.CONFIDENCE_SQL),
+    ("sentiment_summary", archive.sentiment_summary_job, archive.SENTIMENT_SUMMARY_SQL),
+    ("index_upsert_state", archive.index_upsert_state, archive.INDEX_UPSERT_STATE_SQL),
+    ("sentiment_trend_daily", archive.sentiment_trend_daily_job, archive.SENTIMENT_TREND_DAILY_SQL),
+    ("top_retweeted_per_keyword", archive.top_retweeted_per_keyword, archive.TOP_RETWEETED_PER_KEYWORD_SQL),
+    ("retweet_share_per_keyword", archive.retweet_share_per_keyword, archive.RETWEET_SHARE_PER_KEYWORD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ML_CASES, ids=[c[0] for c in ML_CASES])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_classifier_matches_reference_sql(spark, request, folder, name, job, sql):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
