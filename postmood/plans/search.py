@@ -178,3 +178,13 @@ page AS (SELECT s.id, s.text, s.lang FROM statuses s, cfg
          ORDER BY s.id DESC, s.received_at DESC LIMIT 100)
 SELECT id, text FROM page WHERE lang = 'fr'
 """
+
+SEARCH_EXPORT_SQL = "WITH " + _SEARCH_HITS_CTE + """
+SELECT export_path, id, "user".screen_name AS "user", text AS sentence,
+  coalesce(place.name, 'none') AS country, lang, retweet_count AS retweetCount,
+  retweeted AS isRetweet, terms[1] AS keySearch,
+  strftime(requested_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+    || CASE WHEN epoch_us(requested_at) % 1000000 = 0 THEN ''
+            ELSE '.' || strftime(requested_at AT TIME ZONE 'UTC', '%f') END AS eventDate
+FROM hits WHERE export_path IS NOT NULL
+"""

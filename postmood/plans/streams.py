@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmood.plans.archive import ARCHIVE_SCORED_CTE as _ARCHIVE_SCORED_CTE
 from postmood.plans.common import sentiment_model, tracked_keywords
 
 from postmood.session import scratch_path
@@ -167,3 +168,21 @@ def streaming_dedupe_statuses(spark: SparkSession, tables_dir: str, run_dir: str
     return spark.read.schema(stream.schema).parquet(f"{run}/out")
 
 
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+STATUS_STREAM_SQL = """
+SELECT id, created_at, received_at, text, lang, retweet_count, retweeted, "user", place, retweeted_status
+FROM statuses
+"""
+
+SCORE_AND_FAN_OUT_SQL = _ARCHIVE_SCORED_CTE + """
+SELECT id, lang, retweetCount, isRetweet, eventDate, proba, predict, keySearch, country FROM scored
+"""
+
+KEYWORD_COUNTS_STREAM_SQL = _ARCHIVE_SCORED_CTE + """
+SELECT keySearch AS key_search, count(*) AS posts, count(*) FILTER (WHERE predict = 1.0) AS positives,
+       avg(proba) AS mean_proba
+FROM scored GROUP BY keySearch
+"""

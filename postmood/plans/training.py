@@ -509,3 +509,20 @@ tc AS (SELECT token, count(*) FILTER (WHERE label = 1.0) AS pos_count,
 SELECT tc.token, b.bucket, tc.pos_count, tc.neg_count, w.weight
 FROM tc JOIN buckets b USING (token) JOIN w ON w.bucket = b.bucket
 """
+
+TFIDF_SQL = "WITH " + TRAIN_TOKENS_CTE.replace(
+    "train_tok AS (SELECT label, unnest(", "train_tok AS (SELECT path, line_no, label, unnest(") + """,
+vocab AS (SELECT DISTINCT token FROM train_tok),
+""" + BUCKETS_CTE + """,
+counts AS (SELECT path, line_no, bucket, count(*) AS c FROM train_tok JOIN buckets USING (token)
+           GROUP BY path, line_no, bucket),
+df AS (SELECT bucket, count(*) AS d FROM counts GROUP BY bucket),
+n_all AS (SELECT count(*) AS n FROM train),
+weighted AS (SELECT c.path, c.line_no, c.bucket, c.c * ln((n_all.n + 1.0) / (df.d + 1.0)) AS w
+             FROM counts c JOIN df USING (bucket), n_all),
+per_line AS (SELECT path, line_no, list(bucket ORDER BY bucket) AS buckets, list(w ORDER BY bucket) AS weights
+             FROM weighted GROUP BY path, line_no)
+SELECT t.path, t.line_no, coalesce(p.buckets, CAST([] AS INTEGER[])) AS buckets,
+       coalesce(p.weights, CAST([] AS DOUBLE[])) AS weights
+FROM train t LEFT JOIN per_line p ON p.path = t.path AND p.line_no = t.line_no
+"""

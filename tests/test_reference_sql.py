@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postmood.plans import archive, audits, search, topic, training
+from postmood.plans import archive, audits, search, streams, topic, training
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -67,6 +67,11 @@ ML_CASES = [
     ("sentiment_trend_daily", archive.sentiment_trend_daily_job, archive.SENTIMENT_TREND_DAILY_SQL),
     ("top_retweeted_per_keyword", archive.top_retweeted_per_keyword, archive.TOP_RETWEETED_PER_KEYWORD_SQL),
     ("retweet_share_per_keyword", archive.retweet_share_per_keyword, archive.RETWEET_SHARE_PER_KEYWORD_SQL),
+    ("tfidf", training.tfidf_job, training.TFIDF_SQL),
+    ("search_export", search.search_export, search.SEARCH_EXPORT_SQL),
+    ("status_stream", streams.status_stream_job, streams.STATUS_STREAM_SQL),
+    ("score_and_fan_out", streams.score_and_fan_out, streams.SCORE_AND_FAN_OUT_SQL),
+    ("keyword_counts_stream", streams.keyword_counts_stream, streams.KEYWORD_COUNTS_STREAM_SQL),
 ]
 
 
