@@ -78,13 +78,16 @@ def decode_posts(records: DataFrame, value_col: str = "value",
     One row per input row with the kept record columns, ``reason`` (null for an
     accepted post) and the nine post fields, which are null for rejected rows.
     Accepted plus rejected rows equal the input.
+
+    Each value is parsed once into a VARIANT column; the checks and typed
+    fields then read that column.  The result leaves through a generator step
+    (``inline`` of a one-element array), so a later filter on ``reason`` stays
+    above it instead of being copied, parse and all, into the scan's filter.
     """
-    text = utf8_text(F.col(value_col))
-    reason, values = decode_post_columns(F.col("_text"), F.col("_doc"))
-    # Parse each value once; the later projection reads the parsed document.
-    staged = records.select(*keep, text.alias("_text"))
+    staged = records.select(*keep, utf8_text(F.col(value_col)).alias("_text"))
     staged = staged.select(*keep, "_text", F.try_parse_json("_text").alias("_doc"))
-    staged = staged.select(*keep, reason.alias("reason"), *[v.alias(k) for k, v in values.items()])
-    accepted = F.col("reason").isNull()
-    return staged.select(*keep, "reason",
-                         *[F.when(accepted, F.col(n)).alias(n) for n in POST_COLUMNS])
+    reason, values = decode_post_columns(F.col("_text"), F.col("_doc"))
+    accepted = reason.isNull()
+    post = F.struct(reason.alias("reason"), *[F.when(accepted, values[n]).alias(n) for n in POST_COLUMNS])
+    staged = staged.select(*keep, post.alias("_post"))
+    return staged.select(*keep, F.inline(F.array(F.col("_post"))))

@@ -125,13 +125,18 @@ def topic_offset_ranges(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each stored record once: rows equal in (topic, partition, offset) are copies."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    """Each stored record once.
+
+    Rows equal in (topic, partition, offset) are whole-row copies, so a plain
+    ``distinct`` (a hash aggregate on the row, combined map-side) removes them.
+    """
+    return records.distinct()
 
 
 def producer_retry_duplicates(records: DataFrame) -> DataFrame:
     """Values stored at two or more distinct offsets of one topic (producer retries)."""
-    distinct = distinct_records(records.where(F.col("value").isNotNull()))
+    distinct = distinct_records(records.where(F.col("value").isNotNull())
+                                .select("topic", "partition", "offset", "value"))
     agg = distinct.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"))
@@ -166,7 +171,9 @@ def late_topic_records(decoded_with_time: DataFrame, threshold_seconds: int = 36
 
 def search_run_summary(decoded_with_time: DataFrame) -> DataFrame:
     """Accepted posts grouped into the search runs (topic, term, run clock) that produced them."""
-    valid = distinct_records(decoded_with_time.where(F.col("reason").isNull()))
+    valid = distinct_records(decoded_with_time.where(F.col("reason").isNull())
+                             .select("topic", "partition", "offset", "timestamp", "keySearch", "eventDate",
+                                     "id", "lang"))
     return (valid.groupBy("topic", F.col("keySearch").alias("key_search"),
                           F.col("eventDate").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("id").alias("distinct_ids"),

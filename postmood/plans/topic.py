@@ -43,9 +43,18 @@ def search_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.search_run_summary(_decoded_with_time(spark, tables_dir))
 
 
-def topic_scored(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Scored rows of every valid post of one topic (batch form of the topic stream)."""
+def topic_scored(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                 distinct: bool = False) -> DataFrame:
+    """Scored rows of every valid post of one topic (batch form of the topic stream).
+
+    With ``distinct`` each stored record counts once: copies share topic,
+    partition and offset and are whole-row duplicates, so a key-only hash
+    aggregate removes them before any value is decoded.
+    """
     records = tables.topic_records(spark, tables_dir).where(F.col("topic") == F.lit(topic))
+    records = records.select("topic", "partition", "offset", "timestamp", "value")
+    if distinct:
+        records = records.distinct()
     decoded = decode_posts(records, keep=("topic", "partition", "offset", "timestamp"))
     return score_decoded(decoded, sentiment_model(spark, tables_dir))
 
@@ -55,7 +64,7 @@ def positive_share_by_lang(spark: SparkSession, tables_dir: str, topic: str = DE
 
     Stored copies of one record (same partition and offset) count once.
     """
-    scored = topic_scored(spark, tables_dir, topic).dropDuplicates(["partition", "offset"])
+    scored = topic_scored(spark, tables_dir, topic, distinct=True)
     agg = scored.groupBy("lang", F.col("keySearch").alias("key_search")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(F.col("predict") == 1.0, 1)).alias("positives"),

@@ -20,13 +20,32 @@ def table_path(tables_dir: str, name: str) -> str:
         else f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema when it has one."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one landed table with its declared schema when it has one.
+
+    With ``spread`` the scan is spread over the cluster's cores when it yields
+    fewer splits than there are cores (a small file written as one Parquet row
+    group cannot be split).  Large tables already have many splits and are
+    left as they are.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    Only the scan's split count is inspected (no job runs).  Filters and column
+    pruning still reach the Parquet reader below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
