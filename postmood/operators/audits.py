@@ -26,12 +26,22 @@ def late_arrivals(statuses: DataFrame, threshold_seconds: int = 3600) -> DataFra
                     F.floor(delay / 1_000_000).cast("long").alias("delay_seconds")))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's full content (timestamps to the microsecond, nulls kept)."""
+    text = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"})
+    return F.sha2(text, 256)
+
+
 def duplicate_deliveries(statuses: DataFrame) -> DataFrame:
-    """Ids delivered more than once: deliveries, exact copies, landing span, retweet gain."""
-    whole_row = F.struct(*[F.col(c) for c in statuses.columns])
+    """Ids delivered more than once: deliveries, exact copies, landing span, retweet gain.
+
+    Distinct full rows are counted on a 32-byte digest of each row, so the
+    distinct step shuffles digests rather than whole rows with their text.
+    """
     agg = statuses.groupBy("id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct(whole_row).alias("_distinct_rows"),
+        F.count_distinct(row_digest(statuses)).alias("_distinct_rows"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
         F.max("retweet_count").alias("_rc_max"),

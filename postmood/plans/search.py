@@ -40,10 +40,26 @@ def encode_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.select("request_id", "id", encode_post(SEARCH_POST_COLUMNS).alias("value"))
 
 
-def search_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_records(spark: SparkSession, tables_dir: str, posts: DataFrame | None = None) -> DataFrame:
     """Records to publish: one JSON post per (request with a topic, hit)."""
-    posts = search_posts(spark, tables_dir).where(F.col("topic").isNotNull())
-    return posts.select("request_id", "topic", encode_post(SEARCH_POST_COLUMNS).alias("value"))
+    posts = search_posts(spark, tables_dir) if posts is None else posts
+    return (posts.where(F.col("topic").isNotNull())
+            .select("request_id", "topic", encode_post(SEARCH_POST_COLUMNS).alias("value")))
+
+
+def search_to_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the searches, publish hits to their topics and save exports; return what was published.
+
+    Without a broker the records are landed in the topic record layout under
+    ``run_dir`` (a fresh folder under the checkpoint root by default), and
+    exports are written below it.
+    """
+    run = run_dir or scratch_path(spark, "search-to-topic")
+    staged = stage_hits(spark, search_posts(spark, tables_dir))
+    records = search_records(spark, tables_dir, staged)
+    topic_sink.publish(records, landing_dir=f"{run}/topics")
+    write_exports(spark, staged, f"{run}/exports")
+    return records
 
 
 def publish_search_results(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None,
@@ -53,17 +69,18 @@ def publish_search_results(spark: SparkSession, tables_dir: str, bootstrap_serve
     Returns the published records.  Exports are written when ``export_root``
     is given (each request's relative export path resolved under it).
     """
-    records = search_to_topic(spark, tables_dir)
+    staged = stage_hits(spark, search_posts(spark, tables_dir))
+    records = search_records(spark, tables_dir, staged)
     topic_sink.publish(records, bootstrap_servers=bootstrap_servers, landing_dir=landing_dir)
     if export_root is not None:
-        write_exports(search_posts(spark, tables_dir), export_root)
+        write_exports(spark, staged, export_root)
     return records
 
 
 def kafka_sink(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Publish the search records to their topics, then read the topic records back."""
     landing_dir = landing_dir or scratch_path(spark, "topic-landing")
-    records = search_to_topic(spark, tables_dir)
+    records = search_records(spark, tables_dir)
     topic_sink.publish(records, landing_dir=landing_dir)
     return spark.read.parquet(landing_dir).select("topic", "key", "value")
 
@@ -74,18 +91,31 @@ def export_target(export_root: str, export_path: str) -> str:
     return f"{export_root.rstrip('/')}/{export_path}"
 
 
-def write_exports(posts: DataFrame, export_root: str) -> list[tuple[str, str]]:
+def stage_hits(spark: SparkSession, posts: DataFrame) -> DataFrame:
+    """Run the search once: write its posts (with topic and export path) under the checkpoint root.
+
+    Publishing and every export then read this table instead of scanning the
+    archive again; exports read only their own partition.
+    """
+    staging = scratch_path(spark, "search-hits")
+    (posts.withColumn("export_key", F.coalesce(F.col("export_path"), F.lit("")))
+     .write.partitionBy("export_key").parquet(staging))
+    return spark.read.parquet(staging)
+
+
+def write_exports(spark: SparkSession, staged: DataFrame, export_root: str) -> list[tuple[str, str]]:
     """Save each request's hits as JSON Lines at its export path, replacing earlier content.
 
-    Requests are few (a settings table), so their export paths are listed on
-    the driver; each export is then one distributed write.
+    ``staged`` is the output of :func:`stage_hits`.  Export paths come from the
+    requests table, a small settings table, so listing them on the driver is
+    bounded; each export is one write of its own staged partition.
     """
-    with_path = posts.where(F.col("export_path").isNotNull())
-    paths = sorted(r[0] for r in with_path.select("export_path").distinct().collect())
+    with_path = staged.where(F.col("export_key") != "")
+    paths = sorted(r[0] for r in with_path.select("export_key").distinct().collect())
     written = []
     for p in paths:
         target = export_target(export_root, p)
-        (with_path.where(F.col("export_path") == p).select(*SEARCH_POST_COLUMNS)
+        (with_path.where(F.col("export_key") == p).select(*SEARCH_POST_COLUMNS)
          .write.mode("overwrite").option("ignoreNullFields", "false").json(target))
         written.append((p, target))
     return written
@@ -96,7 +126,7 @@ def search_export(spark: SparkSession, tables_dir: str, export_root: str | None
     from postmood.schemas import POST
     export_root = export_root or scratch_path(spark, "exports")
     posts = search_posts(spark, tables_dir)
-    written = write_exports(posts, export_root)
+    written = write_exports(spark, stage_hits(spark, posts), export_root)
     reads = [spark.read.schema(POST).json(t).select(F.lit(p).alias("export_path"), *SEARCH_POST_COLUMNS)
              for p, t in written]
     if not reads:

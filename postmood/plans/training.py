@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,7 +176,8 @@ def run_training(spark: SparkSession, tables_dir: str, model_path: str | None =
     empty or a label has no train line.
     """
     lines = training_lines(spark, tables_dir)
-    split = train_test_split(lines, mode=mode)
+    # The split lines feed the label check, the fit, the scoring and the report.
+    split = train_test_split(lines, mode=mode).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")
     require_both_labels(train)
     model = fit_sentiment_model(train, check_labels=False)
@@ -237,7 +239,8 @@ def load_or_train(spark: SparkSession, tables_dir: str, model_path: str | None =
 
 def cross_validated_predictions(spark: SparkSession, tables_dir: str, folds: int = FOLDS) -> DataFrame:
     """Predictions of each line by a model fitted on the other folds (files as folds)."""
-    lines = assign_folds(training_lines(spark, tables_dir), folds)
+    # Every fold's fit and scoring reads the same lines: keep them once.
+    lines = assign_folds(training_lines(spark, tables_dir), folds).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for k in range(folds):
         rest = lines.where(F.col("fold") != k)
@@ -273,7 +276,7 @@ def smoothing_selection(spark: SparkSession, tables_dir: str,
     refitted on all lines; :func:`selected_model` returns that model.
     """
     rows = []
-    split = train_test_split(training_lines(spark, tables_dir))
+    split = train_test_split(training_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     require_both_labels(train)
