@@ -72,3 +72,23 @@ def test_live_restart_adds_nothing_and_loses_nothing(spark, small_dir, tmp_path)
     upsert = archive.index_upsert_state(spark, small_dir)
     assert state.count() == want.select("id").distinct().count()
     assert _rows(state) == _rows(upsert)
+
+
+def test_dedupe_keeps_first_delivery(spark, odd_dir, tmp_path):
+    got = streams.streaming_dedupe_statuses(spark, odd_dir, run_dir=str(tmp_path / "d"))
+    rows = spark.read.parquet(f"{odd_dir}/statuses.parquet").collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r["id"], []).append(r)
+    out = {}
+    for r in got.collect():
+        out.setdefault(r["id"], []).append(r)
+    assert set(out) == set(by_id)
+    horizon = 24 * 3600
+    for i, deliveries in by_id.items():
+        first = min(d["received_at"] for d in deliveries)
+        kept = sorted(out[i], key=lambda r: r["received_at"])
+        assert kept[0]["received_at"] == first
+        assert kept[0] in [d for d in deliveries if d["received_at"] == first]
+        late = [d for d in deliveries if (d["received_at"] - first).total_seconds() > horizon]
+        assert len(kept) <= 1 + len(late)
