@@ -20,7 +20,7 @@ from postmood.sources.streams import DEFAULT_TOPIC, status_stream, topic_stream,
 from postmood.streaming.fanout import FanOut
 from postmood.streaming.live import LiveSentimentJob, live_scored
 from postmood.streaming.runner import run_to_completion, with_trigger
-from postmood.streaming.stateful import dedupe_first_delivery, keyword_totals, windowed_sentiment
+from postmood.streaming.stateful import dedupe_first_delivery, keyword_totals, open_windows, windowed_sentiment
 from postmood.streaming.topic import TopicSentimentJob
 
 
@@ -135,13 +135,23 @@ def topic_sentiment(spark: SparkSession, tables_dir: str, run_dir: str | None =
     return read_json_batches(spark, fan_out.json_root)
 
 
-def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Hourly posts and positives per keyword by posting time, each window emitted once."""
+def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                              include_open: bool = True) -> DataFrame:
+    """Hourly posts and positives per keyword by posting time, each window emitted once.
+
+    The stream appends a window when the watermark passes its end.  Once the
+    landed input is exhausted the last windows are still open; with
+    ``include_open`` they are read from the checkpointed state and added, which
+    gives the table as it reads after the watermark has passed every window.
+    """
     run = _run_dir(spark, "windowed", run_dir)
     stream = _statuses(spark, tables_dir)
     scored = live_scored(stream, tracked_keywords(spark, tables_dir), sentiment_model(spark, tables_dir))
     _sink_to_parquet(windowed_sentiment(scored), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out").select("window_start", "key_search", "posts", "positives")
+    emitted = spark.read.parquet(f"{run}/out").select("window_start", "key_search", "posts", "positives")
+    if not include_open:
+        return emitted
+    return emitted.unionByName(open_windows(spark, f"{run}/checkpoint"))
 
 
 def keyword_counts_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -92,3 +92,24 @@ def test_dedupe_keeps_first_delivery(spark, odd_dir, tmp_path):
         assert kept[0] in [d for d in deliveries if d["received_at"] == first]
         late = [d for d in deliveries if (d["received_at"] - first).total_seconds() > horizon]
         assert len(kept) <= 1 + len(late)
+
+
+def test_windowed_counts_within_bounds(spark, odd_dir, tmp_path):
+    from collections import Counter
+    got = {(r["window_start"], r["key_search"]): r
+           for r in streams.windowed_sentiment_stream(spark, odd_dir, run_dir=str(tmp_path / "w")).collect()}
+    rows = archive.archive_scored(spark, odd_dir, keep=["created_at", "received_at"]).collect()
+    upper, lower, upper_pos, lower_pos = Counter(), Counter(), Counter(), Counter()
+    for r in rows:
+        key = (r["created_at"].replace(minute=0, second=0, microsecond=0), r["keySearch"])
+        upper[key] += 1
+        upper_pos[key] += r["predict"] == 1.0
+        if (r["received_at"] - r["created_at"]).total_seconds() <= 600:
+            lower[key] += 1
+            lower_pos[key] += r["predict"] == 1.0
+    assert len(got) == len(set(got))
+    for key in lower:
+        assert key in got
+    for key, r in got.items():
+        assert lower[key] <= r["posts"] <= upper[key]
+        assert lower_pos[key] <= r["positives"] <= upper_pos[key]
