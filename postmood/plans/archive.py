@@ -9,13 +9,22 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postmood.functions.fields import country_or_default, ingest_timestamp, place_or_default, retweet_flag
+from postmood.functions.keywords import first_keyword, matched_keywords, parse_keyword_config
+from postmood.functions.text import tokenize
+from postmood.operators.approx import (approx_confidence_quantiles, approx_distinct_authors, approx_top_tokens,
+                                       sampled_sentiment_share)
 from postmood.operators.classifier import score
-from postmood.operators.posts import (LIVE_LANGUAGE, as_clock, filter_language, normalize_status,
-                                      project_scored)
+from postmood.operators.posts import (LIVE_LANGUAGE, as_clock, drop_unusable, filter_language, normalize_status,
+                                      project_scored, scored_wide)
+from postmood.operators.summaries import (first_per_id, hourly_keyword_volume, keyword_cooccurrence,
+                                          latest_per_id, retweet_share, sentiment_summary, sentiment_trend_daily,
+                                          top_retweeted)
 from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords
 from postmood.plans.training import SCORES_CTE as _SCORES_CTE
 from postmood.plans.training import TRAIN_TOKENS_CTE as _TRAIN_TOKENS_CTE
 from postmood.schemas import SCORED_COLUMNS
+from postmood.session import scratch_path
 from postmood.sources import tables
 
 
@@ -71,7 +80,6 @@ def archive_sentiment(spark: SparkSession, tables_dir: str, output: str | None =
     partition overwrite).  Without ``output`` the table goes to a fresh folder
     under the session's checkpoint root.
     """
-    from postmood.session import scratch_path
     output = output or scratch_path(spark, "archive-sentiment")
     write_by_day(archive_sentiment_frame(spark, tables_dir, **kwargs), output)
     return spark.read.parquet(output).select(*SCORED_COLUMNS, "day")
@@ -85,27 +93,23 @@ def _statuses_and_keywords(spark: SparkSession, tables_dir: str):
 
 def parse_keyword_config_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered keyword items of every tracking setting."""
-    from postmood.functions.keywords import parse_keyword_config
     return parse_keyword_config(tables.tracking_config(spark, tables_dir))
 
 
 def matched_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracked keywords each status text contains (case-sensitive, list order)."""
-    from postmood.functions.keywords import matched_keywords
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return statuses.select("id", "received_at", matched_keywords(F.col("text"), keywords).alias("matches"))
 
 
 def first_keyword_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search key of each status: its first tracked keyword in list order."""
-    from postmood.functions.keywords import first_keyword
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return statuses.select("id", "received_at", first_keyword(F.col("text"), keywords).alias("key_search"))
 
 
 def keyword_match_case_insensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracked keywords each status mentions, ignoring case."""
-    from postmood.functions.keywords import first_keyword, matched_keywords
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return statuses.where(F.col("text").isNotNull()).select(
         "id", "received_at",
@@ -114,37 +118,37 @@ def keyword_match_case_insensitive(spark: SparkSession, tables_dir: str) -> Data
 
 
 def country_or_default_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.functions.fields import country_or_default
+    """Live-path country of each status: the place's country, else 'non'."""
     return tables.statuses(spark, tables_dir).select(
         "id", "received_at", country_or_default(F.col("place")).alias("country"))
 
 
 def place_or_default_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.functions.fields import place_or_default
+    """Search-path country of each status: the place's name, else 'none'."""
     return tables.statuses(spark, tables_dir).select(
         "id", "received_at", place_or_default(F.col("place")).alias("country"))
 
 
 def retweet_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.functions.fields import retweet_flag
+    """Live-path retweet flag of each status: true when an original is embedded."""
     return tables.statuses(spark, tables_dir).select(
         "id", "received_at", retweet_flag(F.col("retweeted_status")).alias("is_retweet"))
 
 
 def ingest_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each status's landing time formatted as the live path's event date."""
-    from postmood.functions.fields import ingest_timestamp
     return tables.statuses(spark, tables_dir).select(
         "id", "received_at", ingest_timestamp(F.col("received_at")).alias("event_date"))
 
 
 def drop_unusable_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.posts import drop_unusable
+    """Statuses the live conversion can turn into posts (text, user, retweet count, a keyword)."""
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return drop_unusable(statuses, keywords)
 
 
 def filter_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses whose language code is exactly 'en'."""
     return filter_language(tables.statuses(spark, tables_dir), LIVE_LANGUAGE)
 
 
@@ -167,7 +171,6 @@ def project_scored_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_wide_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide scored records (author and text kept) of usable posts of all languages."""
-    from postmood.operators.posts import scored_wide
     return scored_wide(_all_language_scored(spark, tables_dir))
 
 
@@ -179,63 +182,58 @@ def _archive_with_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_upsert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scored record per status id: its latest delivery (landing time, then retweets)."""
-    from postmood.operators.summaries import latest_per_id
     return latest_per_id(_archive_with_times(spark, tables_dir).drop("created_at")).select(*SCORED_COLUMNS)
 
 
 def _latest_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.summaries import latest_per_id
     return latest_per_id(_archive_with_times(spark, tables_dir))
 
 
 def sentiment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.summaries import sentiment_summary
+    """Dashboard table: posts, positives, share and mean confidence per (keyword, country)."""
     return sentiment_summary(archive_scored(spark, tables_dir))
 
 
 def sentiment_trend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.summaries import sentiment_trend_daily
+    """Daily sentiment per keyword by posting day, one row per status id (its latest delivery)."""
     return sentiment_trend_daily(with_posting_day(_latest_scored(spark, tables_dir)))
 
 
 def top_retweeted_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.summaries import top_retweeted
+    """The ten most retweeted scored posts of each keyword (latest delivery per id)."""
     return top_retweeted(_latest_scored(spark, tables_dir))
 
 
 def retweet_share_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.summaries import retweet_share
+    """Retweet share and sentiment split by retweet or original, per keyword."""
     return retweet_share(_latest_scored(spark, tables_dir))
 
 
 def hourly_keyword_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.summaries import hourly_keyword_volume
+    """Distinct statuses and authors mentioning each keyword per posting hour, all languages."""
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return hourly_keyword_volume(statuses, keywords)
 
 
 def keyword_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.summaries import keyword_cooccurrence
+    """Statuses mentioning both keywords of each pair of tracked keywords."""
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return keyword_cooccurrence(statuses, keywords)
 
 
 def approx_distinct_authors_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.approx import approx_distinct_authors
+    """Estimated distinct authors per tracked keyword (HyperLogLog++)."""
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return approx_distinct_authors(statuses, keywords)
 
 
 def approx_confidence_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postmood.operators.approx import approx_confidence_quantiles
+    """Approximate 50th, 90th and 99th percentile of confidence per keyword."""
     return approx_confidence_quantiles(archive_scored(spark, tables_dir))
 
 
 def approx_top_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent tokens of English statuses (first delivery per id)."""
-    from postmood.functions.text import tokenize
-    from postmood.operators.approx import approx_top_tokens
-    from postmood.operators.summaries import first_per_id
     english = filter_language(tables.statuses(spark, tables_dir), LIVE_LANGUAGE) \
         .where(F.col("text").isNotNull()).select("id", "received_at", "text")
     firsts = first_per_id(english)
@@ -245,7 +243,7 @@ def approx_top_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_sentiment_share_job(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                                 seed: int = 7) -> DataFrame:
-    from postmood.operators.approx import sampled_sentiment_share
+    """Post count and positive share per keyword estimated from a Bernoulli sample of the scored archive."""
     return sampled_sentiment_share(archive_scored(spark, tables_dir), fraction, seed)
 
 

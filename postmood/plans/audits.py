@@ -9,26 +9,32 @@ from postmood.sources import tables
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses that landed more than an hour after posting, with their delay."""
     return audits.late_arrivals(tables.statuses(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses delivered more than once, with copies, landing span and retweet gain."""
     return audits.duplicate_deliveries(tables.statuses(spark, tables_dir))
 
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting volume per author, to find dominant and automated accounts."""
     return audits.author_activity(tables.statuses(spark, tables_dir))
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct statuses and deliveries per exact language code, to size the English filter."""
     return audits.language_mix(tables.statuses(spark, tables_dir))
 
 
 def viral_originals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 originals most often retweeted, whether or not the original was captured."""
     return audits.viral_originals(tables.statuses(spark, tables_dir))
 
 
 def live_vs_search_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the live and search rules flatten the same status differently, per field."""
     return audits.live_vs_search_fields(tables.statuses(spark, tables_dir))
 
 

@@ -86,6 +86,7 @@ def kafka_sink(spark: SparkSession, tables_dir: str, landing_dir: str | None = N
 
 
 def export_target(export_root: str, export_path: str) -> str:
+    """Where an export goes: absolute paths as given, relative ones under ``export_root``."""
     if "://" in export_path or export_path.startswith("/"):
         return export_path
     return f"{export_root.rstrip('/')}/{export_path}"
@@ -139,6 +140,7 @@ def search_export(spark: SparkSession, tables_dir: str, export_root: str | None
 
 
 def count_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of every distinct search request over the whole archive (0 when none)."""
     return count_matches(tables.search_requests(spark, tables_dir), tables.statuses(spark, tables_dir))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postmood.plans.archive import ARCHIVE_SCORED_CTE as _ARCHIVE_SCORED_CTE
 from postmood.plans.common import sentiment_model, tracked_keywords
+from postmood.plans.training import load_or_train_model
 
 from postmood.session import scratch_path
 from postmood.sinks.json_batches import read_json_batches
@@ -64,10 +65,22 @@ def kafka_source_job(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_
     return spark.read.parquet(f"{run}/out").select("topic", "partition", "offset", "timestamp", "value")
 
 
-def run_live(spark: SparkSession, tables_dir: str, run_dir: str, landing: str | None = None) -> FanOut:
+def stream_model(spark: SparkSession, tables_dir: str, model_path: str | None):
+    """The model a stream scores with, ready before the stream starts.
+
+    With ``model_path`` the saved model is loaded, or trained and saved there
+    first when the path is absent; otherwise the corpus model of the session.
+    """
+    if model_path is None:
+        return sentiment_model(spark, tables_dir)
+    return load_or_train_model(spark, tables_dir, model_path)
+
+
+def run_live(spark: SparkSession, tables_dir: str, run_dir: str, landing: str | None = None,
+             model_path: str | None = None) -> FanOut:
     """Run the live sentiment stream over what has landed; returns its sink locations."""
     fan_out = FanOut(json_root=f"{run_dir}/json", index_root=f"{run_dir}/index")
-    job = LiveSentimentJob(model=sentiment_model(spark, tables_dir),
+    job = LiveSentimentJob(model=stream_model(spark, tables_dir, model_path),
                            keywords=tracked_keywords(spark, tables_dir),
                            fan_out=fan_out, checkpoint=f"{run_dir}/checkpoint")
     query = job.start(_statuses(spark, tables_dir, landing), trigger=None)
@@ -115,11 +128,11 @@ def score_and_fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None
 
 
 def run_topic(spark: SparkSession, tables_dir: str, run_dir: str, topic: str = DEFAULT_TOPIC,
-              landing: str | None = None) -> FanOut:
+              landing: str | None = None, model_path: str | None = None) -> FanOut:
     """Run the topic sentiment stream over the landed records; returns its sink locations."""
     fan_out = FanOut(json_root=f"{run_dir}/json", index_root=f"{run_dir}/index",
                      quarantine_root=f"{run_dir}/quarantine")
-    job = TopicSentimentJob(model=sentiment_model(spark, tables_dir), fan_out=fan_out,
+    job = TopicSentimentJob(model=stream_model(spark, tables_dir, model_path), fan_out=fan_out,
                             checkpoint=f"{run_dir}/checkpoint", topic=topic)
     if landing is None:
         landing, pattern = table_landing(tables_dir, "topic_records")

@@ -24,22 +24,27 @@ def _decoded_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and rejected topic records per (topic, reason), to monitor producer quality."""
     return audits.decode_reject_summary(decode_posts_job(spark, tables_dir))
 
 
 def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range, record counts, gaps and append span per topic partition."""
     return audits.topic_offset_ranges(tables.topic_records(spark, tables_dir))
 
 
 def producer_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values stored at several offsets of one topic: the retries a consumer must tolerate."""
     return audits.producer_retry_duplicates(tables.topic_records(spark, tables_dir))
 
 
 def late_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid posts appended more than an hour after their search run's clock."""
     return audits.late_topic_records(_decoded_with_time(spark, tables_dir))
 
 
 def search_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid posts grouped into the search runs (topic, term, run clock) that produced them."""
     return audits.search_run_summary(_decoded_with_time(spark, tables_dir))
 
 

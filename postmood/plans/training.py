@@ -137,10 +137,14 @@ def confidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Score every status text with a saved-and-reloaded copy of the corpus model."""
+    """Score every status text with a saved-and-reloaded copy of the corpus model.
+
+    The model is saved (replacing whatever is at ``path``) and read back
+    through a separate SQL session, as another job would load it.
+    """
     path = path or scratch_path(spark, "model")
     save_model(sentiment_model(spark, tables_dir), path)
-    loaded = load_model(path)
+    loaded = PipelineModel.read().session(spark.newSession()).load(path)
     return scored_statuses(spark, tables_dir, model=loaded)
 
 

@@ -113,3 +113,10 @@ def test_windowed_counts_within_bounds(spark, odd_dir, tmp_path):
     for key, r in got.items():
         assert lower[key] <= r["posts"] <= upper[key]
         assert lower_pos[key] <= r["positives"] <= upper_pos[key]
+
+
+def test_live_stream_with_saved_model(spark, small_dir, tmp_path):
+    path = str(tmp_path / "model")
+    fan_out = streams.run_live(spark, small_dir, str(tmp_path / "run"), model_path=path)
+    assert (tmp_path / "model" / "metadata").exists()
+    assert read_json_batches(spark, fan_out.json_root).count() == archive.archive_scored(spark, small_dir).count()
