@@ -27,12 +27,22 @@ def _with_share(df: DataFrame) -> DataFrame:
     return df.withColumn("positive_share", (F.col("positives") / F.col("posts")).cast("double"))
 
 
-def sentiment_summary(scored: DataFrame) -> DataFrame:
-    """Posts, positives, positive share and mean confidence per (keyword, country)."""
-    agg = scored.groupBy(F.col("keySearch").alias("key_search"), "country").agg(
-        *_sentiment_aggs(), F.avg("proba").alias("mean_proba"))
-    return _with_share(agg).select("key_search", "country", "posts", "positives",
-                                   "positive_share", "mean_proba")
+def sentiment_summary(scored: DataFrame, by_country: bool = True, time_bucket: str | None = None,
+                      time_col: str = "created_at") -> DataFrame:
+    """Posts, positives, positive share and mean confidence per keyword.
+
+    Grouped by country too unless ``by_country`` is false; with ``time_bucket``
+    (for example ``"1 hour"``) also by tumbling windows of ``time_col``, which
+    adds a ``bucket_start`` column.
+    """
+    keys = [F.col("keySearch").alias("key_search")]
+    if by_country:
+        keys.append(F.col("country"))
+    if time_bucket:
+        keys.append(F.window(time_col, time_bucket).getField("start").alias("bucket_start"))
+    agg = scored.groupBy(*keys).agg(*_sentiment_aggs(), F.avg("proba").alias("mean_proba"))
+    names = [c for c in ("key_search", "country", "bucket_start") if c in agg.columns]
+    return _with_share(agg).select(*names, "posts", "positives", "positive_share", "mean_proba")
 
 
 def latest_per_id(df: DataFrame, order: Sequence[str] = ("received_at", "retweetCount"),

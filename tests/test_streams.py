@@ -120,3 +120,21 @@ def test_live_stream_with_saved_model(spark, small_dir, tmp_path):
     fan_out = streams.run_live(spark, small_dir, str(tmp_path / "run"), model_path=path)
     assert (tmp_path / "model" / "metadata").exists()
     assert read_json_batches(spark, fan_out.json_root).count() == archive.archive_scored(spark, small_dir).count()
+
+
+def test_both_sinks_hold_the_same_rows(spark, small_dir, tmp_path):
+    import json
+    fan_out = streams.run_live(spark, small_dir, str(tmp_path / "run"))
+    json_rows = sorted(tuple(r) for r in read_json_batches(spark, fan_out.json_root).collect())
+    docs = read_documents(spark, fan_out.index_root).collect()
+    assert all(d["doc_id"] == str(json.loads(d["source"])["id"]) and d["index"] == "tweets" for d in docs)
+    from_docs = sorted(tuple(json.loads(d["source"])[c] for c in SCORED_COLUMNS) for d in docs)
+    assert from_docs == json_rows
+
+
+def test_summary_by_time_bucket(spark, small_dir):
+    from postmood.operators.summaries import sentiment_summary
+    scored = archive.archive_scored(spark, small_dir, keep=["created_at"])
+    hourly = sentiment_summary(scored, by_country=False, time_bucket="1 hour")
+    assert hourly.columns == ["key_search", "bucket_start", "posts", "positives", "positive_share", "mean_proba"]
+    assert hourly.agg(F.sum("posts")).first()[0] == scored.count()
