@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.operators.joins import join_small_side
+from postmood.operators.joins import BROADCAST_ROW_LIMIT, join_small_side
 from postmood.schemas import STATUS_COLUMNS
 
 #: Language searched when a request names none.
@@ -34,11 +34,13 @@ def contains_all_terms(text: Column, terms: Column) -> Column:
 
 
 def keyword_search(requests: DataFrame, statuses: DataFrame,
-                   request_columns: tuple[str, ...] = ()) -> DataFrame:
+                   request_columns: tuple[str, ...] = (), broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per (request, matching status row): ``request_id`` plus the hit's fields.
 
     A status delivered twice is a hit twice.  ``request_columns`` names extra
     request fields to carry along (for example ``terms`` and ``requested_at``).
+    Requests are broadcast when there are at most ``broadcast_limit`` of them;
+    otherwise the join is salted so one busy language spreads over many tasks.
     """
     reqs = distinct_requests(requests).select(
         F.col("request_id"),
@@ -47,7 +49,8 @@ def keyword_search(requests: DataFrame, statuses: DataFrame,
         *[F.col(c).alias(f"req_{c}") for c in request_columns])
     hits_source = statuses.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     cond = contains_all_terms(F.col("text"), F.col("search_terms"))
-    joined = join_small_side(hits_source, reqs, [("lang", "search_lang")], condition=cond)
+    joined = join_small_side(hits_source, reqs, [("lang", "search_lang")], condition=cond,
+                             row_limit=broadcast_limit)
     return joined.select(
         "request_id",
         *[F.col(c) for c in _HIT_COLUMNS],

@@ -193,6 +193,7 @@ def run_training(spark: SparkSession, tables_dir: str, model_path: str | None =
               .unionByName(scored))
     model_path = model_path or scratch_path(spark, "model")
     save_model(model, model_path)
+    split.unpersist()
     return TrainingRun(result, accuracy(result), model_path, model)
 
 
@@ -256,6 +257,7 @@ def cross_validated_predictions(spark: SparkSession, tables_dir: str, folds: int
         held = lines.where(F.col("fold") == k)
         parts.append(score(model, held).select("path", "line_no", "fold", "label",
                                                F.col("predict").alias("prediction")))
+    lines.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -290,6 +292,7 @@ def smoothing_selection(spark: SparkSession, tables_dir: str,
                                            F.lit("test").alias("split"))
         metrics = accuracy(scored).first()
         rows.append((float(a), int(metrics["test_rows"]), int(metrics["correct"]), metrics["accuracy"]))
+    split.unpersist()
     best = max(rows, key=lambda r: (r[3] if r[3] is not None else -1.0, -r[0]))
     data = [(a, n, c, acc, a == best[0]) for a, n, c, acc in rows]
     return spark.createDataFrame(
