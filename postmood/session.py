@@ -38,17 +38,21 @@ def build_session(master: str | None = None, app_name: str = "postmood", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, created if unset.
+    """The shared checkpoint folder of the session.
 
     The value comes from ``spark.checkpoint.dir`` (the SparkContext's checkpoint
-    directory).  When it is unset a private folder is made and registered, so
-    that later calls in the same session agree on it.
+    directory).  On a cluster it must be set to a folder every executor can
+    reach.  Only in local mode, when it is unset, is a private folder made and
+    registered, so that later calls in the same session agree on it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder; jobs keep checkpoints and "
+                             "scratch output there")
         current = tempfile.mkdtemp(prefix="postmood-checkpoints-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
