@@ -194,6 +194,12 @@ def sentiment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment_summary(archive_scored(spark, tables_dir))
 
 
+def sentiment_summary_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard table by posting hour: posts, positives, share and confidence per (keyword, country, hour)."""
+    scored = archive_scored(spark, tables_dir, keep=["created_at"])
+    return sentiment_summary(scored, by_country=True, time_bucket="1 hour")
+
+
 def sentiment_trend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sentiment per keyword by posting day, one row per status id (its latest delivery)."""
     return sentiment_trend_daily(with_posting_day(_latest_scored(spark, tables_dir)))
@@ -411,6 +417,14 @@ SELECT keySearch AS key_search, country, count(*) AS posts, count(*) FILTER (WHE
 FROM scored GROUP BY keySearch, country
 """
 
+SENTIMENT_SUMMARY_HOURLY_SQL = ARCHIVE_SCORED_CTE + """
+SELECT keySearch AS key_search, country, date_trunc('hour', created_at) AS bucket_start, count(*) AS posts,
+       count(*) FILTER (WHERE predict = 1.0) AS positives,
+       CAST(count(*) FILTER (WHERE predict = 1.0) AS DOUBLE) / count(*) AS positive_share,
+       avg(proba) AS mean_proba
+FROM scored GROUP BY ALL
+"""
+
 #: Latest delivery of each id among the flagship's rows (landing time, then retweets).
 _LATEST_CTE = """,
 latest AS (

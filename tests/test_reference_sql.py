@@ -65,6 +65,7 @@ ML_CASES = [
     ("sentiment_summary", archive.sentiment_summary_job, archive.SENTIMENT_SUMMARY_SQL),
     ("index_upsert_state", archive.index_upsert_state, archive.INDEX_UPSERT_STATE_SQL),
     ("sentiment_trend_daily", archive.sentiment_trend_daily_job, archive.SENTIMENT_TREND_DAILY_SQL),
+    ("sentiment_summary_hourly", archive.sentiment_summary_hourly, archive.SENTIMENT_SUMMARY_HOURLY_SQL),
     ("top_retweeted_per_keyword", archive.top_retweeted_per_keyword, archive.TOP_RETWEETED_PER_KEYWORD_SQL),
     ("retweet_share_per_keyword", archive.retweet_share_per_keyword, archive.RETWEET_SHARE_PER_KEYWORD_SQL),
     ("tfidf", training.tfidf_job, training.TFIDF_SQL),
