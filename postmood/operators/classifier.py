@@ -87,14 +87,15 @@ def score(model: PipelineModel, df: DataFrame, text_col: str = TEXT) -> DataFram
             staged = staged.withColumnRenamed(TEXT, temp)
         staged = staged.withColumn(TEXT, F.col(text_col))
     out = model.transform(staged)
-    raw = vector_to_array(F.col("rawPrediction"))
-    prob = vector_to_array(F.col("probability"))
-    out = (out
-           .withColumn("raw_0", raw[0]).withColumn("raw_1", raw[1])
-           .withColumn("p_1", prob[1])
-           .withColumn("predict", F.col("prediction"))
-           .withColumn("proba", F.greatest(prob[0], prob[1]))
-           .drop(*_MODEL_OUTPUTS))
+    # Only the raw class scores are read: the model's probability and
+    # prediction columns are pruned, and both follow from d = raw_1 - raw_0.
+    out = out.withColumn("_raw", vector_to_array(F.col("rawPrediction")))
+    d = F.col("raw_1") - F.col("raw_0")
+    out = (out.drop(*_MODEL_OUTPUTS)
+           .withColumn("raw_0", F.col("_raw")[0]).withColumn("raw_1", F.col("_raw")[1]).drop("_raw")
+           .withColumn("p_1", 1.0 / (1.0 + F.exp(-d)))
+           .withColumn("predict", F.when(d > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+           .withColumn("proba", 1.0 / (1.0 + F.exp(-F.abs(d)))))
     if text_col != TEXT:
         out = out.drop(TEXT)
         if temp:

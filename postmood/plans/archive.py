@@ -49,7 +49,7 @@ def archive_scored(spark: SparkSession, tables_dir: str, keywords: Sequence[str]
     statuses = tables.statuses(spark, tables_dir)
     keywords = tracked_keywords(spark, tables_dir) if keywords is None else keywords
     model = sentiment_model(spark, tables_dir) if model is None else model
-    clock = archive_clock(statuses) if clock is None else as_clock(clock)
+    clock = archive_clock(tables.statuses(spark, tables_dir, spread=False)) if clock is None else as_clock(clock)
     scored = scored_live_posts(statuses, keywords, model, clock, keep=keep)
     return project_scored(scored, extra=keep)
 
@@ -155,13 +155,13 @@ def filter_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable statuses of all languages as live-path posts, stamped with the archive clock."""
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
-    return normalize_status(statuses, keywords, archive_clock(statuses))
+    return normalize_status(statuses, keywords, archive_clock(tables.statuses(spark, tables_dir, spread=False)))
 
 
 def _all_language_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return scored_live_posts(statuses, keywords, sentiment_model(spark, tables_dir),
-                             archive_clock(statuses), lang=None)
+                             archive_clock(tables.statuses(spark, tables_dir, spread=False)), lang=None)
 
 
 def project_scored_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def score_and_fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None
     run = _run_dir(spark, "fan-out", run_dir)
     statuses = tables.statuses(spark, tables_dir)
     scored = live_scored(statuses, tracked_keywords(spark, tables_dir), sentiment_model(spark, tables_dir))
-    scored = scored.withColumn("eventDate", F.date_format(archive_clock(statuses),
+    scored = scored.withColumn("eventDate", F.date_format(archive_clock(tables.statuses(spark, tables_dir, spread=False)),
                                                           "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
     fan_out = FanOut(json_root=f"{run}/json", index_root=f"{run}/index")
     from postmood.streaming.fanout import live_version

@@ -237,7 +237,8 @@ def load_or_train(spark: SparkSession, tables_dir: str, model_path: str | None =
     model_path = model_path or scratch_path(spark, "saved-model")
     model = load_or_train_model(spark, tables_dir, model_path)
     statuses = tables.statuses(spark, tables_dir)
-    posts = normalize_status(statuses, tracked_keywords(spark, tables_dir), archive_clock(statuses))
+    clock = archive_clock(tables.statuses(spark, tables_dir, spread=False))
+    posts = normalize_status(statuses, tracked_keywords(spark, tables_dir), clock)
     scored = score(model, posts)
     return scored.select(*posts.columns, "proba", "predict")
 

@@ -48,8 +48,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "statuses")
+def statuses(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, tables_dir, "statuses", spread)
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
