@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from postmood.functions.fields import (country_or_default, place_or_default, retweet_flag)
 from postmood.operators.summaries import first_per_id
 
-_HOUR_MICROS = 3600 * 1_000_000
-
 
 def _micros_between(start: Column, end: Column) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)

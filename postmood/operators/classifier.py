@@ -17,8 +17,6 @@ of bucket j in class c and T_c its sum over j:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF
@@ -183,7 +181,3 @@ def tfidf(lines: DataFrame, text_col: str = TEXT, num_features: int = NUM_BUCKET
             .withColumn("weights", entries.getField("values"))
             .drop("_words", "_tf", "_tfidf"))
 
-
-def logistic(d: float) -> float:
-    """1 / (1 + e^-d), for reference computations in plain Python."""
-    return 1.0 / (1.0 + math.exp(-d)) if d >= 0 else math.exp(d) / (1.0 + math.exp(d))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postmood.functions.fields import (country_or_default, ingest_timestamp, place_or_default,
                                        retweet_flag, run_timestamp)
 from postmood.functions.keywords import first_keyword, mentions_any
-from postmood.schemas import POST_COLUMNS, SCORED_COLUMNS, SCORED_WIDE_COLUMNS
+from postmood.schemas import SCORED_COLUMNS, SCORED_WIDE_COLUMNS
 
 #: Default language of the live stream.
 LIVE_LANGUAGE = "en"
@@ -107,6 +107,3 @@ def scored_wide(scored: DataFrame) -> DataFrame:
     """Scored posts with author and text kept beside the scores."""
     return scored.withColumnRenamed("sentence", "text").select(*SCORED_WIDE_COLUMNS)
 
-
-def post_columns() -> list[str]:
-    return list(POST_COLUMNS)

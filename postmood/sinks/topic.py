@@ -34,6 +34,8 @@ def publish(rows: DataFrame, bootstrap_servers: str | None = None, landing_dir:
     """
     records = topic_records(rows)
     if bootstrap_servers:
+        if not kafka_available(rows.sparkSession):
+            raise RuntimeError("the Kafka connector (spark-sql-kafka) is not on the classpath")
         (records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
         return
     if not landing_dir:

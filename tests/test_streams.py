@@ -138,3 +138,16 @@ def test_summary_by_time_bucket(spark, small_dir):
     hourly = sentiment_summary(scored, by_country=False, time_bucket="1 hour")
     assert hourly.columns == ["key_search", "bucket_start", "posts", "positives", "positive_share", "mean_proba"]
     assert hourly.agg(F.sum("posts")).first()[0] == scored.count()
+
+
+def test_bulk_lines_pair_action_and_source(spark, small_dir, tmp_path):
+    import json
+    from postmood.sinks.search_index import write_bulk_file
+    fan_out = streams.run_live(spark, small_dir, str(tmp_path / "run"))
+    docs = read_documents(spark, fan_out.index_root)
+    write_bulk_file(docs, str(tmp_path / "bulk"))
+    lines = [json.loads(line) for r in spark.read.text(str(tmp_path / "bulk")).collect()
+             for line in [r["value"]]]
+    assert len(lines) == 2 * docs.count()
+    actions = [x for x in lines if "index" in x]
+    assert all(a["index"]["_index"] == "tweets" and a["index"]["_id"].isdigit() for a in actions)
