@@ -16,27 +16,42 @@ POSITIVE_DIR, NEGATIVE_DIR = "pos", "neg"
 LABELS = {POSITIVE_DIR: 1.0, NEGATIVE_DIR: 0.0}
 
 
+def _empty_files(spark: SparkSession, base: str) -> list[str]:
+    """Names of the zero-length regular files directly inside ``base`` (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path)
+                  if st.isFile() and st.getLen() == 0)
+
+
 def read_corpus_directory(spark: SparkSession, root: str, directory: str) -> DataFrame:
     """Whole-file rows of the regular files directly inside ``root/directory``.
 
-    Produces the corpus table layout.  ``recursiveFileLookup`` stays off, so
-    sub-directories are not entered; a missing directory gives no rows.
+    Produces the corpus table layout.  Files are read whole as bytes and
+    decoded as UTF-8, so line breaks (CR included) are kept; sub-directories
+    are not entered and a missing directory gives no rows.  Spark plans no
+    split for a zero-length file, so empty files are added from the listing.
     """
     base = f"{root.rstrip('/')}/{directory}"
     schema = "path string, directory string, file_name string, content string"
+    empty = [(f"{directory}/{n}", directory, n, "") for n in _empty_files(spark, base)]
     try:
-        files = spark.read.text(base, wholetext=True)
+        files = spark.read.format("binaryFile").load(base)
     except Exception as err:  # missing directory -> empty corpus
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame(empty, schema)
         raise
     name = F.col("_metadata.file_name")
-    return files.select(
+    found = files.select(
         F.concat(F.lit(directory + "/"), name).alias("path"),
         F.lit(directory).alias("directory"),
         name.alias("file_name"),
-        F.col("value").alias("content"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
+    return found.unionByName(spark.createDataFrame(empty, schema)) if empty else found
 
 
 def corpus_files(review_files: DataFrame, directory: str) -> DataFrame:

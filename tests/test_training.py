@@ -105,3 +105,18 @@ def test_cross_validation_folds(spark, small_dir):
     summary = training.cross_validated_accuracy_summary(spark, small_dir).collect()
     overall = [r for r in summary if r["fold"] is None][0]
     assert overall["rows"] == n
+
+
+def test_reading_a_corpus_directory(spark, tmp_path):
+    from postmood.sources.corpus import read_corpus_directory
+    pos = tmp_path / "pos"
+    (pos / "nested").mkdir(parents=True)
+    (pos / "a.txt").write_bytes(b"x \n\n y\r\nz\n")
+    (pos / "b.txt").write_bytes(b"")
+    (pos / "nested" / "c.txt").write_bytes(b"hidden\n")
+    files = read_corpus_directory(spark, str(tmp_path), "pos")
+    got = {r["path"]: r["content"] for r in files.collect()}
+    assert got == {"pos/a.txt": "x \n\n y\r\nz\n", "pos/b.txt": ""}
+    lines = sorted((r["line_no"], r["sentence"]) for r in corpus_lines(files, "pos", 1.0).collect())
+    assert lines == [(0, "x "), (1, ""), (2, " y"), (3, "z")]
+    assert read_corpus_directory(spark, str(tmp_path), "neg").count() == 0
