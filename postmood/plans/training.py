@@ -18,7 +18,7 @@ from postmood.operators.splits import (FOLDS, assign_folds, file_level_split, tr
 from postmood.plans.common import sentiment_model, training_lines
 from postmood.session import scratch_path
 from postmood.sources import tables
-from postmood.sources.corpus import POSITIVE_DIR, corpus_files, corpus_lines, split_lines
+from postmood.sources.corpus import POSITIVE_DIR, corpus_files, corpus_lines, split_lines, union_labeled
 
 #: Smoothing values compared by the smoothing selection job.
 SMOOTHING_GRID = (0.25, 0.5, 1.0, 2.0, 4.0)
@@ -172,14 +172,16 @@ class TrainingRun:
     model: PipelineModel
 
 
-def run_training(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                 mode: str = "key") -> TrainingRun:
+def run_training(spark: SparkSession, tables_dir: str | None, model_path: str | None = None,
+                 mode: str = "key", corpus: DataFrame | None = None) -> TrainingRun:
     """Split the corpus 70/30, fit on the train lines, score the test lines, save the model.
 
-    Fails with :class:`MissingLabelError`, writing no model, when the corpus is
-    empty or a label has no train line.
+    The corpus is the ``review_files`` table of ``tables_dir``, or ``corpus``
+    in the same layout (for example :func:`postmood.sources.corpus.read_corpus`
+    over text files on disk).  Fails with :class:`MissingLabelError`, writing no
+    model, when the corpus is empty or a label has no train line.
     """
-    lines = training_lines(spark, tables_dir)
+    lines = training_lines(spark, tables_dir) if corpus is None else union_labeled(corpus)
     # The split lines feed the label check, the fit, the scoring and the report.
     split = train_test_split(lines, mode=mode).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")

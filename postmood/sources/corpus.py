@@ -54,6 +54,16 @@ def read_corpus_directory(spark: SparkSession, root: str, directory: str) -> Dat
     return found.unionByName(spark.createDataFrame(empty, schema)) if empty else found
 
 
+def read_corpus(spark: SparkSession, root: str,
+                directories: tuple[str, ...] = (POSITIVE_DIR, NEGATIVE_DIR)) -> DataFrame:
+    """The corpus table of several label directories under ``root``."""
+    parts = [read_corpus_directory(spark, root, d) for d in directories]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def corpus_files(review_files: DataFrame, directory: str) -> DataFrame:
     """Files directly inside one directory, with their text unchanged."""
     return (review_files.where(F.col("directory") == directory)

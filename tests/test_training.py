@@ -120,3 +120,14 @@ def test_reading_a_corpus_directory(spark, tmp_path):
     lines = sorted((r["line_no"], r["sentence"]) for r in corpus_lines(files, "pos", 1.0).collect())
     assert lines == [(0, "x "), (1, ""), (2, " y"), (3, "z")]
     assert read_corpus_directory(spark, str(tmp_path), "neg").count() == 0
+
+
+def test_training_from_text_files(spark, tmp_path):
+    from postmood.sources.corpus import read_corpus
+    for d, lines in (("pos", ["good film", "great fun", "loved it"]), ("neg", ["bad film", "awful", "hated it"])):
+        (tmp_path / d).mkdir()
+        for i, text in enumerate(lines):
+            (tmp_path / d / f"r{i}.txt").write_text(text + "\n" + text + " again\n")
+    run = training.run_training(spark, None, model_path=str(tmp_path / "m"), corpus=read_corpus(spark, str(tmp_path)))
+    assert run.lines.count() == 12
+    assert (tmp_path / "m" / "metadata").exists()
