@@ -116,8 +116,8 @@ def keyword_cooccurrence(statuses: DataFrame, keywords: Sequence[str]) -> DataFr
     Pairs are formed inside each row from its (small) set of matched keywords.
     """
     items = sorted({k for k in keywords if k != ""})
-    firsts = first_per_id(statuses.where(F.col("text").isNotNull()).select("id", "received_at", "text"))
-    matched = firsts.select("id", F.array_sort(F.array_distinct(
+    firsts = first_per_id(statuses.select("id", "received_at", "text"), order=("received_at", "text"))
+    matched = firsts.where(F.col("text").isNotNull()).select("id", F.array_sort(F.array_distinct(
         matched_keywords(F.col("text"), items))).alias("m"))
     pairs = matched.where(F.size("m") >= 2).select(
         "id", F.explode(F.flatten(F.transform(

@@ -352,11 +352,11 @@ FROM tagged GROUP BY keyword, hour
 KEYWORD_COOCCURRENCE_SQL = "WITH " + TRACKED_KEYWORDS_CTE + """,
 firsts AS (
   SELECT id, text FROM (
-    SELECT id, text, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn
-    FROM statuses WHERE text IS NOT NULL) WHERE rn = 1),
+    SELECT id, text, row_number() OVER (PARTITION BY id ORDER BY received_at, text NULLS FIRST) AS rn
+    FROM statuses) WHERE rn = 1),
 tagged AS (
   SELECT f.id, unnest(list_distinct(list_filter(cfg.k, lambda x: x <> '' AND contains(f.text, x)))) AS kw
-  FROM firsts f, cfg)
+  FROM firsts f, cfg WHERE f.text IS NOT NULL)
 SELECT a.kw AS keyword_a, b.kw AS keyword_b, count(*) AS statuses
 FROM tagged a JOIN tagged b ON a.id = b.id AND a.kw < b.kw
 GROUP BY a.kw, b.kw
