@@ -56,7 +56,8 @@ def _prune_partition(prune_share: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
         for batch in batches:
-            vc = batch["token"].value_counts()
+            tokens = batch["tokens"].explode()
+            vc = tokens[tokens.notna() & (tokens != "")].value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
         if counts is None or counts.empty:
             return
@@ -66,18 +67,21 @@ def _prune_partition(prune_share: float):
     return run
 
 
-def approx_top_tokens(tokens: DataFrame, prune_share: float = TOKEN_PRUNE_SHARE,
+def approx_top_tokens(texts: DataFrame, prune_share: float = TOKEN_PRUNE_SHARE,
                       report_share: float = TOKEN_REPORT_SHARE) -> DataFrame:
-    """Frequent tokens of a single-column ``token`` DataFrame with lower-bound counts.
+    """Frequent non-empty tokens of a ``tokens`` array column, with lower-bound counts.
 
     Each partition counts its tokens and drops those below ``prune_share`` of
     its own token total, so the merged estimate undercounts a token by at most
-    ``prune_share`` x T over all partitions.  Tokens whose estimate reaches
-    ``report_share`` x T are reported; with the defaults every token with at
-    least T/100 occurrences is reported and none with fewer than T/500.
+    ``prune_share`` x T over all partitions (T = all tokens counted).  Tokens
+    whose estimate reaches ``report_share`` x T are reported; with the defaults
+    every token with at least T/100 occurrences is reported and none with
+    fewer than T/500.  Token arrays travel to Python one row per text, and
+    only each partition's surviving tokens are shuffled.
     """
-    total = tokens.agg(F.count(F.lit(1))).scalar()
-    partial = tokens.mapInPandas(_prune_partition(prune_share), "token string, count long")
+    non_empty = F.filter(F.col("tokens"), lambda t: t != "")
+    total = texts.agg(F.sum(F.size(non_empty))).scalar()
+    partial = texts.select("tokens").mapInPandas(_prune_partition(prune_share), "token string, count long")
     merged = partial.groupBy("token").agg(F.sum("count").alias("count_est"))
     return merged.where(F.col("count_est") >= F.lit(report_share) * total).select("token", "count_est")
 

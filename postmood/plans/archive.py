@@ -243,8 +243,7 @@ def approx_top_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     english = filter_language(tables.statuses(spark, tables_dir), LIVE_LANGUAGE) \
         .where(F.col("text").isNotNull()).select("id", "received_at", "text")
     firsts = first_per_id(english)
-    tokens = tokenize(firsts, "text").select(F.explode("tokens").alias("token")).where(F.col("token") != "")
-    return approx_top_tokens(tokens)
+    return approx_top_tokens(tokenize(firsts, "text").select("tokens"))
 
 
 def sampled_sentiment_share_job(spark: SparkSession, tables_dir: str, fraction: float = 0.01,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from postmood.sinks import topic as topic_sink
 from postmood.sources import tables
 
 
+#: Export files written at the same time.
+EXPORT_WRITERS = 8
+
+
 def keyword_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive statuses matching every term of each request, in the request's language."""
     return keyword_search(tables.search_requests(spark, tables_dir), tables.statuses(spark, tables_dir))
@@ -113,13 +119,16 @@ def write_exports(spark: SparkSession, staged: DataFrame, export_root: str) -> l
     """
     with_path = staged.where(F.col("export_key") != "")
     paths = sorted(r[0] for r in with_path.select("export_key").distinct().collect())
-    written = []
-    for p in paths:
+
+    def write_one(p: str) -> tuple[str, str]:
         target = export_target(export_root, p)
         (with_path.where(F.col("export_key") == p).select(*SEARCH_POST_COLUMNS)
          .write.mode("overwrite").option("ignoreNullFields", "false").json(target))
-        written.append((p, target))
-    return written
+        return p, target
+
+    # The writes are small, independent jobs; Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=EXPORT_WRITERS) as pool:
+        return list(pool.map(write_one, paths))
 
 
 def search_export(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
