@@ -14,7 +14,7 @@ from postmood.functions.keywords import first_keyword, matched_keywords, parse_k
 from postmood.functions.text import tokenize
 from postmood.operators.approx import (approx_confidence_quantiles, approx_distinct_authors, approx_top_tokens,
                                        sampled_sentiment_share)
-from postmood.operators.classifier import score
+from postmood.operators.classifier import class_probabilities, score
 from postmood.operators.posts import (LIVE_LANGUAGE, as_clock, drop_unusable, filter_language, normalize_status,
                                       project_scored, scored_wide)
 from postmood.operators.summaries import (first_per_id, hourly_keyword_volume, keyword_cooccurrence,
@@ -73,6 +73,13 @@ def write_by_day(df: DataFrame, path: str) -> None:
      .parquet(path))
 
 
+def confidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both class probabilities and the confidence of each flagship post."""
+    scored = scored_live_posts(tables.statuses(spark, tables_dir), tracked_keywords(spark, tables_dir),
+                               sentiment_model(spark, tables_dir), clock=None)
+    return class_probabilities(scored)
+
+
 def archive_sentiment(spark: SparkSession, tables_dir: str, output: str | None = None, **kwargs) -> DataFrame:
     """Backfill: score the whole archive, write it partitioned by posting day, return the table.
 

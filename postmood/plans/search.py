@@ -12,7 +12,7 @@ from postmood.functions.wire import encode_post
 from postmood.operators.posts import normalize_search_hit
 from postmood.operators.search import count_matches, keyword_search, search_top_n
 from postmood.plans.common import tracked_keywords
-from postmood.schemas import SEARCH_POST_COLUMNS
+from postmood.schemas import POST, SEARCH_POST_COLUMNS
 from postmood.session import scratch_path
 from postmood.sinks import topic as topic_sink
 from postmood.sources import tables
@@ -133,7 +133,6 @@ def write_exports(spark: SparkSession, staged: DataFrame, export_root: str) -> l
 
 def search_export(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
     """Write the exports of all requests that ask for one, then read them back."""
-    from postmood.schemas import POST
     export_root = export_root or scratch_path(spark, "exports")
     posts = search_posts(spark, tables_dir)
     written = write_exports(spark, stage_hits(spark, posts), export_root)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions.text import term_counts, token_bucket, tokenize
-from postmood.operators.classifier import (MissingLabelError, class_probabilities, fit_sentiment_model,
+from postmood.operators.classifier import (MissingLabelError, fit_sentiment_model,
                                            load_model, model_parameters, require_both_labels, save_model,
                                            score, tfidf)
 from postmood.operators.evaluation import accuracy, accuracy_by_fold, confusion_counts
 from postmood.operators.splits import (FOLDS, assign_folds, file_level_split, train_test_split)
-from postmood.plans.common import sentiment_model, training_lines
+from postmood.operators.posts import normalize_status
+from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords, training_lines
 from postmood.session import scratch_path
 from postmood.sources import tables
 from postmood.sources.corpus import POSITIVE_DIR, corpus_files, corpus_lines, split_lines, union_labeled
@@ -126,16 +127,6 @@ def nb_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored_statuses(spark, tables_dir)
 
 
-def confidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both class probabilities and the confidence of each flagship post."""
-    from postmood.plans.archive import scored_live_posts
-    from postmood.plans.common import tracked_keywords
-    statuses = tables.statuses(spark, tables_dir)
-    scored = scored_live_posts(statuses, tracked_keywords(spark, tables_dir),
-                               sentiment_model(spark, tables_dir), clock=None)
-    return class_probabilities(scored)
-
-
 def model_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Score every status text with a saved-and-reloaded copy of the corpus model.
 
@@ -234,8 +225,6 @@ def load_or_train_model(spark: SparkSession, tables_dir: str, model_path: str) -
 
 def load_or_train(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Usable posts of all languages scored with the saved (or newly trained) model."""
-    from postmood.operators.posts import normalize_status
-    from postmood.plans.common import archive_clock, tracked_keywords
     model_path = model_path or scratch_path(spark, "saved-model")
     model = load_or_train_model(spark, tables_dir, model_path)
     statuses = tables.statuses(spark, tables_dir)

@@ -61,7 +61,7 @@ ML_CASES = [
     ("archive_sentiment", archive.archive_sentiment, archive.ARCHIVE_SENTIMENT_SQL),
     ("project_scored", archive.project_scored_job, archive.PROJECT_SCORED_SQL),
     ("scored_wide", archive.scored_wide_job, archive.SCORED_WIDE_SQL),
-    ("confidence", training.confidence_job, archive.CONFIDENCE_SQL),
+    ("confidence", archive.confidence_job, archive.CONFIDENCE_SQL),
     ("sentiment_summary", archive.sentiment_summary_job, archive.SENTIMENT_SUMMARY_SQL),
     ("index_upsert_state", archive.index_upsert_state, archive.INDEX_UPSERT_STATE_SQL),
     ("sentiment_trend_daily", archive.sentiment_trend_daily_job, archive.SENTIMENT_TREND_DAILY_SQL),
