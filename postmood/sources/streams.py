@@ -23,21 +23,26 @@ DEFAULT_TOPIC = "post-stream"
 
 
 def _file_stream(spark: SparkSession, schema, landing: str, file_glob: str | None,
-                 max_files_per_trigger: int) -> DataFrame:
+                 max_files_per_trigger: int, file_format: str = "parquet") -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(landing)
+    if file_format == "json":
+        # Timestamps as the feed writes them; a field of another type reads as null.
+        reader = reader.option("mode", "PERMISSIVE").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    return reader.format(file_format).load(landing)
 
 
 def status_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
-                  max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Unbounded DataFrame of landed statuses (Parquet files in the ``landing`` folder).
+                  max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, file_format: str = "parquet") -> DataFrame:
+    """Unbounded DataFrame of landed statuses (files in the ``landing`` folder).
 
-    ``file_glob`` restricts the files taken from the folder (for example when
-    several tables land side by side).
+    Files may be Parquet or JSON Lines (``file_format="json"``); either way the
+    nested status schema is declared, never inferred.  ``file_glob`` restricts
+    the files taken from the folder (for example when several tables land side
+    by side).
     """
-    return _file_stream(spark, STATUS, landing, file_glob, max_files_per_trigger)
+    return _file_stream(spark, STATUS, landing, file_glob, max_files_per_trigger, file_format)
 
 
 def topic_stream(spark: SparkSession, topic: str = DEFAULT_TOPIC, bootstrap_servers: str | None = None,

@@ -151,3 +151,16 @@ def test_bulk_lines_pair_action_and_source(spark, small_dir, tmp_path):
     assert len(lines) == 2 * docs.count()
     actions = [x for x in lines if "index" in x]
     assert all(a["index"]["_index"] == "tweets" and a["index"]["_id"].isdigit() for a in actions)
+
+
+def test_status_stream_reads_json_landings(spark, odd_dir, tmp_path):
+    from postmood.streaming.runner import run_to_completion, with_trigger
+    statuses = spark.read.parquet(f"{odd_dir}/statuses.parquet")
+    statuses.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(str(tmp_path / "landing"))
+    stream = status_stream(spark, str(tmp_path / "landing"), file_format="json")
+    writer = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+              .option("checkpointLocation", str(tmp_path / "ckpt")))
+    run_to_completion(with_trigger(writer, None).start())
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert got.count() == statuses.count()
+    assert got.exceptAll(statuses).count() == 0
