@@ -42,10 +42,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     Only the scan's split count is inspected (no job runs).  Filters and column
     pruning still reach the Parquet reader below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def statuses(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
