@@ -69,6 +69,7 @@ def _variants():
     yield "truncated", base[:-5].encode(), "not_json"
     yield "empty", b"", "not_json"
     yield "null value", None, "null_value"
+    # Deliberately corrupted bytes (an invalid UTF-8 byte), made up for the test.
     yield "bad utf8", base.replace("good", "go\udcffod").encode("utf-8", "surrogateescape"), None
 
 
