@@ -20,7 +20,7 @@ from postmood.operators.posts import (LIVE_LANGUAGE, as_clock, drop_unusable, fi
 from postmood.operators.summaries import (first_per_id, hourly_keyword_volume, keyword_cooccurrence,
                                           latest_per_id, retweet_share, sentiment_summary, sentiment_trend_daily,
                                           top_retweeted)
-from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords
+from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords, training_lines
 from postmood.plans.training import SCORES_CTE as _SCORES_CTE
 from postmood.plans.training import TRAIN_TOKENS_CTE as _TRAIN_TOKENS_CTE
 from postmood.schemas import SCORED_COLUMNS
@@ -207,6 +207,24 @@ def sentiment_summary_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment_summary(scored, by_country=True, time_bucket="1 hour")
 
 
+def model_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of positive predictions against the training corpus's positive share.
+
+    One row per posting day of the flagship's rows: posts, positive share,
+    mean confidence, the corpus prior (share of positive training lines) and
+    their difference.  A widening gap or falling confidence suggests the
+    classifier no longer fits the traffic.
+    """
+    scored = with_posting_day(archive_scored(spark, tables_dir, keep=["created_at"]))
+    prior = training_lines(spark, tables_dir).agg(F.avg("label")).scalar()
+    daily = scored.groupBy("day").agg(F.count(F.lit(1)).alias("posts"),
+                                      F.avg(F.col("predict")).alias("positive_share"),
+                                      F.avg("proba").alias("mean_proba"))
+    return daily.select("day", "posts", "positive_share", "mean_proba",
+                        prior.alias("corpus_positive_share"),
+                        (F.col("positive_share") - prior).alias("drift"))
+
+
 def sentiment_trend_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sentiment per keyword by posting day, one row per status id (its latest delivery)."""
     return sentiment_trend_daily(with_posting_day(_latest_scored(spark, tables_dir)))
@@ -431,6 +449,14 @@ SELECT keySearch AS key_search, country, date_trunc('hour', created_at) AS bucke
 FROM scored GROUP BY ALL
 """
 
+MODEL_DRIFT_BY_DAY_SQL = ARCHIVE_SCORED_CTE + """,
+corpus_share AS (SELECT avg(label) AS p FROM train)
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts, avg(predict) AS positive_share,
+       avg(proba) AS mean_proba, any_value(corpus_share.p) AS corpus_positive_share,
+       avg(predict) - any_value(corpus_share.p) AS drift
+FROM scored, corpus_share GROUP BY ALL
+"""
+
 #: Latest delivery of each id among the flagship's rows (landing time, then retweets).
 _LATEST_CTE = """,
 latest AS (
