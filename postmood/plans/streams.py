@@ -1,5 +1,8 @@
-"""Streaming jobs run over what has landed: each starts its query with an
-``availableNow`` trigger, waits for it to finish and returns what its sink holds.
+"""Streaming jobs run over what has landed, returning what their sinks hold.
+
+The live and topic streams run with their production triggers (5 and 10
+seconds) until everything landed is processed, then stop; the other streams
+use an ``availableNow`` trigger, which processes what has landed and stops.
 
 Scratch output (sinks and checkpoints) goes to a fresh folder under the
 session's checkpoint root unless a location is given.
@@ -20,10 +23,10 @@ from postmood.sinks.search_index import index_state, read_documents
 from postmood.sources.streams import DEFAULT_TOPIC, status_stream, topic_stream, topic_values
 from postmood.sources import tables
 from postmood.streaming.fanout import FanOut, live_version
-from postmood.streaming.live import LiveSentimentJob, live_scored
-from postmood.streaming.runner import run_to_completion, with_trigger
+from postmood.streaming.live import LIVE_TRIGGER, LiveSentimentJob, live_scored
+from postmood.streaming.runner import run_to_completion, run_until_idle, with_trigger
 from postmood.streaming.stateful import dedupe_first_delivery, keyword_totals, open_windows, windowed_sentiment
-from postmood.streaming.topic import TopicSentimentJob
+from postmood.streaming.topic import TOPIC_TRIGGER, TopicSentimentJob
 
 
 def table_landing(tables_dir: str, name: str) -> tuple[str, str]:
@@ -84,8 +87,7 @@ def run_live(spark: SparkSession, tables_dir: str, run_dir: str, landing: str |
     job = LiveSentimentJob(model=stream_model(spark, tables_dir, model_path),
                            keywords=tracked_keywords(spark, tables_dir),
                            fan_out=fan_out, checkpoint=f"{run_dir}/checkpoint")
-    query = job.start(_statuses(spark, tables_dir, landing), trigger=None)
-    run_to_completion(query)
+    run_until_idle(job.start(_statuses(spark, tables_dir, landing), trigger=LIVE_TRIGGER))
     return fan_out
 
 
@@ -136,7 +138,7 @@ def run_topic(spark: SparkSession, tables_dir: str, run_dir: str, topic: str = D
         landing, pattern = table_landing(tables_dir, "topic_records")
     else:
         pattern = None
-    run_to_completion(job.start(spark, landing=landing, file_glob=pattern, trigger=None))
+    run_until_idle(job.start(spark, landing=landing, file_glob=pattern, trigger=TOPIC_TRIGGER))
     return fan_out
 
 

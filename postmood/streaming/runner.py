@@ -39,3 +39,18 @@ def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = Non
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+
+
+def run_until_idle(query: StreamingQuery) -> None:
+    """Let a running query process everything that has landed, then stop it.
+
+    Keeps the query's own trigger interval; each micro-batch is committed to
+    the checkpoint before this returns.
+    """
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    err = query.exception()
+    if err is not None:
+        raise RuntimeError(f"streaming query failed: {err}")
