@@ -1,9 +1,12 @@
 """The sentiment classifier: Tokenizer -> HashingTF -> multinomial Naive Bayes.
 
-Fitting and scoring use Spark ML.  Fitting aggregates per-label term counts
-map-side into two vectors of 262,144 buckets, so the model's size is bounded
-by the feature space, never by the corpus.  Scoring is a narrow map with the
-model shipped once per stage: no shuffle, safe on streams.
+Fitting and scoring use Spark ML.  By default the term counts are first summed
+per (label, bucket) with a shuffle keyed by bucket, so no single task merges
+the whole corpus; the Naive Bayes estimator then fits on those sums (a handful
+of weighted rows), which gives the same model as fitting on every line.  The
+model's size is bounded by the feature space (2 x 262,144 weights), never by
+the corpus.  Scoring is a narrow map with the model shipped once per stage: no
+shuffle, safe on streams.
 
 Model formulas, with V buckets, N lines, N_c lines of class c, T_cj the count
 of bucket j in class c and T_c its sum over j:
@@ -21,8 +24,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from postmood.functions.text import NUM_BUCKETS, hashing_tf, sparse_entries, tokenizer
 
@@ -62,12 +67,55 @@ def require_both_labels(lines: DataFrame, label_col: str = LABEL) -> dict[float,
 
 
 def fit_sentiment_model(lines: DataFrame, smoothing: float = SMOOTHING,
-                        num_features: int = NUM_BUCKETS, check_labels: bool = True) -> PipelineModel:
-    """Fit the model on labelled lines (``sentence`` string, ``label`` double)."""
+                        num_features: int = NUM_BUCKETS, check_labels: bool = True,
+                        method: str = "bucket_sums") -> PipelineModel:
+    """Fit the model on labelled lines (``sentence`` string, ``label`` double).
+
+    ``method="bucket_sums"`` (default) sums term counts per (label, bucket)
+    across the cluster and fits the estimator on the sums; ``method="lines"``
+    hands every hashed line to the estimator, whose merge runs in one task per
+    label.
+    """
     train = lines.select(F.col(TEXT).cast("string"), F.col(LABEL).cast("double"))
     if check_labels:
         require_both_labels(train)
-    return sentiment_pipeline(smoothing, num_features).fit(train)
+    if method == "lines":
+        return sentiment_pipeline(smoothing, num_features).fit(train)
+    if method != "bucket_sums":
+        raise ValueError(f"unknown fitting method {method!r}")
+    return _fit_on_bucket_sums(train, smoothing, num_features)
+
+
+def _fit_on_bucket_sums(train: DataFrame, smoothing: float, num_features: int) -> PipelineModel:
+    """Fit Naive Bayes on per-label bucket sums; same model as fitting on every line.
+
+    For each label one row carries the summed counts with weight 1 and another
+    an empty vector with weight N_c - 1, so the estimator sees the class's line
+    count N_c (for the prior) and its term totals T_cj (for the weights) exactly.
+    The sums have at most 2 x ``num_features`` entries, a bound independent of
+    the corpus, so they are gathered on the driver to build those rows.
+    """
+    spark = train.sparkSession
+    hashed = hashed_lines(train, num_features=num_features)
+    sums = (hashed.select(LABEL, F.explode(F.arrays_zip("buckets", "counts")).alias("e"))
+            .groupBy(LABEL, F.col("e.buckets").alias("bucket"))
+            .agg(F.sum("e.counts").alias("t")))
+    by_label: dict[float, list[tuple[int, float]]] = {0.0: [], 1.0: []}
+    for r in sums.collect():
+        by_label.setdefault(r[LABEL], []).append((int(r["bucket"]), float(r["t"])))
+    lines_per_label = {r[0]: r[1] for r in train.groupBy(LABEL).count().collect()}
+    rows = []
+    for label, n_c in sorted(lines_per_label.items()):
+        entries = sorted(by_label.get(label, []))
+        rows.append((label, 1.0, SparseVector(num_features, [b for b, _ in entries], [t for _, t in entries])))
+        if n_c > 1:
+            rows.append((label, float(n_c - 1), SparseVector(num_features, [], [])))
+    schema = StructType([StructField(LABEL, DoubleType()), StructField("weight", DoubleType()),
+                         StructField(FEATURES, VectorUDT())])
+    sufficient = spark.createDataFrame(rows, schema)
+    nb = NaiveBayes(featuresCol=FEATURES, labelCol=LABEL, weightCol="weight", smoothing=smoothing,
+                    modelType="multinomial").fit(sufficient)
+    return PipelineModel(stages=[tokenizer(TEXT, WORDS), hashing_tf(WORDS, FEATURES, num_features), nb])
 
 
 def score(model: PipelineModel, df: DataFrame, text_col: str = TEXT) -> DataFrame:

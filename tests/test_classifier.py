@@ -143,3 +143,11 @@ def test_tfidf_weights(spark, small_dir):
         assert r["buckets"] == sorted(counts)
         for b, w in zip(r["buckets"], r["weights"]):
             assert w == pytest.approx(counts[b] * math.log((n + 1) / (df[b] + 1)), rel=1e-9, abs=1e-12)
+
+
+def test_bucket_sum_fit_equals_line_fit(spark, odd_dir):
+    lines = training_lines(spark, odd_dir)
+    a = fit_sentiment_model(lines, method="bucket_sums").stages[2]
+    b = fit_sentiment_model(lines, method="lines").stages[2]
+    assert a.pi.toArray() == pytest.approx(b.pi.toArray(), rel=1e-12)
+    assert a.theta.toArray().ravel().tolist() == pytest.approx(b.theta.toArray().ravel().tolist(), rel=1e-12)
