@@ -182,19 +182,17 @@ def model_parameters(lines: DataFrame, smoothing: float = SMOOTHING,
     the shuffle carries at most one row per bucket and task before the merge.
     Each bucket seen in either class gets a row for both labels.
     """
-    if check_labels:
-        require_both_labels(lines)
+    lines_per_label = require_both_labels(lines) if check_labels else \
+        {r[0]: r[1] for r in lines.groupBy(LABEL).count().collect()}
     hashed = hashed_lines(lines.select(TEXT, LABEL), num_features=num_features)
     entries = hashed.select(LABEL, F.explode(F.arrays_zip("buckets", "counts")).alias("e"))
     per_bucket = (entries.groupBy(F.col("e.buckets").alias("bucket"))
                   .agg(F.sum(F.when(F.col(LABEL) == 0.0, F.col("e.counts")).otherwise(0.0)).alias("t0"),
                        F.sum(F.when(F.col(LABEL) == 1.0, F.col("e.counts")).otherwise(0.0)).alias("t1")))
-    counts = lines.select(LABEL)
-    n = counts.agg(F.count(F.lit(1))).scalar()
-    n0 = counts.where(F.col(LABEL) == 0.0).agg(F.count(F.lit(1))).scalar()
-    n1 = counts.where(F.col(LABEL) == 1.0).agg(F.count(F.lit(1))).scalar()
-    tot0 = per_bucket.agg(F.sum("t0")).scalar()
-    tot1 = per_bucket.agg(F.sum("t1")).scalar()
+    n0, n1 = float(lines_per_label.get(0.0, 0)), float(lines_per_label.get(1.0, 0))
+    n = float(sum(lines_per_label.values()))
+    totals = per_bucket.agg(F.struct(F.sum("t0").alias("t0"), F.sum("t1").alias("t1"))).scalar()
+    tot0, tot1 = totals.getField("t0"), totals.getField("t1")
     long_form = per_bucket.select(
         "bucket",
         F.explode(F.array(
@@ -204,7 +202,7 @@ def model_parameters(lines: DataFrame, smoothing: float = SMOOTHING,
     a = float(smoothing)
     is_neg = F.col("c.label") == 0.0
     t_c = F.when(is_neg, tot0).otherwise(tot1)
-    n_c = F.when(is_neg, n0).otherwise(n1)
+    n_c = F.when(is_neg, F.lit(n0)).otherwise(F.lit(n1))
     return long_form.select(
         F.col("c.label").alias("label"),
         F.col("bucket").cast("int"),
