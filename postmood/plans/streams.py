@@ -11,8 +11,8 @@ session's checkpoint root unless a location is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from postmood.functions.fields import ingest_timestamp
 from postmood.plans.archive import ARCHIVE_SCORED_CTE as _ARCHIVE_SCORED_CTE
 from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords
 from postmood.plans.training import load_or_train_model
@@ -120,8 +120,9 @@ def score_and_fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None
     run = _run_dir(spark, "fan-out", run_dir)
     statuses = tables.statuses(spark, tables_dir)
     scored = live_scored(statuses, tracked_keywords(spark, tables_dir), sentiment_model(spark, tables_dir))
-    scored = scored.withColumn("eventDate", F.date_format(archive_clock(tables.statuses(spark, tables_dir, spread=False)),
-                                                          "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
+    # One clock for the batch: the archive's latest landing time.
+    clock = archive_clock(tables.statuses(spark, tables_dir, spread=False))
+    scored = scored.withColumn("eventDate", ingest_timestamp(clock))
     fan_out = FanOut(json_root=f"{run}/json", index_root=f"{run}/index")
     fan_out.deliver(scored, batch_id, version=live_version())
     return read_json_batches(spark, fan_out.json_root)
