@@ -2,7 +2,9 @@
 
 The default split is key-based: each line's side comes from a hash of
 (path, line_no, seed) alone, so it repeats across runs, partitionings and
-executor losses.  ``mode="random"`` uses ``randomSplit`` instead, whose result
+executor losses.  The hash is MD5 of the key text ("path|line_no|seed"), whose
+first 52 bits give a uniform value in [0, 1); any engine with MD5 can redraw
+the same split.  ``mode="random"`` uses ``randomSplit`` instead, whose result
 depends on the input's partitioning.
 """
 
@@ -18,9 +20,10 @@ _UNIT = 1 << 52
 
 
 def unit_hash(*cols: Column, seed: int = SPLIT_SEED) -> Column:
-    """A uniform value in [0, 1) derived from the given columns and a seed."""
-    h = F.xxhash64(*cols, F.lit(seed))
-    return F.pmod(h, F.lit(_UNIT)).cast("double") / float(_UNIT)
+    """A uniform value in [0, 1) from MD5 of the columns' text joined by '|' with the seed."""
+    key = F.concat_ws("|", *[c.cast("string") for c in cols], F.lit(str(seed)))
+    top_bits = F.conv(F.substring(F.md5(key), 1, 13), 16, 10).cast("double")
+    return top_bits / float(_UNIT)
 
 
 def train_test_split(lines: DataFrame, train_fraction: float = TRAIN_FRACTION,
@@ -45,7 +48,7 @@ def file_level_split(lines: DataFrame, train_fraction: float = TRAIN_FRACTION,
     return lines.withColumn("split", side)
 
 
-def assign_folds(lines: DataFrame, folds: int = FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
+def assign_folds(lines: DataFrame, folds: int = FOLDS, seed: int = SPLIT_SEED + 1) -> DataFrame:
     """Add ``fold`` in [0, folds) from the file path alone."""
     fold = F.floor(unit_hash(F.col("path"), seed=seed) * folds).cast("int")
     return lines.withColumn("fold", fold)

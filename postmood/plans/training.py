@@ -528,3 +528,79 @@ SELECT t.path, t.line_no, coalesce(p.buckets, CAST([] AS INTEGER[])) AS buckets,
        coalesce(p.weights, CAST([] AS DOUBLE[])) AS weights
 FROM train t LEFT JOIN per_line p ON p.path = t.path AND p.line_no = t.line_no
 """
+
+#: Uniform value in [0, 1) of a key text: the first 52 bits of its MD5.
+_UNIT_OF_KEY = "CAST(('0x' || substr(md5({key}), 1, 13))::BIGINT AS DOUBLE) / CAST(4503599627370496 AS DOUBLE)"
+_LINE_KEY = "path || '|' || CAST(line_no AS VARCHAR) || '|1234'"
+_FILE_KEY = "path || '|1234'"
+
+#: Corpus lines of pos/neg with their label and their side of the 70/30 split.
+LABELLED_SPLIT_CTE = _CORPUS_LINES_CTE + f""",
+labelled AS (
+  SELECT path, line_no, sentence, CAST(CASE WHEN directory = 'pos' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label,
+         CASE WHEN {_UNIT_OF_KEY.format(key=_LINE_KEY)} < 0.7 THEN 'train' ELSE 'test' END AS split
+  FROM lines WHERE directory IN ('pos', 'neg')),
+train AS (SELECT path, line_no, sentence, label FROM labelled WHERE split = 'train'),
+train_tok AS (SELECT label, unnest({_tokens_sql('sentence')}) AS token FROM train)
+"""
+
+TRAIN_TEST_SPLIT_SQL = "WITH " + LABELLED_SPLIT_CTE + """
+SELECT path, line_no, label, split FROM labelled
+"""
+
+FILE_LEVEL_SPLIT_SQL = "WITH " + _CORPUS_LINES_CTE + f"""
+SELECT path, line_no, CAST(CASE WHEN directory = 'pos' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label,
+       CASE WHEN {_UNIT_OF_KEY.format(key=_FILE_KEY)} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM lines WHERE directory IN ('pos', 'neg')
+"""
+
+#: Held-out lines scored by the model fitted on the train lines: ``evaluated``.
+_EVALUATED_CTE = "WITH " + LABELLED_SPLIT_CTE + """,
+rows AS (SELECT row_number() OVER () AS rid, path, line_no, label, sentence AS text
+         FROM labelled WHERE split = 'test'),
+""" + SCORES_CTE + """,
+evaluated AS (
+  SELECT path, line_no, label, 'test' AS split, predict AS prediction FROM scores
+  UNION ALL
+  SELECT path, line_no, label, 'train' AS split, CAST(NULL AS DOUBLE) AS prediction FROM train)
+"""
+
+TRAIN_AND_EVALUATE_SQL = _EVALUATED_CTE + """
+SELECT path, line_no, label, split, prediction FROM evaluated
+"""
+
+ACCURACY_SQL = _EVALUATED_CTE + """
+SELECT count(*) AS test_rows, count(*) FILTER (WHERE prediction = label) AS correct,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE prediction = label) AS DOUBLE) / count(*) END
+         AS accuracy
+FROM evaluated WHERE split = 'test'
+"""
+
+CONFUSION_COUNTS_SQL = _EVALUATED_CTE + """
+SELECT g.label, g.prediction, count(e.path) AS rows
+FROM (VALUES (0.0::DOUBLE, 0.0::DOUBLE), (0.0, 1.0), (1.0, 0.0), (1.0, 1.0)) g(label, prediction)
+LEFT JOIN (SELECT * FROM evaluated WHERE split = 'test') e ON e.label = g.label AND e.prediction = g.prediction
+GROUP BY g.label, g.prediction
+"""
+
+#: Usable posts of all languages scored by the model of the 70/30 training run.
+LOAD_OR_TRAIN_SQL = "WITH " + LABELLED_SPLIT_CTE + """,
+cfg AS (
+  SELECT CASE WHEN keywords = '' THEN ['']
+              WHEN regexp_replace(keywords, ',+$', '') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(regexp_replace(keywords, ',+$', ''), ',') END AS k
+  FROM tracking_config WHERE config_id = 1),
+clk AS (SELECT strftime(max(received_at) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS c FROM statuses),
+rows AS (
+  SELECT row_number() OVER () AS rid, s.id, s."user".name AS "user", s.text, s.lang,
+         coalesce(s.place.country, 'non') AS country, s.retweet_count AS retweetCount,
+         s.retweeted_status IS NOT NULL AS isRetweet,
+         list_filter(cfg.k, lambda x: contains(s.text, x))[1] AS keySearch
+  FROM statuses s, cfg
+  WHERE s.text IS NOT NULL AND s."user" IS NOT NULL AND s.retweet_count IS NOT NULL
+    AND len(list_filter(cfg.k, lambda x: contains(s.text, x))) > 0),
+""" + SCORES_CTE + """
+SELECT id, "user", text AS sentence, country, lang, retweetCount, isRetweet, clk.c AS eventDate, keySearch,
+       proba, predict
+FROM scores, clk
+"""

@@ -70,6 +70,12 @@ ML_CASES = [
     ("top_retweeted_per_keyword", archive.top_retweeted_per_keyword, archive.TOP_RETWEETED_PER_KEYWORD_SQL),
     ("retweet_share_per_keyword", archive.retweet_share_per_keyword, archive.RETWEET_SHARE_PER_KEYWORD_SQL),
     ("tfidf", training.tfidf_job, training.TFIDF_SQL),
+    ("train_test_split", training.train_test_split_job, training.TRAIN_TEST_SPLIT_SQL),
+    ("file_level_split", training.file_level_split_job, training.FILE_LEVEL_SPLIT_SQL),
+    ("train_and_evaluate", training.train_and_evaluate, training.TRAIN_AND_EVALUATE_SQL),
+    ("accuracy", training.accuracy_job, training.ACCURACY_SQL),
+    ("confusion_counts", training.confusion_counts_job, training.CONFUSION_COUNTS_SQL),
+    ("load_or_train", training.load_or_train, training.LOAD_OR_TRAIN_SQL),
     ("search_export", search.search_export, search.SEARCH_EXPORT_SQL),
     ("status_stream", streams.status_stream_job, streams.STATUS_STREAM_SQL),
     ("score_and_fan_out", streams.score_and_fan_out, streams.SCORE_AND_FAN_OUT_SQL),
