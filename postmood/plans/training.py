@@ -604,3 +604,42 @@ SELECT id, "user", text AS sentence, country, lang, retweetCount, isRetweet, clk
        proba, predict
 FROM scores, clk
 """
+
+#: Each line predicted by the model fitted on the other four folds (files as folds).
+CROSS_VALIDATED_ACCURACY_SQL = "WITH " + _CORPUS_LINES_CTE + f""",
+labelled AS (
+  SELECT path, line_no, sentence, CAST(CASE WHEN directory = 'pos' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label,
+         CAST(floor({_UNIT_OF_KEY.format(key="path || '|1235'")} * 5) AS INTEGER) AS fold
+  FROM lines WHERE directory IN ('pos', 'neg')),
+folds AS (SELECT CAST(range AS INTEGER) AS k FROM range(5)),
+tok AS (SELECT path, line_no, fold, label, unnest({_tokens_sql('sentence')}) AS token FROM labelled),
+vocab AS (SELECT DISTINCT token FROM tok),
+""" + BUCKETS_CTE + """,
+occ AS (SELECT t.path, t.line_no, t.fold, t.label, b.bucket FROM tok t JOIN buckets b USING (token)),
+t_kcj AS (SELECT f.k, o.label, o.bucket, count(*) AS t FROM occ o JOIN folds f ON o.fold <> f.k
+          GROUP BY f.k, o.label, o.bucket),
+t_kc AS (SELECT f.k, c.label, coalesce(sum(t_kcj.t), 0) AS tc
+         FROM folds f CROSS JOIN (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) c(label)
+         LEFT JOIN t_kcj ON t_kcj.k = f.k AND t_kcj.label = c.label GROUP BY f.k, c.label),
+n_k AS (SELECT f.k, count(*) AS n, count(*) FILTER (WHERE l.label = 0.0) AS n0,
+               count(*) FILTER (WHERE l.label = 1.0) AS n1
+        FROM folds f JOIN labelled l ON l.fold <> f.k GROUP BY f.k),
+sums AS (
+  SELECT o.path, o.line_no,
+         sum(ln((coalesce(t0.t, 0) + 1.0) / (c0.tc + 262144.0))) AS s0,
+         sum(ln((coalesce(t1.t, 0) + 1.0) / (c1.tc + 262144.0))) AS s1
+  FROM occ o
+  JOIN t_kc c0 ON c0.k = o.fold AND c0.label = 0.0
+  JOIN t_kc c1 ON c1.k = o.fold AND c1.label = 1.0
+  LEFT JOIN t_kcj t0 ON t0.k = o.fold AND t0.label = 0.0 AND t0.bucket = o.bucket
+  LEFT JOIN t_kcj t1 ON t1.k = o.fold AND t1.label = 1.0 AND t1.bucket = o.bucket
+  GROUP BY o.path, o.line_no),
+raw AS (
+  SELECT l.path, l.line_no, l.fold, l.label,
+         ln((n_k.n0 + 1.0) / (n_k.n + 2.0)) + coalesce(s.s0, 0) AS raw_0,
+         ln((n_k.n1 + 1.0) / (n_k.n + 2.0)) + coalesce(s.s1, 0) AS raw_1
+  FROM labelled l JOIN n_k ON n_k.k = l.fold
+  LEFT JOIN sums s ON s.path = l.path AND s.line_no = l.line_no)
+SELECT path, line_no, fold, label, CAST(CASE WHEN raw_1 - raw_0 > 0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS prediction
+FROM raw
+"""

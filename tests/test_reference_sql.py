@@ -76,6 +76,7 @@ ML_CASES = [
     ("accuracy", training.accuracy_job, training.ACCURACY_SQL),
     ("confusion_counts", training.confusion_counts_job, training.CONFUSION_COUNTS_SQL),
     ("load_or_train", training.load_or_train, training.LOAD_OR_TRAIN_SQL),
+    ("cross_validated_accuracy", training.cross_validated_accuracy, training.CROSS_VALIDATED_ACCURACY_SQL),
     ("search_export", search.search_export, search.SEARCH_EXPORT_SQL),
     ("status_stream", streams.status_stream_job, streams.STATUS_STREAM_SQL),
     ("score_and_fan_out", streams.score_and_fan_out, streams.SCORE_AND_FAN_OUT_SQL),
