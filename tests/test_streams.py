@@ -164,3 +164,21 @@ def test_status_stream_reads_json_landings(spark, odd_dir, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out"))
     assert got.count() == statuses.count()
     assert got.exceptAll(statuses).count() == 0
+
+
+def test_retried_batch_replaces_its_output(spark, small_dir, tmp_path):
+    from postmood.streaming.fanout import live_version
+    from postmood.streaming.live import live_scored
+    scored = live_scored(spark.read.parquet(f"{small_dir}/statuses.parquet"),
+                         tracked_keywords(spark, small_dir), sentiment_model(spark, small_dir))
+    fan_out = FanOut(json_root=str(tmp_path / "json"), index_root=str(tmp_path / "index"))
+    first = fan_out.deliver(scored, 3, version=live_version())
+    state_once = sorted(tuple(r) for r in index_state(read_documents(spark, fan_out.index_root)).collect())
+    again = fan_out.deliver(scored, 3, version=live_version())
+    assert first == again > 0
+    assert read_json_batches(spark, fan_out.json_root).count() == first
+    assert os.listdir(fan_out.json_root) == ["batch_id=3"]
+    state_twice = sorted(tuple(r) for r in index_state(read_documents(spark, fan_out.index_root)).collect())
+    assert [r[:4] + r[5:] for r in state_once] == [r[:4] + r[5:] for r in state_twice]
+    empty = fan_out.deliver(scored.limit(0), 4, version=live_version())
+    assert empty == 0 and sorted(os.listdir(fan_out.json_root)) == ["batch_id=3"]
