@@ -63,8 +63,10 @@ def review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracking_config(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tracking_config")
+    """Keyword settings: a fixed-size table, read as it is."""
+    return read_table(spark, tables_dir, "tracking_config", spread=False)
 
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "search_requests")
+    """Search requests: a fixed-size table, read as it is."""
+    return read_table(spark, tables_dir, "search_requests", spread=False)
