@@ -86,17 +86,19 @@ def fit_sentiment_model(lines: DataFrame, smoothing: float = SMOOTHING,
     return _fit_on_bucket_sums(train, smoothing, num_features)
 
 
-def _fit_on_bucket_sums(train: DataFrame, smoothing: float, num_features: int) -> PipelineModel:
-    """Fit Naive Bayes on per-label bucket sums; same model as fitting on every line.
-
-    For each label one row carries the summed counts with weight 1 and another
-    an empty vector with weight N_c - 1, so the estimator sees the class's line
-    count N_c (for the prior) and its term totals T_cj (for the weights) exactly.
-    The sums have at most 2 x ``num_features`` entries, a bound independent of
-    the corpus, so they are gathered on the driver to build those rows.
+def sufficient_statistics(train: DataFrame, num_features: int = NUM_BUCKETS) -> DataFrame:
+    """Weighted rows that carry everything Naive Bayes learns from ``train``.
+
+    For each label one row holds the summed term counts with weight 1 and
+    another an empty vector with weight N_c - 1, so an estimator fitted on
+    these rows sees the class's line count N_c (for the prior) and its term
+    totals T_cj (for the weights) exactly.  The sums are computed with a
+    shuffle keyed by (label, bucket) and have at most 2 x ``num_features``
+    entries, a bound independent of the corpus, so they are gathered on the
+    driver to build the rows.
     """
     spark = train.sparkSession
-    hashed = hashed_lines(train, num_features=num_features)
+    hashed = hashed_lines(train.select(TEXT, LABEL), num_features=num_features)
     sums = (hashed.select(LABEL, F.explode(F.arrays_zip("buckets", "counts")).alias("e"))
             .groupBy(LABEL, F.col("e.buckets").alias("bucket"))
             .agg(F.sum("e.counts").alias("t")))
@@ -112,12 +114,22 @@ def _fit_on_bucket_sums(train: DataFrame, smoothing: float, num_features: int) -
             rows.append((label, float(n_c - 1), SparseVector(num_features, [], [])))
     schema = StructType([StructField(LABEL, DoubleType()), StructField("weight", DoubleType()),
                          StructField(FEATURES, VectorUDT())])
-    sufficient = spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, schema)
+
+
+def fit_from_statistics(statistics: DataFrame, smoothing: float = SMOOTHING,
+                        num_features: int = NUM_BUCKETS) -> PipelineModel:
+    """The three-stage model from :func:`sufficient_statistics` rows."""
     nb = NaiveBayes(featuresCol=FEATURES, labelCol=LABEL, weightCol="weight", smoothing=smoothing,
-                    modelType="multinomial").fit(sufficient)
+                    modelType="multinomial").fit(statistics)
     return PipelineModel(stages=[tokenizer(TEXT, WORDS), hashing_tf(WORDS, FEATURES, num_features), nb])
 
 
+def _fit_on_bucket_sums(train: DataFrame, smoothing: float, num_features: int) -> PipelineModel:
+    """Fit Naive Bayes on per-label bucket sums; same model as fitting on every line."""
+    return fit_from_statistics(sufficient_statistics(train, num_features), smoothing, num_features)
+
+
 def score(model: PipelineModel, df: DataFrame, text_col: str = TEXT) -> DataFrame:
     """Add ``raw_0``, ``raw_1``, ``p_1``, ``predict`` and ``proba`` for a non-null text column.
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions.text import term_counts, token_bucket, tokenize
-from postmood.operators.classifier import (MissingLabelError, fit_sentiment_model,
+from postmood.operators.classifier import (MissingLabelError, fit_from_statistics, fit_sentiment_model,
                                            load_model, model_parameters, require_both_labels, save_model,
-                                           score, tfidf)
+                                           score, sufficient_statistics, tfidf)
 from postmood.operators.evaluation import accuracy, accuracy_by_fold, confusion_counts
 from postmood.operators.splits import (FOLDS, assign_folds, file_level_split, train_test_split)
 from postmood.operators.posts import normalize_status
@@ -278,8 +278,10 @@ def smoothing_selection(spark: SparkSession, tables_dir: str,
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     require_both_labels(train)
+    # The term sums do not depend on the smoothing: compute them once, fit per value.
+    statistics = sufficient_statistics(train)
     for a in grid:
-        model = fit_sentiment_model(train, smoothing=a, check_labels=False)
+        model = fit_from_statistics(statistics, smoothing=a)
         scored = score(model, test).select("label", F.col("predict").alias("prediction"),
                                            F.lit("test").alias("split"))
         metrics = accuracy(scored).first()
