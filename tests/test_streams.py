@@ -182,3 +182,15 @@ def test_retried_batch_replaces_its_output(spark, small_dir, tmp_path):
     assert [r[:4] + r[5:] for r in state_once] == [r[:4] + r[5:] for r in state_twice]
     empty = fan_out.deliver(scored.limit(0), 4, version=live_version())
     assert empty == 0 and sorted(os.listdir(fan_out.json_root)) == ["batch_id=3"]
+
+
+def test_kafka_source_decodes_values_of_one_topic(spark, odd_dir, tmp_path):
+    got = streams.kafka_source_job(spark, odd_dir, run_dir=str(tmp_path / "k"))
+    assert got.columns == ["topic", "partition", "offset", "timestamp", "value"]
+    records = spark.read.parquet(f"{odd_dir}/topic_records.parquet").collect()
+    want = sorted((r["partition"], r["offset"],
+                   None if r["value"] is None else bytes(r["value"]).decode("utf-8", "replace"))
+                  for r in records if r["topic"] == "post-stream")
+    rows = got.collect()
+    assert {r["topic"] for r in rows} == {"post-stream"}
+    assert sorted((r["partition"], r["offset"], r["value"]) for r in rows) == want
