@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,34 @@ def test_encoded_value_has_all_keys(spark, small_dir):
     assert values
     for v in values:
         assert set(v) == set(POST_COLUMNS)
+
+
+def _mutations(seed: int = 5, n: int = 300):
+    """Random changes to a valid post (all values made up for the test)."""
+    rnd = random.Random(seed)
+    odd_values = [None, "x", 1, 2.5, -3, 3000000000, 99999999999999999999, True, [], {"a": 1}, "1"]
+    for i in range(n):
+        doc = dict(BASE, id=i)
+        for _ in range(rnd.randint(0, 2)):
+            key = rnd.choice(POST_COLUMNS)
+            action = rnd.random()
+            if action < 0.3:
+                doc.pop(key, None)
+            else:
+                doc[key] = rnd.choice(odd_values)
+        text = json.dumps(doc)
+        shape = rnd.random()
+        if shape < 0.05:
+            text = text[: rnd.randint(0, len(text) - 1)]
+        elif shape < 0.1:
+            text = "[" + text + "]"
+        yield i, text.encode()
+
+
+def test_decode_random_mutations_match_python(spark):
+    cases = list(_mutations())
+    df = spark.createDataFrame(cases, "offset long, value binary") \
+        .withColumn("topic", F.lit("t")).withColumn("partition", F.lit(0))
+    got = {r["offset"]: r["reason"] for r in decode_posts(df).collect()}
+    for i, value in cases:
+        assert got[i] == python_reason(value), value
