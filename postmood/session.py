@@ -9,7 +9,6 @@ registered as the session's checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,15 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique path under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" in root:
-        return f"{root}/postmood/{name}"
-    path = os.path.join(_local(root), "postmood", name)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    """A fresh, unique path under the checkpoint root for one run of a job.
 
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    The root keeps its scheme, so that every process resolves the path on the
+    same file system.  Writers create the folders.
+    """
+    return f"{checkpoint_root(spark)}/postmood/{purpose}-{uuid.uuid4().hex[:12]}"
