@@ -8,15 +8,16 @@ similarity falls below the chosen miss probability.  The full sets of the
 survivors decide.
 
 Work is done per distinct shingle set, not per document, so a group of copies
-costs as much as one document however large it is.  Within a band's bucket every
-set is first compared with the bucket's smallest one; only sets which that
-leaves outside the smallest one's component are then compared with the rest of
-the bucket.  So no links between components are lost, while a bucket of
+costs as much as one document however large it is.  Within a band's bucket the
+sets are compared with one of them, then those still apart with another one, and
+so on while that finds links.  Only sets which are apart even then are compared
+with all others of the bucket, in a crowded one by blocks.  So no component is split, while a bucket of
 thousands of near copies gives thousands of pairs, not millions.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -35,6 +36,10 @@ BANDS, BAND_ROWS = 32, 5
 MISS_PROBABILITY = 1e-6
 #: Signature rows compared before each decision.
 BATCH_ROWS = 32
+#: Buckets with more unsettled members than this are compared block by block instead of pair by pair.
+CROWD = 32
+#: Shingles of a block of sets, 8 bytes each.
+BLOCK_SHINGLES = 50_000
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _DRAWS = np.random.default_rng(8128).integers(1, 1 << 32, (2, BANDS * BAND_ROWS, 1), dtype=np.uint64).astype(np.uint32)
@@ -109,7 +114,7 @@ def _sets_table(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataF
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, key) for every band of every distinct set."""
+    """(bucket, key, n) for every band of every distinct set."""
     def read(batches):
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
@@ -118,10 +123,11 @@ def _buckets(sets: DataFrame) -> DataFrame:
             hashes = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
             for k in range(BAND_ROWS):
                 hashes = textbytes.mix(hashes * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.reshape(-1).view(np.int64)),
-                                              pa.array(np.repeat(keys, BANDS))], ["bucket", "key"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.reshape(-1).view(np.int64)), pa.array(np.repeat(keys, BANDS)),
+                 pa.array(np.repeat(batch.column(2).to_numpy(), BANDS))], ["bucket", "key", "n"])
 
-    return sets.select("key", "signature").mapInArrow(read, "bucket long, key long")
+    return sets.select("key", "signature", "n").mapInArrow(read, "bucket long, key long, n long")
 
 
 def _similar_signatures(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
@@ -143,11 +149,10 @@ def _similar_signatures(pairs: DataFrame, sets: DataFrame, similarity: float, mi
     return pairs.join(own, "a").join(other, "b").select("a", "b", "left", "right").mapInArrow(read, "a long, b long")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int,
-           percent: int, miss: float) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
-    pairs = keep_table(_similar_signatures(pairs, sets, percent / 100, miss), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(sets.select("key", "id"), "key")
+def _full_sets(keys: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str,
+               size: int) -> DataFrame:
+    """(key, shingles) of the named sets, made again from one text each."""
+    wanted = keys.distinct().join(sets.select("key", "id"), "key")
 
     def read(batches):
         for batch in batches:
@@ -159,6 +164,13 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.binary())],
                                              ["key", "shingles"])
 
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    return keep_table(texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("key", "text")
+                      .mapInArrow(read, "key long, shingles binary"), "shingles")
+
+
+def _links(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity."""
     def compare(batches):
         for batch in batches:
             good = []
@@ -169,14 +181,61 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(good, pa.bool_())) for k in (0, 1)],
                                              ["a", "b"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    full = keep_table(texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("key", "text")
-                      .mapInArrow(read, "key long, shingles binary"), "shingles")
     return (pairs.join(full.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
             .join(full.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of common members of every left with every right set, by products of incidence matrices."""
+    one, other = np.concatenate(left), np.concatenate(right)
+    common = np.intersect1d(one, other)
+    places = []
+    for joined, parts in ((one, left), (other, right)):
+        rows = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+        at = np.minimum(np.searchsorted(common, joined), max(0, len(common) - 1))
+        hit = common[at] == joined if len(common) else np.zeros(len(joined), bool)
+        places.append((rows[hit], at[hit]))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for lo in range(0, len(common), 4096):
+        matrices = []
+        for (rows, at), parts in zip(places, (left, right)):
+            matrices.append(np.zeros((len(parts), 4096), np.float32))
+            here = (at >= lo) & (at < lo + 4096)
+            matrices[-1][rows[here], at[here] - lo] = 1
+        counts += matrices[0] @ matrices[1].T
+    return counts.astype(np.int64)
+
+
+def _crowd_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components in crowded buckets.
+
+    Members are dealt into blocks of about BLOCK_SHINGLES; every task compares
+    two blocks at once and returns only links.  Blocks of the bucket's main
+    component are not compared with each other.
+    """
+    blocks = members.groupBy("bucket").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = keep_table(
+        members.join(blocks, "bucket").join(full, "key")
+        .groupBy("bucket", "apart", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("key", "component", "shingles")).alias("sets")), "blocks")
+
+    def compare(batches):
+        for batch in batches:
+            for one, other in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                left, right = ([np.frombuffer(x["shingles"], np.uint64) for x in side] for side in (one, other))
+                both = shared_counts(left, right)
+                all_of = np.array([[len(x)] for x in left]) + np.array([len(x) for x in right]) - both
+                apart = np.array([[x["component"]] for x in one]) != np.array([x["component"] for x in other])
+                a, b = np.nonzero((100 * both >= percent * all_of) & apart)
+                yield pa.RecordBatch.from_arrays([pa.array([one[k]["key"] for k in a], pa.int64()),
+                                                  pa.array([other[k]["key"] for k in b], pa.int64())], ["a", "b"])
+
+    one = dealt.where("apart").select("bucket", F.col("block").alias("one"), F.col("sets").alias("left"))
+    return (one.join(dealt, "bucket").where("not apart or one <= block")
+            .select("left", "sets").mapInArrow(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     percent: int = 80, miss: float = MISS_PROBABILITY) -> DataFrame:
     """One row per document: (id, n_shingles, component_id).
@@ -189,27 +248,52 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = keep_table(_sets_table(docs, id_col, text_col, shingle_words), "shingle-sets")
     sets = keep_table(rows.where("set_key is not null").groupBy(F.col("set_key").alias("key"))
-                      .agg(F.min("id").alias("id"), F.any_value("signature").alias("signature")), "distinct-sets")
+                      .agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n"),
+                           F.any_value("signature").alias("signature")), "distinct-sets")
     buckets = _buckets(sets)
-    shared = keep_table(buckets.groupBy("bucket").agg(F.min("key").alias("hub"), F.count("*").alias("n"))
-                        .where("n > 1").select("bucket", "hub"), "buckets")
-    members = keep_table(buckets.join(shared, "bucket").where("key <> hub"), "bucket-members")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    members = keep_table(buckets.join(shared, "bucket"), "buckets")
+    # The text that others were copied from shares the most buckets with the most sets.
+    central = members.groupBy("key").agg(F.sum("members").alias("central"))
+    members = keep_table(members.join(central, "key").select("bucket", "key", "n", "central", F.col("key").alias("component")),
+                         "buckets")
+    # No smaller set can reach the similarity with a larger one beyond this ratio of sizes.
+    alike = F.expr(f"component <> to_component and 100 * least(n, to_n) >= {percent} * greatest(n, to_n)")
+
+    def full_sets(keys: DataFrame) -> DataFrame:
+        return _full_sets(keys, sets, docs, id_col, text_col, shingle_words)
 
     def links(pairs: DataFrame) -> DataFrame:
-        return keep_table(_links(pairs, sets, docs, id_col, text_col, shingle_words, percent, miss), "links")
-
-    found = links(members.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct())
-    groups = keep_table(connected_components(found), "components")
-    # What the smallest set of a bucket does not reach is compared with all other members.
-    named = (members.join(groups.select(F.col("node").alias("key"), "component"), "key", "left")
-             .withColumn("component", F.coalesce("component", "key"))
-             .join(groups.select(F.col("node").alias("hub"), F.col("component").alias("main")), "hub", "left")
-             .select("bucket", "key", "component", F.coalesce("main", "hub").alias("main")))
-    named = keep_table(named, "members")
-    apart = named.where("component <> main").select("bucket", F.col("key").alias("a"), F.col("component").alias("of_a"))
-    rest = (apart.join(named, "bucket").where("of_a <> component and (component = main or a < key)")
-            .select("a", F.col("key").alias("b")).distinct())
-    groups = keep_table(connected_components(found.union(links(rest))), "components")
+        pairs = pairs.where(alike).select(F.greatest("key", "to").alias("a"), F.least("key", "to").alias("b")).distinct()
+        pairs = keep_table(_similar_signatures(pairs, sets, percent / 100, miss), "candidates")
+        return keep_table(_links(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("key"))), percent),
+                          "links")
+
+    groups = sets.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
+    for turn in itertools.count():
+        # First with the most central one, then with others in random order, until that links nothing more.
+        order = F.struct(F.xxhash64("key", F.lit(turn)) if turn else -F.col("central"), "key", "n", "component")
+        hubs = (members.groupBy("bucket").agg(F.min(order).alias("hub"), F.min("component").alias("low"),
+                                              F.max("component").alias("high")).where("low <> high")
+                .selectExpr("bucket", "hub.key to", "hub.n to_n", "hub.component to_component"))
+        open_members = members.join(hubs, "bucket")
+        found = links(open_members)
+        if found.isEmpty():
+            break
+        groups = keep_table(connected_components(groups.union(found)).toDF("a", "b"), "components")
+        members = keep_table(open_members.select("bucket", "key", "n", "central").join(groups.toDF("key", "component"), "key", "left")
+                             .select("bucket", "key", "n", "central", F.coalesce("component", "key").alias("component")), "buckets")
+    # What is still apart from the last one compared meets all members of its bucket.
+    crowd = open_members.groupBy("bucket").agg(F.count("*").alias("members"))
+    left = keep_table(open_members.withColumn("apart", F.expr("component <> to_component")).join(crowd, "bucket"),
+                      "unsettled")
+    few = left.where(F.col("members") <= CROWD)
+    apart = few.where("apart").select("bucket", F.col("key").alias("to"), F.col("n").alias("to_n"),
+                                      F.col("component").alias("to_component"))
+    crowds = left.where(F.col("members") > CROWD)
+    groups = connected_components(
+        groups.union(links(few.drop("to", "to_n", "to_component").join(apart, "bucket").where("not apart or key < to")))
+        .union(_crowd_links(crowds, full_sets(crowds.select("key")), percent)))
 
     lowest = (groups.join(sets.select(F.col("key").alias("node"), "id"), "node")
               .groupBy("component").agg(F.min("id").alias("component_id")))
