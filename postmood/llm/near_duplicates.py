@@ -23,8 +23,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postmood.llm import textbytes
 from postmood.llm.components import connected_components
@@ -236,16 +237,9 @@ def _crowd_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame
             .select("left", "sets").mapInArrow(compare, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
-                    percent: int = 80, miss: float = MISS_PROBABILITY) -> DataFrame:
-    """One row per document: (id, n_shingles, component_id).
-
-    Documents are linked when 100 * shared shingles >= ``percent`` * all
-    shingles of both; ``component_id`` is the smallest id reachable over links.
-    A document without words (null, empty or blank text) has no shingles, is
-    linked with nothing and is its own component.  Repeated rows stay and share
-    a component; null ids count as larger than any id.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int,
+             miss: float) -> tuple[DataFrame, DataFrame]:
+    """Rows (id, n_shingles, set_key) and, for every distinct set, (set_key, id, component, component_id)."""
     rows = keep_table(_sets_table(docs, id_col, text_col, shingle_words), "shingle-sets")
     sets = keep_table(rows.where("set_key is not null").groupBy(F.col("set_key").alias("key"))
                       .agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n"),
@@ -298,11 +292,58 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lowest = (groups.join(sets.select(F.col("key").alias("node"), "id"), "node")
               .groupBy("component").agg(F.min("id").alias("component_id")))
     labels = sets.join(groups, sets["key"] == groups["node"], "left").join(lowest, "component", "left").select(
-        F.col("key").alias("set_key"), F.coalesce("component_id", sets["id"]).alias("component_id"))
-    return rows.join(labels, "set_key", "left").select(
+        F.col("key").alias("set_key"), sets["id"], F.coalesce("component", "key").alias("component"),
+        F.coalesce("component_id", sets["id"]).alias("component_id"))
+    return rows, labels
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
+                    percent: int = 80, miss: float = MISS_PROBABILITY) -> DataFrame:
+    """One row per document: (id, n_shingles, component_id).
+
+    Documents are linked when 100 * shared shingles >= ``percent`` * all
+    shingles of both; ``component_id`` is the smallest id reachable over links.
+    A document without words (null, empty or blank text) has no shingles, is
+    linked with nothing and is its own component.  Repeated rows stay and share
+    a component; null ids count as larger than any id.
+    """
+    rows, labels = _grouped(docs, id_col, text_col, shingle_words, percent, miss)
+    return rows.join(labels.select("set_key", "component_id"), "set_key", "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
+                         percent: int = 80, miss: float = MISS_PROBABILITY) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Of repeated rows one stays.  Documents without words all stay.
+    """
+    _, labels = _grouped(docs, id_col, text_col, shingle_words, percent, miss)
+    first = F.struct(F.col("id").isNull(), "id", "set_key")
+    kept = (labels.groupBy("component").agg(F.min(first).alias("first"))
+            .selectExpr("first.set_key kept_key", "first.id kept_id"))
+    kept = keep_table(kept, "kept-sets")
+    schema = T.StructType([T.StructField("doc", docs.schema), T.StructField("set_key", T.LongType()),
+                           T.StructField("empty", T.BooleanType())])
+
+    def tag(batches):
+        for batch in batches:
+            keys = [set_key(found) for found in shingle_sets(batch.column(0).field(text_col).cast(pa.string()), shingle_words)]
+            empty = [key is None for key in keys]
+            # Documents without words are spread over tasks by their place in the batch.
+            spread = textbytes.mix(np.arange(len(keys), dtype=np.uint64)).view(np.int64).tolist()
+            keys = [other if key is None else key for key, other in zip(keys, spread)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(empty, pa.bool_())],
+                                             ["doc", "set_key", "empty"])
+
+    tagged = docs.select(F.struct(*docs.columns).alias("doc")).mapInArrow(tag, schema)
+    same = (F.col("set_key") == F.col("kept_key")) & ~F.col("empty")
+    wanted = F.col("empty") | F.col(f"doc.{id_col}").eqNullSafe(F.col("kept_id")) & F.col("kept_key").isNotNull()
+    copy = F.row_number().over(Window.partitionBy("set_key").orderBy("empty"))
+    return (tagged.join(kept, same, "left").where(wanted).withColumn("copy", copy)
+            .where("empty or copy = 1").select("doc.*"))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by their word pairs; the smallest id of each group is kept."""
     found = near_duplicates(corpus_table(spark, tables_dir, "documents"), shingle_words=2)
