@@ -75,22 +75,10 @@ def matched_keywords(text: Column, keywords: Sequence[str], case_sensitive: bool
 
 
 def first_keyword(text: Column, keywords: Sequence[str], case_sensitive: bool = True) -> Column:
-    """The first keyword in list order that ``text`` contains, else null.
-
-    Written as a ``CASE`` chain so evaluation stops at the first hit and stays
-    in whole-stage code generation.
-    """
-    probe = text if case_sensitive else F.lower(text)
-    result = F.lit(None).cast("string")
-    for keyword in reversed(list(keywords)):
-        needle = F.lit(keyword) if case_sensitive else F.lower(F.lit(keyword))
-        result = F.when(F.contains(probe, needle), F.lit(keyword)).otherwise(result)
-    return F.when(text.isNotNull(), result)
+    """The first keyword in list order that ``text`` contains, else null; any number of keywords."""
+    return F.get(matched_keywords(text, keywords, case_sensitive), F.lit(0))
 
 
 def mentions_any(text: Column, keywords: Sequence[str]) -> Column:
     """True when ``text`` contains at least one keyword (case-sensitive)."""
-    cond = F.lit(False)
-    for keyword in keywords:
-        cond = cond | F.contains(text, F.lit(keyword))
-    return text.isNotNull() & cond
+    return text.isNotNull() & F.exists(keyword_array(keywords), lambda k: F.contains(text, k))

@@ -104,7 +104,8 @@ def hourly_keyword_volume(statuses: DataFrame, keywords: Sequence[str]) -> DataF
                           .select("id", "received_at", "created_at", "text", F.col("user.id").alias("user_id")),
                           order=("received_at", "user_id"))
     tagged = firsts.select("id", "user_id",
-                           F.date_trunc("hour", F.col("created_at")).alias("hour"),
+                           # whole hours since 1970, so in UTC whatever the session's zone
+                           F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600).alias("hour"),
                            F.explode(F.array_distinct(matched_keywords(F.col("text"), items))).alias("keyword"))
     return (tagged.groupBy("keyword", "hour")
             .agg(F.count(F.lit(1)).alias("statuses"), F.countDistinct("user_id").alias("authors")))

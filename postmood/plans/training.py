@@ -55,7 +55,7 @@ def file_level_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _blank(line):
     """A line with no character other than the space."""
-    return line.rlike("^ *$")
+    return line.rlike(r"\A *\z")
 
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,3 +94,11 @@ def test_keyword_lines(spark):
     assert got[8] == [(0, "")]
     assert got[9] == [(0, "solo")]
     assert keywords_of(cfg, 2) == ["tenzo", " brisk ", "Zorvex"]
+
+
+def test_thousands_of_keywords(spark):
+    from postmood.functions.keywords import first_keyword, mentions_any
+    words = [f"word{k};" for k in range(5000)]
+    posts = spark.createDataFrame([("has word4321; and word77;",), ("none",), (None,)], "text string")
+    rows = posts.select(first_keyword(posts.text, words), mentions_any(posts.text, words)).collect()
+    assert [tuple(r) for r in rows] == [("word77;", True), (None, False), (None, False)]

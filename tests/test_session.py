@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from postmood.session import checkpoint_root, scratch_path
 
 
@@ -13,5 +11,5 @@ def test_scratch_paths_live_under_the_checkpoint_folder(spark):
     assert configured and root == configured.rstrip("/")
     a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert a != b
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    assert os.path.commonpath([a, local_root]) == local_root
+    # The scheme stays, so every process resolves the path on the same file system.
+    assert a.startswith(f"{root}/") and b.startswith(f"{root}/")
