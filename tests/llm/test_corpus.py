@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postmood.llm import (decontamination, fingerprints, language, mixing, near_duplicates, page_text, quality, sharding,
+from postmood.llm import (decontamination, fingerprints, language, mixing, near_duplicates, page_text, quality, repeats, sharding,
                           toxicity)
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -117,3 +117,23 @@ def test_classifiers_without_anything_to_learn_from(docs, spark):
     assert np.isclose(quality.score_quality(docs, quality.fit_quality(docs, none)).agg(F.sum("score")).first()[0], n / 2)
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, none)).where("score = 0").count() == n
     assert language.identify_languages(docs, language.fit_languages(docs.limit(0))).where("language = 'und'").count() == n
+
+
+def test_repeated_passages_equal_a_plain_search(spark):
+    draw = random.Random(7)
+    line = "".join(draw.choice("abcd é") for _ in range(70))
+    texts = [line + "x" * 200, "y" + line, line[:49], None, "", "x" * 120, line + line, "é" * 60, "ß" + "é" * 40, line * 500]
+    rows = [(k // 2 if k > 6 else 9 - k, t, "spans") for k, t in enumerate(texts)] + [(None, line, None), (None, line, None)]
+    found = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string, spans string"))
+    got = sorted(((r.doc.doc_id, r.doc.text, bytes(r.kept)) for r in found.collect()), key=str)
+    want = []
+    for key, text, _ in rows:
+        data = (text or "").encode()
+        lower = [(t or "").encode() for k, t, _ in rows if k is not None and (key is None or k < key)]
+        gone = set()
+        for at in range(len(data) - 49):
+            if any(data[at:at + 50] in other for other in lower):
+                gone.update(range(at, at + 50))
+        want.append((key, text, bytes(b for k, b in enumerate(data) if k not in gone)))
+    assert got == sorted(want, key=str)
+    assert repeats.cut_repeats(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
