@@ -4,8 +4,8 @@ A passage of LENGTH bytes is removed from a document if it also starts in a
 document with a smaller id.  Every string of LENGTH bytes belongs to one bucket,
 named by the least hash among its short substrings (its anchor), so equal strings
 meet in one task wherever they stand.  Neighbouring strings mostly share their
-anchor and travel as one segment of text; a document reaches a bucket in pieces,
-not as a whole.
+anchor and travel as one segment of text.  The anchors alone are compared first,
+four bytes each, and only segments whose anchor stands in several documents travel.
 
 A task first compares the segments of the texts that it reads together.  Of equal
 ones only those of the smallest id leave the task; the others are repeats already.
@@ -25,9 +25,9 @@ from postmood.llm import textbytes
 from postmood.llm.tables import corpus_table
 
 #: Bytes that must repeat, and bytes of the substrings that anchors are chosen from.
-LENGTH, ANCHOR = 50, 16
-#: Text that is read together, and text whose strings share a bucket.
-SLICE_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
+LENGTH, ANCHOR = 50, 12
+#: Text that is read together, and text whose strings, or whose anchors, share a bucket.
+SLICE_BYTES, BUCKET_BYTES, ANCHOR_BUCKET_BYTES = 4 << 20, 12 << 20, 64 << 20
 
 _CHOICES = LENGTH - ANCHOR + 1
 _LAST_ID = (1 << 63) - 1
@@ -74,65 +74,115 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, ends, rows, low[starts]
 
 
-def _pack(text: bytes, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, offsets: np.ndarray, ids: np.ndarray,
-          digests: np.ndarray) -> tuple[int, bytes]:
-    """Size and compressed form of some segments, sorted by row, with the ids and digests of their texts."""
+def _pack(rows: np.ndarray, ids: np.ndarray, digests: np.ndarray, *columns: np.ndarray, text: bytes = b"") -> tuple[int, bytes]:
+    """Size and compressed form of 32-bit columns, sorted by row, with the ids and digests of their texts."""
     used, counts = np.unique(rows, return_counts=True)
-    parts = [np.array([len(used), len(starts)], np.int64), ids[used], digests[used], counts.astype(np.int32),
-             np.diff(starts - offsets[rows], prepend=0).astype(np.int32), (ends - starts).astype(np.int32)]
-    packed = b"".join([*(p.tobytes() for p in parts), *(text[a:b] for a, b in zip(starts.tolist(), ends.tolist()))])
+    parts = [np.array([len(used), len(rows)], np.int64), ids[used], digests[used], counts.astype(np.uint32),
+             *(c.astype(np.uint32) for c in columns)]
+    packed = b"".join([*(p.tobytes() for p in parts), text])
     return len(packed), _CODEC.compress(packed, asbytes=True)
 
 
-def _unpack(size: int, packed: bytes) -> tuple[np.ndarray, ...]:
-    """Ids and digests of the texts; text number, place and length of every segment; the segments' bytes."""
+def _unpack(size: int, packed: bytes, columns: int) -> tuple[np.ndarray, ...]:
+    """Ids and digests of the texts; text numbers and the columns; the bytes after them."""
     data, at, found = _CODEC.decompress(packed, size), 16, []
     n_rows, n = np.frombuffer(data, np.int64, 2)
-    for kind, count in ((np.int64, n_rows), (np.int64, n_rows), (np.int32, n_rows), (np.int32, n), (np.int32, n)):
+    for kind, count in [(np.int64, n_rows), (np.int32, n_rows), (np.uint32, n_rows)] + [(np.uint32, n)] * columns:
         found.append(np.frombuffer(data, kind, count, at))
         at += found[-1].nbytes
-    ids, digests, counts, steps, lengths = found
-    return (ids, digests, np.repeat(np.arange(n_rows), counts), np.cumsum(steps, dtype=np.int64), lengths.astype(np.int64),
-            np.frombuffer(data, np.uint8, offset=at))
+    ids, digests, counts, *values = found
+    return ids, digests, np.repeat(np.arange(n_rows), counts), *values, np.frombuffer(data, np.uint8, offset=at)
 
 
 _SENT = pa.schema([("bucket", pa.int64()), ("size", pa.int64()), ("packed", pa.binary()), ("id", pa.int64()),
-                   ("digest", pa.int64())])
-_FOUND = pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("spans", pa.binary())])
+                   ("digest", pa.int32())])
+_FOUND = pa.schema([("id", pa.int64()), ("digest", pa.int32()), ("found", pa.binary())])
+_SENT_COLUMNS, _FOUND_COLUMNS = "bucket long, size long, packed binary, id long, digest int", "id long, digest int, found binary"
 
 
-def _send(buckets: int):
-    """Segments for every bucket, and rows without ``size`` holding the repeats known already."""
+def _known(owner: np.ndarray, values: list[bytes], ids: np.ndarray, digests: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Rows that pass the comparison as they are; they have no ``size``."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(digests[owner].astype(np.int64) % buckets), pa.nulls(len(owner), pa.int64()), pa.array(values, pa.binary()),
+         pa.array(ids[owner]), pa.array(digests[owner])], schema=_SENT)
+
+
+def _by_bucket(anchors: np.ndarray, buckets: int, pack) -> pa.RecordBatch:
+    """One row for each bucket, packed from the places of its anchors."""
+    bucket = ((anchors >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    used, cuts = np.unique(bucket[order], return_index=True)
+    packed = [pack(part) for part in np.split(order, cuts[1:])] if len(used) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used), pa.array([p[0] for p in packed], pa.int64()), pa.array([p[1] for p in packed], pa.binary()),
+         pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int32())], schema=_SENT)
+
+
+def _read(batches, text_col: str):
+    """(first row, end row, ids, digests, bytes, offsets) of slices of the documents, and their batch."""
+    for batch in batches:
+        ids, digests = (batch.column(k).to_numpy() for k in (1, 2))
+        for lo, hi, data, offsets in textbytes.slices(batch.column(0).field(text_col).cast(pa.large_string()), SLICE_BYTES):
+            yield batch, lo, hi, ids[lo:hi], digests[lo:hi], data, offsets
+
+
+def _send_anchors(text_col: str, buckets: int):
+    """Each anchor of a slice once; texts learn at once which anchors they share with others of the slice."""
     def read(batches):
-        for batch in batches:
-            all_ids, all_digests = (batch.column(k).to_numpy() for k in (0, 1))
-            for lo, hi, data, offsets in textbytes.slices(batch.column(2), SLICE_BYTES):
-                ids, digests = all_ids[lo:hi], all_digests[lo:hi]
-                starts, ends, rows, anchors = segments(data, offsets)
-                if not len(starts):
-                    continue
-                same = textbytes.SpanHasher(data).spans(starts, ends)
-                order = np.lexsort((ids[rows], same))
-                first = np.flatnonzero(np.append(True, np.diff(same[order]) != 0))
-                least = np.empty(len(starts), np.int64)
-                least[order] = np.repeat(ids[rows[order[first]]], np.diff(np.append(first, len(order))))
-                again = ids[rows] > least
-                owner, spans = _spans_by_owner(rows[again], (starts - offsets[rows])[again], (ends - offsets[rows])[again])
-                if len(owner):
-                    spread = (digests[owner].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(spread), pa.nulls(len(owner), pa.int64()), pa.array(spans, pa.binary()),
-                         pa.array(ids[owner]), pa.array(digests[owner])], schema=_SENT)
-                starts, ends, rows, anchors = (x[~again] for x in (starts, ends, rows, anchors))
-                bucket = (anchors % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                used, cuts = np.unique(bucket[order], return_index=True)
-                text = data.tobytes()
-                packed = [_pack(text, starts[part], ends[part], rows[part], offsets, ids, digests)
-                          for part in np.split(order, cuts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used), pa.array([p[0] for p in packed], pa.int64()), pa.array([p[1] for p in packed], pa.binary()),
-                     pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64())], schema=_SENT)
+        for _, _, _, ids, digests, data, offsets in _read(batches, text_col):
+            _, _, rows, anchors = segments(data, offsets)
+            _, shared = _above_least(anchors, ids[rows])
+            yield _known(*_anchors_by_owner(rows[shared], anchors[shared]), ids, digests, buckets)
+            anchors, first = np.unique(anchors, return_index=True)
+            rows = rows[first]
+            order = np.argsort(rows, kind="stable")
+            anchors, rows = anchors[order], rows[order]
+            yield _by_bucket(anchors, buckets, lambda part: _pack(rows[part], ids, digests, _short(anchors[part])))
+    return read
+
+
+def _short(anchors: np.ndarray) -> np.ndarray:
+    return anchors.astype(np.uint32)
+
+
+def _anchors_by_owner(owner: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Owners, sorted already, and the lower halves of their anchors."""
+    owner, cuts = np.unique(owner, return_index=True)
+    return owner, [part.tobytes() for part in np.split(_short(anchors), cuts[1:])] if len(owner) else []
+
+
+def _shared_anchors(sent: pa.Table) -> pa.Table:
+    """The anchors of one bucket that stand in texts with different ids, one row for every text that has some."""
+    known = sent.filter(pa.compute.is_null(sent["size"])).select(["id", "digest", "packed"]).rename_columns(_FOUND.names)
+    blobs = [_unpack(size, packed.as_py(), 1) for size, packed in zip(sent["size"].to_pylist(), sent["packed"]) if size]
+    if not blobs:
+        return known.cast(_FOUND)
+    first = np.cumsum([0, *(len(b[0]) for b in blobs)])
+    ids, digests, anchors = (np.concatenate([b[k] for b in blobs]) for k in (0, 1, 3))
+    owners = np.concatenate([b[2] + n for b, n in zip(blobs, first)])
+    _, shared = _above_least(anchors, ids[owners])
+    texts, values = _anchors_by_owner(owners[shared], anchors[shared])
+    return pa.concat_tables([known.cast(_FOUND), pa.table([pa.array(ids[texts]), pa.array(digests[texts]),
+                                                           pa.array(values, pa.binary())], schema=_FOUND)])
+
+
+def _send_segments(text_col: str, buckets: int):
+    """Segments with shared anchors for every bucket, and the repeats known already."""
+    def read(batches):
+        for batch, lo, hi, ids, digests, data, offsets in _read(batches, text_col):
+            starts, ends, rows, anchors = segments(data, offsets)
+            lists = [b"".join(found or []) for found in batch.column(3).slice(lo, hi - lo).to_pylist()]
+            wanted = np.repeat(np.arange(hi - lo) << 32, [len(x) // 4 for x in lists]) + np.frombuffer(b"".join(lists), np.uint32)
+            shared = np.isin((rows << 32) + _short(anchors), wanted)
+            starts, ends, rows, anchors = (x[shared] for x in (starts, ends, rows, anchors))
+            again, _ = _above_least(textbytes.SpanHasher(data).spans(starts, ends), ids[rows])
+            places = starts - offsets[rows]
+            yield _known(*_spans_by_owner(rows[again], places[again], (places + ends - starts)[again]), ids, digests, buckets)
+            starts, ends, rows, anchors, places = (x[~again] for x in (starts, ends, rows, anchors, places))
+            text = data.tobytes()
+            yield _by_bucket(anchors, buckets, lambda part: _pack(
+                rows[part], ids, digests, np.diff(places[part], prepend=0), ends[part] - starts[part],
+                text=b"".join([text[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist())])))
     return read
 
 
@@ -152,14 +202,14 @@ def _above_least(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _compare(sent: pa.Table) -> pa.Table:
     """Repeats among the segments of one bucket, one row for every text that has some."""
     known = sent.filter(pa.compute.is_null(sent["size"]))
-    ids, digests, texts, places, owners, anchors, strings, of_segment = ([] for _ in range(8))
+    ids, digests, places, owners, strings, of_segment = ([] for _ in range(6))
     n_texts = n_segments = 0
     for size, packed in zip(sent["size"].to_pylist(), sent["packed"]):
         if size is None:
             continue
-        own_ids, own_digests, text, place, lengths, data = _unpack(size, packed.as_py())
+        own_ids, own_digests, text, steps, lengths, data = _unpack(size, packed.as_py(), 2)
+        lengths = lengths.astype(np.int64)
         hasher, begins = textbytes.SpanHasher(data), np.cumsum(lengths) - lengths
-        anchors.append(hasher.windows(ANCHOR)[begins[:, None] + np.arange(_CHOICES)].min(axis=1))
         counts = lengths - LENGTH + 1
         segment = np.repeat(np.arange(len(lengths)), counts)
         within = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -168,19 +218,16 @@ def _compare(sent: pa.Table) -> pa.Table:
         ids.append(own_ids)
         digests.append(own_digests)
         owners.append(text + n_texts)
-        places.append(place)
+        places.append(np.cumsum(steps, dtype=np.uint32).astype(np.int64))
         n_texts += len(own_ids)
         n_segments += len(lengths)
     out = [known.select(["id", "digest", "packed"]).rename_columns(_FOUND.names)]
     if n_segments:
-        ids, digests, owners, places, anchors, strings, counts = map(
-            np.concatenate, (ids, digests, owners, places, anchors, strings, of_segment))
+        ids, digests, owners, places, strings, counts = map(
+            np.concatenate, (ids, digests, owners, places, strings, of_segment))
         segment = np.repeat(np.arange(n_segments, dtype=np.int32), counts)
         first = np.cumsum(counts) - counts
-        _, shared = _above_least(anchors, ids[owners])
-        kept = np.flatnonzero(shared[segment])
-        above, _ = _above_least(strings[kept], ids[owners[segment[kept]]])
-        hit = kept[above]
+        hit = np.flatnonzero(_above_least(strings, ids[owners[segment]])[0])
         starts = places[segment[hit]] + hit - first[segment[hit]]
         texts, spans = _spans_by_owner(owners[segment[hit]], starts, starts + LENGTH)
         out.append(pa.table([pa.array(ids[texts]), pa.array(digests[texts]), pa.array(spans, pa.binary())], schema=_FOUND))
@@ -195,20 +242,22 @@ REPEATS = T.StructType([
 ])
 
 
-def _cut(batches):
+def _cut(text_col: str):
     """Merge each document's spans and leave them out of its bytes."""
-    for batch in batches:
-        data, offsets = textbytes.utf8(batch.column(1))
-        repeats, kept = [], []
-        for row, spans in enumerate(batch.column(2).to_pylist()):
-            pairs = np.frombuffer(b"".join(spans or []), np.uint32).reshape(-1, 2).astype(np.int64)
-            starts, ends = (x.tolist() for x in union(pairs[:, 0], pairs[:, 1]))
-            text = data[offsets[row]:offsets[row + 1]].tobytes()
-            repeats.append([{"start": a, "end": b} for a, b in zip(starts, ends)])
-            kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])))
-        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(repeats, pa.list_(span)), pa.array(kept, pa.binary())],
-                                         ["doc", "repeats", "kept"])
+    def read(batches):
+        for batch in batches:
+            data, offsets = textbytes.utf8(batch.column(0).field(text_col).cast(pa.large_string()))
+            repeats, kept = [], []
+            for row, spans in enumerate(batch.column(1).to_pylist()):
+                pairs = np.frombuffer(b"".join(spans or []), np.uint32).reshape(-1, 2).astype(np.int64)
+                starts, ends = (x.tolist() for x in union(pairs[:, 0], pairs[:, 1]))
+                text = data[offsets[row]:offsets[row + 1]].tobytes()
+                repeats.append([{"start": a, "end": b} for a, b in zip(starts, ends)])
+                kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])))
+            span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(repeats, pa.list_(span)), pa.array(kept, pa.binary())],
+                                             ["doc", "repeats", "kept"])
+    return read
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,17 +267,24 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``kept``.  Null texts count as empty; texts shorter than LENGTH bytes stay
     whole.  Ids are integers.  Repeated rows, and rows with the same id, take
     nothing from each other; null ids count as one id, larger than all others.
+    Different texts under one id are told apart by a 32-bit hash.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    # Both joins below deal the documents out alike, so Spark shuffles them once.
     given = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
-                        F.xxhash64(text, F.col(id_col).isNull()).alias("digest"), text.alias("text"))
-    total = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = (given.select("id", "digest", "text")
-             .mapInArrow(_send(total // BUCKET_BYTES + 1), "bucket long, size long, packed binary, id long, digest long")
-             .groupBy("bucket").applyInArrow(_compare, "id long, digest long, spans binary")
-             .groupBy("id", "digest").agg(F.collect_list("spans").alias("spans")))
+                        F.hash(text, F.col(id_col).isNull()).alias("digest"))
+
+    def with_found(sent: DataFrame, compare) -> DataFrame:
+        found = (sent.groupBy("bucket").applyInArrow(compare, _FOUND_COLUMNS)
+                 .groupBy("id", "digest").agg(F.collect_list("found").alias("found")))
+        return given.join(found, ["id", "digest"], "left").select("doc", "id", "digest", "found")
+
+    anchored = with_found(given.mapInArrow(_send_anchors(text_col, total // ANCHOR_BUCKET_BYTES + 1), _SENT_COLUMNS),
+                          _shared_anchors)
+    found = with_found(anchored.mapInArrow(_send_segments(text_col, total // BUCKET_BYTES + 1), _SENT_COLUMNS), _compare)
     schema = T.StructType([given.schema["doc"], *REPEATS])
-    return given.join(found, ["id", "digest"], "left").select("doc", "text", "spans").mapInArrow(_cut, schema)
+    return found.select("doc", "found").mapInArrow(_cut(text_col), schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
