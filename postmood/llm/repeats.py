@@ -25,9 +25,9 @@ from postmood.llm import textbytes
 from postmood.llm.tables import corpus_table
 
 #: Bytes that must repeat, and bytes of the substrings that anchors are chosen from.
-LENGTH, ANCHOR = 50, 12
+LENGTH, ANCHOR = 50, 24
 #: Text that is read together, and text whose strings, or whose anchors, share a bucket.
-SLICE_BYTES, BUCKET_BYTES, ANCHOR_BUCKET_BYTES = 4 << 20, 12 << 20, 64 << 20
+SLICE_BYTES, BUCKET_BYTES, ANCHOR_BUCKET_BYTES = 4 << 20, 8 << 20, 64 << 20
 
 _CHOICES = LENGTH - ANCHOR + 1
 _LAST_ID = (1 << 63) - 1
