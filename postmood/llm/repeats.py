@@ -26,8 +26,8 @@ from postmood.llm.tables import corpus_table
 
 #: Bytes that must repeat, and bytes of the substrings that anchors are chosen from.
 LENGTH, ANCHOR = 50, 24
-#: Text that is read together, and text whose strings, or whose anchors, share a bucket.
-SLICE_BYTES, BUCKET_BYTES, ANCHOR_BUCKET_BYTES = 4 << 20, 8 << 20, 64 << 20
+#: Text that is read together, and text whose strings share a bucket.
+SLICE_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
 
 _CHOICES = LENGTH - ANCHOR + 1
 _LAST_ID = (1 << 63) - 1
@@ -271,6 +271,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = total // BUCKET_BYTES + 1
     # Both joins below deal the documents out alike, so Spark shuffles them once.
     given = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
                         F.hash(text, F.col(id_col).isNull()).alias("digest"))
@@ -280,9 +281,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                  .groupBy("id", "digest").agg(F.collect_list("found").alias("found")))
         return given.join(found, ["id", "digest"], "left").select("doc", "id", "digest", "found")
 
-    anchored = with_found(given.mapInArrow(_send_anchors(text_col, total // ANCHOR_BUCKET_BYTES + 1), _SENT_COLUMNS),
-                          _shared_anchors)
-    found = with_found(anchored.mapInArrow(_send_segments(text_col, total // BUCKET_BYTES + 1), _SENT_COLUMNS), _compare)
+    anchored = with_found(given.mapInArrow(_send_anchors(text_col, buckets), _SENT_COLUMNS), _shared_anchors)
+    found = with_found(anchored.mapInArrow(_send_segments(text_col, buckets), _SENT_COLUMNS), _compare)
     schema = T.StructType([given.schema["doc"], *REPEATS])
     return found.select("doc", "found").mapInArrow(_cut(text_col), schema)
 
