@@ -2,7 +2,7 @@
 
 Encoding writes all nine keys, nulls included, because readers treat a missing
 key and a null value differently.  Decoding is strict: the value is parsed once
-into a VARIANT (``try_parse_json``) and every required field is checked for
+into a VARIANT (:func:`parse_whole`) and every required field is checked for
 presence, null and exact JSON type, so numbers, objects or strings in the wrong
 place are rejected rather than silently coerced.  A bad value never fails the
 batch; it is returned with the first reason that applies.
@@ -33,6 +33,18 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def parse_whole(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else, else null.
+
+    Spark's parser stops after the first value and ignores what follows.  Here
+    the text is put into an array before its own digest: only when the text is
+    exactly one value is the digest the second element.
+    """
+    digest = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def _field(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
@@ -83,9 +95,12 @@ def decode_posts(records: DataFrame, value_col: str = "value",
     fields then read that column.  The result leaves through a generator step
     (``inline`` of a one-element array), so a later filter on ``reason`` stays
     above it instead of being copied, parse and all, into the scan's filter.
+    An object may repeat a key (the last one counts): the session's setting for
+    that is switched on here.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = records.select(*keep, utf8_text(F.col(value_col)).alias("_text"))
-    staged = staged.select(*keep, "_text", F.try_parse_json("_text").alias("_doc"))
+    staged = staged.select(*keep, "_text", parse_whole(F.col("_text")).alias("_doc"))
     reason, values = decode_post_columns(F.col("_text"), F.col("_doc"))
     accepted = reason.isNull()
     post = F.struct(reason.alias("reason"), *[F.when(accepted, values[n]).alias(n) for n in POST_COLUMNS])

@@ -2,8 +2,8 @@
 
 * distinct authors per keyword: HyperLogLog++ (``approx_count_distinct``);
 * confidence quantiles: Greenwald-Khanna sketches (``percentile_approx``);
-* frequent tokens: per-partition counting with pruning below a share of the
-  partition's tokens, merged by a shuffle that carries only the survivors;
+* frequent tokens: a fixed number of counters per partition (Misra-Gries),
+  merged by a shuffle;
 * sampled shares: Bernoulli row sampling.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions.keywords import matched_keywords
@@ -28,8 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 AUTHORS_RSD = 0.02
 #: Accuracy parameter of the quantile sketch (error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
-#: Share of a partition's tokens under which a token's local count is dropped.
-TOKEN_PRUNE_SHARE = 1.0 / 1000
+#: Share of all tokens by which a token's count may fall short.
+TOKEN_ERROR_SHARE = 1.0 / 1000
 #: Reported tokens have an estimated count of at least this share of all tokens.
 TOKEN_REPORT_SHARE = 9.0 / 1000
 
@@ -52,38 +52,40 @@ def approx_confidence_quantiles(scored: DataFrame, accuracy: int = QUANTILE_ACCU
                     F.col("q")[2].alias("p99")))
 
 
-def _prune_partition(prune_share: float):
+def _count_partition(counters: int):
+    """Frequent tokens of one partition in at most ``counters`` counts (Misra-Gries), and its number of tokens."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+        counts, total = pd.Series(dtype="int64"), 0
         for batch in batches:
             tokens = batch["tokens"].explode()
-            vc = tokens[tokens.notna() & (tokens != "")].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        total = float(counts.sum())
-        kept = counts[counts >= prune_share * total]
-        yield pd.DataFrame({"token": kept.index.astype(str), "count": kept.values.astype("int64")})
+            found = tokens[tokens.notna() & (tokens != "")].value_counts()
+            total += int(found.sum())
+            counts = counts.add(found, fill_value=0)
+            if len(counts) > counters:
+                counts = counts - counts.nlargest(counters + 1).iloc[-1]
+                counts = counts[counts > 0]
+        yield pd.DataFrame({"token": [None, *counts.index], "count": [total, *counts.astype("int64")]})
     return run
 
 
-def approx_top_tokens(texts: DataFrame, prune_share: float = TOKEN_PRUNE_SHARE,
+def approx_top_tokens(texts: DataFrame, error_share: float = TOKEN_ERROR_SHARE,
                       report_share: float = TOKEN_REPORT_SHARE) -> DataFrame:
     """Frequent non-empty tokens of a ``tokens`` array column, with lower-bound counts.
 
-    Each partition counts its tokens and drops those below ``prune_share`` of
-    its own token total, so the merged estimate undercounts a token by at most
-    ``prune_share`` x T over all partitions (T = all tokens counted).  Tokens
+    Each partition keeps 1 / ``error_share`` counters, however many distinct
+    tokens it holds, so the merged estimate undercounts a token by at most
+    ``error_share`` x T over all partitions (T = all tokens counted).  Tokens
     whose estimate reaches ``report_share`` x T are reported; with the defaults
     every token with at least T/100 occurrences is reported and none with
-    fewer than T/500.  Token arrays travel to Python one row per text, and
-    only each partition's surviving tokens are shuffled.
+    fewer than T/500.  Only the counters and each partition's total are shuffled.
     """
-    non_empty = F.filter(F.col("tokens"), lambda t: t != "")
-    total = texts.agg(F.sum(F.size(non_empty))).scalar()
-    partial = texts.select("tokens").mapInPandas(_prune_partition(prune_share), "token string, count long")
+    partial = texts.select("tokens").mapInPandas(_count_partition(round(1 / error_share)), "token string, count long")
     merged = partial.groupBy("token").agg(F.sum("count").alias("count_est"))
-    return merged.where(F.col("count_est") >= F.lit(report_share) * total).select("token", "count_est")
+    # The row without a token holds T; it comes with the counts, so the texts are read once.
+    total = F.max(F.when(F.col("token").isNull(), F.col("count_est"))).over(Window.partitionBy(F.lit(0)))
+    return (merged.withColumn("total", total)
+            .where(F.col("token").isNotNull() & (F.col("count_est") >= F.lit(report_share) * F.col("total")))
+            .select("token", "count_est"))
 
 
 def sampled_sentiment_share(scored: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

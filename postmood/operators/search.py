@@ -1,9 +1,8 @@
 """Term search over the status archive.
 
 Every search request is tested against every archive status of its language:
-the lower-cased text must contain each lower-cased term.  Requests are few, so
-they join by language to the statuses through a size-checked broadcast and
-the substring tests run in the scan's tasks.
+the lower-cased text must contain each lower-cased term.  Statuses and requests
+join on language and a term found in the text; Spark picks the join by size.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.operators.joins import BROADCAST_ROW_LIMIT, join_small_side
 from postmood.schemas import STATUS_COLUMNS
 
 #: Language searched when a request names none.
@@ -33,24 +31,37 @@ def contains_all_terms(text: Column, terms: Column) -> Column:
     return text.isNotNull() & F.forall(terms, lambda t: F.contains(lowered, F.lower(t)))
 
 
-def keyword_search(requests: DataFrame, statuses: DataFrame,
-                   request_columns: tuple[str, ...] = (), broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def keyword_search(requests: DataFrame, statuses: DataFrame, request_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per (request, matching status row): ``request_id`` plus the hit's fields.
 
     A status delivered twice is a hit twice.  ``request_columns`` names extra
     request fields to carry along (for example ``terms`` and ``requested_at``).
-    Requests are broadcast when there are at most ``broadcast_limit`` of them;
-    otherwise the join is salted so one busy language spreads over many tasks.
+    A request without terms matches every status of its language; one with a
+    null among its terms matches none.
+
+    Each request is filed under its longest term.  A status is lower-cased
+    once, tested once against the distinct filed terms, and meets only the
+    requests filed under a term that it contains.
     """
-    reqs = distinct_requests(requests).select(
-        F.col("request_id"),
-        F.coalesce(F.col("lang"), F.lit(DEFAULT_SEARCH_LANGUAGE)).alias("search_lang"),
-        F.col("terms").alias("search_terms"),
-        *[F.col(c).alias(f"req_{c}") for c in request_columns])
-    hits_source = statuses.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    cond = contains_all_terms(F.col("text"), F.col("search_terms"))
-    joined = join_small_side(hits_source, reqs, [("lang", "search_lang")], condition=cond,
-                             row_limit=broadcast_limit)
+    lowered_terms = F.transform("terms", lambda t: F.lower(t))
+    reqs = (distinct_requests(requests)
+            .where(F.col("terms").isNotNull() & ~F.exists("terms", lambda t: t.isNull()))
+            .select("request_id",
+                    F.coalesce(F.col("lang"), F.lit(DEFAULT_SEARCH_LANGUAGE)).alias("search_lang"),
+                    lowered_terms.alias("search_terms"),
+                    *[F.col(c).alias(f"req_{c}") for c in request_columns])
+            .withColumn("filed_under", F.coalesce(
+                F.array_max(F.transform("search_terms", lambda t: F.struct(F.length(t).alias("n"), t.alias("term"))))
+                .getField("term"), F.lit(""))))
+    # Requests are settings that people write, so their distinct terms fit one value.
+    filed = reqs.agg(F.collect_set("filed_under")).scalar()
+    texts = (statuses.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+             .select(*_HIT_COLUMNS, F.lower("text").alias("lowered"), filed.alias("filed"))
+             .withColumn("found", F.filter("filed", lambda t: F.contains(F.col("lowered"), t)))
+             .where(F.size("found") > 0)
+             .select(*_HIT_COLUMNS, "lowered", F.explode("found").alias("found_term")))
+    joined = texts.join(reqs, (F.col("lang") == F.col("search_lang")) & (F.col("found_term") == F.col("filed_under"))
+                        & F.forall("search_terms", lambda t: F.contains(F.col("lowered"), t)))
     return joined.select(
         "request_id",
         *[F.col(c) for c in _HIT_COLUMNS],

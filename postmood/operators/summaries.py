@@ -2,8 +2,8 @@
 
 Aggregations group on low-cardinality keys (keyword, country, day) with a
 map-side partial aggregate, so the shuffle carries one row per key and task.
-Per-id reductions ("latest delivery of each status") use ``max_by``/``min_by``
-in a hash aggregate instead of a sorted window.
+Per-id reductions ("latest delivery of each status") use ``max_by``/``min_by``,
+which combine rows before the shuffle, as a sorted window cannot.
 """
 
 from __future__ import annotations
@@ -49,8 +49,7 @@ def latest_per_id(df: DataFrame, order: Sequence[str] = ("received_at", "retweet
                   key: str = "id") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` values.
 
-    Implemented as ``max_by`` over a struct in a hash aggregate with map-side
-    partial aggregation, so repeated deliveries collapse before the shuffle.
+    Implemented as ``max_by`` over a struct with map-side partial aggregation, so repeated deliveries collapse before the shuffle.
     """
     cols = [c for c in df.columns if c != key]
     ordering = F.struct(*[F.col(c) for c in order])
@@ -101,12 +100,13 @@ def hourly_keyword_volume(statuses: DataFrame, keywords: Sequence[str]) -> DataF
     """Distinct statuses and authors per (keyword, posting hour), all languages."""
     items = sorted({k for k in keywords if k != ""})
     firsts = first_per_id(statuses.where(F.col("text").isNotNull())
-                          .select("id", "received_at", "created_at", "text", F.col("user.id").alias("user_id")),
+                          .select("id", "received_at", "created_at", F.col("user.id").alias("user_id"),
+                                  F.array_distinct(matched_keywords(F.col("text"), items)).alias("found")),
                           order=("received_at", "user_id"))
     tagged = firsts.select("id", "user_id",
                            # whole hours since 1970, so in UTC whatever the session's zone
                            F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600).alias("hour"),
-                           F.explode(F.array_distinct(matched_keywords(F.col("text"), items))).alias("keyword"))
+                           F.explode("found").alias("keyword"))
     return (tagged.groupBy("keyword", "hour")
             .agg(F.count(F.lit(1)).alias("statuses"), F.countDistinct("user_id").alias("authors")))
 
@@ -117,9 +117,8 @@ def keyword_cooccurrence(statuses: DataFrame, keywords: Sequence[str]) -> DataFr
     Pairs are formed inside each row from its (small) set of matched keywords.
     """
     items = sorted({k for k in keywords if k != ""})
-    firsts = first_per_id(statuses.select("id", "received_at", "text"), order=("received_at", "text"))
-    matched = firsts.where(F.col("text").isNotNull()).select("id", F.array_sort(F.array_distinct(
-        matched_keywords(F.col("text"), items))).alias("m"))
+    found = F.array_sort(F.array_distinct(matched_keywords(F.col("text"), items)))
+    matched = first_per_id(statuses.select("id", "received_at", found.alias("m")), order=("received_at", "m"))
     pairs = matched.where(F.size("m") >= 2).select(
         "id", F.explode(F.flatten(F.transform(
             F.col("m"), lambda a: F.transform(F.filter(F.col("m"), lambda b: b > a),

@@ -49,7 +49,7 @@ def archive_scored(spark: SparkSession, tables_dir: str, keywords: Sequence[str]
     statuses = tables.statuses(spark, tables_dir)
     keywords = tracked_keywords(spark, tables_dir) if keywords is None else keywords
     model = sentiment_model(spark, tables_dir) if model is None else model
-    clock = archive_clock(tables.statuses(spark, tables_dir, spread=False)) if clock is None else as_clock(clock)
+    clock = archive_clock(tables.statuses(spark, tables_dir)) if clock is None else as_clock(clock)
     scored = scored_live_posts(statuses, keywords, model, clock, keep=keep)
     return project_scored(scored, extra=keep)
 
@@ -66,8 +66,12 @@ def archive_sentiment_frame(spark: SparkSession, tables_dir: str, **kwargs) -> D
 
 
 def write_by_day(df: DataFrame, path: str) -> None:
-    """Write a table partitioned by ``day``, replacing only the days present."""
-    (df.write.mode("overwrite")
+    """Write a table partitioned by ``day``, replacing only the days present.
+
+    Rows are gathered by day first, so that a day has few files; adaptive
+    execution splits a day that is too large for one task.
+    """
+    (df.hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day")
      .parquet(path))
@@ -88,8 +92,9 @@ def archive_sentiment(spark: SparkSession, tables_dir: str, output: str | None =
     under the session's checkpoint root.
     """
     output = output or scratch_path(spark, "archive-sentiment")
-    write_by_day(archive_sentiment_frame(spark, tables_dir, **kwargs), output)
-    return spark.read.parquet(output).select(*SCORED_COLUMNS, "day")
+    scored = archive_sentiment_frame(spark, tables_dir, **kwargs)
+    write_by_day(scored, output)
+    return spark.read.schema(scored.schema).parquet(output).select(*SCORED_COLUMNS, "day")
 
 
 # --- record views of the live path -------------------------------------------
@@ -162,13 +167,13 @@ def filter_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable statuses of all languages as live-path posts, stamped with the archive clock."""
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
-    return normalize_status(statuses, keywords, archive_clock(tables.statuses(spark, tables_dir, spread=False)))
+    return normalize_status(statuses, keywords, archive_clock(tables.statuses(spark, tables_dir)))
 
 
 def _all_language_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
     return scored_live_posts(statuses, keywords, sentiment_model(spark, tables_dir),
-                             archive_clock(tables.statuses(spark, tables_dir, spread=False)), lang=None)
+                             archive_clock(tables.statuses(spark, tables_dir)), lang=None)
 
 
 def project_scored_job(spark: SparkSession, tables_dir: str) -> DataFrame:

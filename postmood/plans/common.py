@@ -17,7 +17,7 @@ from postmood.sources.corpus import union_labeled
 DEFAULT_CONFIG_ID = 1
 
 _model_lock = threading.Lock()
-_models: dict[tuple[str, str], PipelineModel] = {}
+_models: dict[tuple[str, str], tuple[tuple, PipelineModel]] = {}
 
 
 def tracked_keywords(spark: SparkSession, tables_dir: str,
@@ -31,18 +31,26 @@ def training_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_labeled(tables.review_files(spark, tables_dir))
 
 
+def corpus_version(spark: SparkSession, tables_dir: str) -> tuple:
+    """What changes when the corpus files do: their number, paths, sizes and change times."""
+    files = tables.review_files(spark, tables_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def sentiment_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The model fitted on all corpus lines, trained once per session and corpus.
 
-    Jobs of one session share the fitted model instead of refitting it; the
-    model itself is two rows of 262,144 weights, independent of data size.
+    Jobs of one session share the fitted model instead of refitting it, until
+    a corpus file changes; the model itself is two rows of 262,144 weights, independent of data size.
     """
     key = (spark.sparkContext.applicationId, str(tables_dir))
+    version = corpus_version(spark, tables_dir)
     with _model_lock:
-        model = _models.get(key)
-        if model is None:
+        fitted_on, model = _models.get(key, (None, None))
+        if fitted_on != version:
             model = fit_sentiment_model(training_lines(spark, tables_dir))
-            _models[key] = model
+            _models[key] = (version, model)
     return model
 
 

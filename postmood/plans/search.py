@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postmood.functions.fields import run_timestamp
 from postmood.functions.wire import encode_post
 from postmood.operators.posts import normalize_search_hit
-from postmood.operators.search import count_matches, keyword_search, search_top_n
+from postmood.operators.search import count_matches, distinct_requests, keyword_search, search_top_n
 from postmood.plans.common import tracked_keywords
 from postmood.schemas import POST, SEARCH_POST_COLUMNS
 from postmood.session import scratch_path
@@ -64,7 +64,7 @@ def search_to_topic(spark: SparkSession, tables_dir: str, run_dir: str | None =
     staged = stage_hits(spark, search_posts(spark, tables_dir))
     records = search_records(spark, tables_dir, staged)
     topic_sink.publish(records, landing_dir=f"{run}/topics")
-    write_exports(spark, staged, f"{run}/exports")
+    write_exports(tables.search_requests(spark, tables_dir), staged, f"{run}/exports")
     return records
 
 
@@ -79,7 +79,7 @@ def publish_search_results(spark: SparkSession, tables_dir: str, bootstrap_serve
     records = search_records(spark, tables_dir, staged)
     topic_sink.publish(records, bootstrap_servers=bootstrap_servers, landing_dir=landing_dir)
     if export_root is not None:
-        write_exports(spark, staged, export_root)
+        write_exports(tables.search_requests(spark, tables_dir), staged, export_root)
     return records
 
 
@@ -88,7 +88,7 @@ def kafka_sink(spark: SparkSession, tables_dir: str, landing_dir: str | None = N
     landing_dir = landing_dir or scratch_path(spark, "topic-landing")
     records = search_records(spark, tables_dir)
     topic_sink.publish(records, landing_dir=landing_dir)
-    return spark.read.parquet(landing_dir).select("topic", "key", "value")
+    return spark.read.schema("topic string, key binary, value binary").parquet(landing_dir)
 
 
 def export_target(export_root: str, export_path: str) -> str:
@@ -105,20 +105,22 @@ def stage_hits(spark: SparkSession, posts: DataFrame) -> DataFrame:
     archive again; exports read only their own partition.
     """
     staging = scratch_path(spark, "search-hits")
-    (posts.withColumn("export_key", F.coalesce(F.col("export_path"), F.lit("")))
-     .write.partitionBy("export_key").parquet(staging))
-    return spark.read.parquet(staging)
+    keyed = posts.withColumn("export_key", F.coalesce(F.col("export_path"), F.lit("")))
+    keyed.write.partitionBy("export_key").parquet(staging)
+    return spark.read.schema(keyed.schema).parquet(staging)
 
 
-def write_exports(spark: SparkSession, staged: DataFrame, export_root: str) -> list[tuple[str, str]]:
+def write_exports(requests: DataFrame, staged: DataFrame, export_root: str) -> list[tuple[str, str]]:
     """Save each request's hits as JSON Lines at its export path, replacing earlier content.
 
-    ``staged`` is the output of :func:`stage_hits`.  Export paths come from the
-    requests table, a small settings table, so listing them on the driver is
-    bounded; each export is one write of its own staged partition.
+    ``staged`` is the output of :func:`stage_hits`.  A request that matches
+    nothing gets an empty export.  Export paths come from the requests, a small
+    settings table, so listing them on the driver is bounded; each export is
+    one write of its own staged partition.
     """
     with_path = staged.where(F.col("export_key") != "")
-    paths = sorted(r[0] for r in with_path.select("export_key").distinct().collect())
+    paths = sorted(r[0] for r in distinct_requests(requests).where(F.col("export_path") != "")
+                   .select("export_path").distinct().collect())
 
     def write_one(p: str) -> tuple[str, str]:
         target = export_target(export_root, p)
@@ -135,12 +137,11 @@ def search_export(spark: SparkSession, tables_dir: str, export_root: str | None
     """Write the exports of all requests that ask for one, then read them back."""
     export_root = export_root or scratch_path(spark, "exports")
     posts = search_posts(spark, tables_dir)
-    written = write_exports(spark, stage_hits(spark, posts), export_root)
+    written = write_exports(tables.search_requests(spark, tables_dir), stage_hits(spark, posts), export_root)
     reads = [spark.read.schema(POST).json(t).select(F.lit(p).alias("export_path"), *SEARCH_POST_COLUMNS)
              for p, t in written]
     if not reads:
-        return spark.createDataFrame([], "export_path string").select(
-            "export_path", *[F.lit(None).alias(c) for c in SEARCH_POST_COLUMNS])
+        return posts.select("export_path", *SEARCH_POST_COLUMNS).limit(0)
     out = reads[0]
     for r in reads[1:]:
         out = out.unionByName(r)

@@ -66,7 +66,7 @@ def kafka_source_job(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_
     folder, pattern = table_landing(tables_dir, "topic_records")
     stream = topic_values(topic_stream(spark, topic, landing=folder, file_glob=pattern))
     _sink_to_parquet(stream, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out").select("topic", "partition", "offset", "timestamp", "value")
+    return spark.read.schema(stream.schema).parquet(f"{run}/out")
 
 
 def stream_model(spark: SparkSession, tables_dir: str, model_path: str | None):
@@ -121,7 +121,7 @@ def score_and_fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None
     statuses = tables.statuses(spark, tables_dir)
     scored = live_scored(statuses, tracked_keywords(spark, tables_dir), sentiment_model(spark, tables_dir))
     # One clock for the batch: the archive's latest landing time.
-    clock = archive_clock(tables.statuses(spark, tables_dir, spread=False))
+    clock = archive_clock(tables.statuses(spark, tables_dir))
     scored = scored.withColumn("eventDate", ingest_timestamp(clock))
     fan_out = FanOut(json_root=f"{run}/json", index_root=f"{run}/index")
     fan_out.deliver(scored, batch_id, version=live_version())
@@ -161,8 +161,9 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, run_dir: str
     run = _run_dir(spark, "windowed", run_dir)
     stream = _statuses(spark, tables_dir)
     scored = live_scored(stream, tracked_keywords(spark, tables_dir), sentiment_model(spark, tables_dir))
-    _sink_to_parquet(windowed_sentiment(scored), f"{run}/out", f"{run}/checkpoint")
-    emitted = spark.read.parquet(f"{run}/out").select("window_start", "key_search", "posts", "positives")
+    windows = windowed_sentiment(scored)
+    _sink_to_parquet(windows, f"{run}/out", f"{run}/checkpoint")
+    emitted = spark.read.schema(windows.schema).parquet(f"{run}/out")
     if not include_open:
         return emitted
     return emitted.unionByName(open_windows(spark, f"{run}/checkpoint"))
@@ -178,10 +179,11 @@ def keyword_counts_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
     def replace_table(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    writer = (keyword_totals(scored).writeStream.outputMode("complete")
+    totals = keyword_totals(scored)
+    writer = (totals.writeStream.outputMode("complete")
               .option("checkpointLocation", f"{run}/checkpoint").foreachBatch(replace_table))
     run_to_completion(with_trigger(writer, None).start())
-    return spark.read.parquet(out).select("key_search", "posts", "positives", "mean_proba")
+    return spark.read.schema(totals.schema).parquet(out)
 
 
 def streaming_dedupe_statuses(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

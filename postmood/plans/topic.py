@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from postmood.functions.wire import decode_posts
 from postmood.operators import audits
 from postmood.plans.common import sentiment_model
+from postmood.session import scratch_path
 from postmood.sources import tables
 from postmood.sources.streams import DEFAULT_TOPIC
 from postmood.streaming.topic import score_decoded
 
 
-def decode_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored record validated: decoded post fields or a rejection reason."""
-    return decode_posts(tables.topic_records(spark, tables_dir))
+def decode_posts_job(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every stored record validated: decoded post fields or a rejection reason.
+
+    Rejected records (topic, partition, offset, reason) are also kept at
+    ``quarantine``, a fresh folder under the checkpoint root by default.
+    """
+    decoded = decode_posts(tables.topic_records(spark, tables_dir))
+    rejected = decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    rejected.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "quarantine"))
+    return decoded
 
 
 def _decoded_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,7 +33,7 @@ def _decoded_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and rejected topic records per (topic, reason), to monitor producer quality."""
-    return audits.decode_reject_summary(decode_posts_job(spark, tables_dir))
+    return audits.decode_reject_summary(decode_posts(tables.topic_records(spark, tables_dir)))
 
 
 def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from postmood.operators.evaluation import accuracy, accuracy_by_fold, confusion_
 from postmood.operators.splits import (FOLDS, assign_folds, file_level_split, train_test_split)
 from postmood.operators.posts import normalize_status
 from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords, training_lines
-from postmood.session import scratch_path
+from postmood.session import path_exists, scratch_path
 from postmood.sources import tables
 from postmood.sources.corpus import POSITIVE_DIR, corpus_files, corpus_lines, split_lines, union_labeled
 
@@ -169,7 +169,8 @@ def run_training(spark: SparkSession, tables_dir: str | None, model_path: str |
 
     The corpus is the ``review_files`` table of ``tables_dir``, or ``corpus``
     in the same layout (for example :func:`postmood.sources.corpus.read_corpus`
-    over text files on disk).  Fails with :class:`MissingLabelError`, writing no
+    over text files on disk).  The held-out accuracy is written beside the model,
+    at the model's path with ``-accuracy`` added.  Fails with :class:`MissingLabelError`, writing no
     model, when the corpus is empty or a label has no train line.
     """
     lines = training_lines(spark, tables_dir) if corpus is None else union_labeled(corpus)
@@ -186,8 +187,11 @@ def run_training(spark: SparkSession, tables_dir: str | None, model_path: str |
               .unionByName(scored))
     model_path = model_path or scratch_path(spark, "model")
     save_model(model, model_path)
+    held_out = accuracy(result)
+    report = f"{model_path.rstrip('/')}-accuracy"
+    held_out.write.mode("overwrite").json(report)
     split.unpersist()
-    return TrainingRun(result, accuracy(result), model_path, model)
+    return TrainingRun(result, spark.read.schema(held_out.schema).json(report), model_path, model)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,14 +209,6 @@ def confusion_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion_counts(run_training(spark, tables_dir).lines)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def load_or_train_model(spark: SparkSession, tables_dir: str, model_path: str) -> PipelineModel:
     """Load the saved model; train and save one first only when the path is absent.
 
@@ -228,7 +224,7 @@ def load_or_train(spark: SparkSession, tables_dir: str, model_path: str | None =
     model_path = model_path or scratch_path(spark, "saved-model")
     model = load_or_train_model(spark, tables_dir, model_path)
     statuses = tables.statuses(spark, tables_dir)
-    clock = archive_clock(tables.statuses(spark, tables_dir, spread=False))
+    clock = archive_clock(tables.statuses(spark, tables_dir))
     posts = normalize_status(statuses, tracked_keywords(spark, tables_dir), clock)
     scored = score(model, posts)
     return scored.select(*posts.columns, "proba", "predict")
@@ -256,25 +252,31 @@ def cross_validated_predictions(spark: SparkSession, tables_dir: str, folds: int
     return out
 
 
-def cross_validated_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-fold cross-validated predictions; see :func:`accuracy_by_fold` for the summary."""
-    return cross_validated_predictions(spark, tables_dir)
+def cross_validated_accuracy(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Five-fold cross-validated predictions.
 
-
-def cross_validated_accuracy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accuracy per fold and overall of the cross-validated predictions."""
-    return accuracy_by_fold(cross_validated_predictions(spark, tables_dir))
+    They are written to ``output`` (a fresh folder under the checkpoint root by
+    default) as ``predictions``, with the accuracy per fold and overall beside
+    them as ``accuracy``.
+    """
+    output = output or scratch_path(spark, "cross-validation")
+    predictions = cross_validated_predictions(spark, tables_dir)
+    predictions.write.mode("overwrite").parquet(f"{output}/predictions")
+    written = spark.read.schema(predictions.schema).parquet(f"{output}/predictions")
+    accuracy_by_fold(written).write.mode("overwrite").json(f"{output}/accuracy")
+    return written
 
 
-def smoothing_selection(spark: SparkSession, tables_dir: str,
-                        grid: tuple[float, ...] = SMOOTHING_GRID) -> DataFrame:
+def smoothing_selection(spark: SparkSession, tables_dir: str, grid: tuple[float, ...] = SMOOTHING_GRID,
+                        model_path: str | None = None) -> DataFrame:
     """Held-out accuracy of each smoothing value on the 70/30 split; the best is marked.
 
-    The chosen value (highest accuracy, the smaller value on a tie) is then
-    refitted on all lines; :func:`selected_model` returns that model.
+    The chosen value (highest accuracy, the smaller value on a tie) is refitted
+    on all lines and saved at ``model_path`` (under the checkpoint root by default).
     """
     rows = []
-    split = train_test_split(training_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = training_lines(spark, tables_dir)
+    split = train_test_split(lines).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     require_both_labels(train)
@@ -288,17 +290,12 @@ def smoothing_selection(spark: SparkSession, tables_dir: str,
         rows.append((float(a), int(metrics["test_rows"]), int(metrics["correct"]), metrics["accuracy"]))
     split.unpersist()
     best = max(rows, key=lambda r: (r[3] if r[3] is not None else -1.0, -r[0]))
+    save_model(fit_sentiment_model(lines, smoothing=best[0]), model_path or scratch_path(spark, "selected-model"))
     data = [(a, n, c, acc, a == best[0]) for a, n, c, acc in rows]
     return spark.createDataFrame(
         data, "smoothing double, test_rows bigint, correct bigint, accuracy double, chosen boolean")
 
 
-def selected_model(spark: SparkSession, tables_dir: str, grid: tuple[float, ...] = SMOOTHING_GRID) -> PipelineModel:
-    """The model refitted on all lines with the smoothing value chosen on held-out accuracy."""
-    chosen = smoothing_selection(spark, tables_dir, grid).where("chosen").first()["smoothing"]
-    return fit_sentiment_model(training_lines(spark, tables_dir), smoothing=chosen)
-
-
 # --- vocabulary views -------------------------------------------------------
 
 def informative_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,17 @@ SCORED = T.StructType([
 
 SCORED_COLUMNS = [f.name for f in SCORED.fields]
 
+#: A search-index document as kept for the bulk loader.
+INDEX_DOCUMENT = T.StructType([
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("index", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("version", T.StructType([
+        T.StructField("landed", T.LongType()),
+        T.StructField("retweets", T.IntegerType()),
+    ])),
+])
+
 #: The wide scored record that keeps author and text.
 SCORED_WIDE_COLUMNS = ["id", "user", "text", "country", "lang", "retweetCount", "isRetweet",
                        "eventDate", "proba", "predict", "keySearch"]

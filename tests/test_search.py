@@ -1,4 +1,4 @@
-"""Term search: broadcast and salted joins agree; search-path rules on hand-written rows."""
+"""Term search against plain matching; search-path rules on hand-written rows."""
 
 from __future__ import annotations
 
@@ -10,13 +10,15 @@ def _rows(df):
     return sorted((r["request_id"], r["id"], r["text"]) for r in df.collect())
 
 
-def test_salted_join_equals_broadcast(spark, odd_dir):
-    requests = spark.read.parquet(f"{odd_dir}/search_requests.parquet")
+def test_search_equals_plain_matching(spark, odd_dir):
+    requests = {r["request_id"]: r for r in spark.read.parquet(f"{odd_dir}/search_requests.parquet").collect()}
     statuses = spark.read.parquet(f"{odd_dir}/statuses.parquet")
-    broadcast = keyword_search(requests, statuses)
-    salted = keyword_search(requests, statuses, broadcast_limit=0)
-    assert _rows(broadcast) == _rows(salted)
-    assert len(_rows(broadcast)) > 0
+    want = sorted((r["request_id"], s["id"], s["text"]) for r in requests.values() for s in statuses.collect()
+                  if s["text"] is not None and s["lang"] == (r["lang"] or "en") and r["terms"] is not None
+                  and all(t is not None and t.lower() in s["text"].lower() for t in r["terms"]))
+    got = keyword_search(spark.read.parquet(f"{odd_dir}/search_requests.parquet"), statuses)
+    assert _rows(got) == want
+    assert len(want) > 0
 
 
 def test_terms_are_anded_case_insensitive_untrimmed(spark):

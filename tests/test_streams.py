@@ -148,7 +148,7 @@ def test_bulk_lines_pair_action_and_source(spark, small_dir, tmp_path):
     write_bulk_file(docs, str(tmp_path / "bulk"))
     lines = [json.loads(line) for r in spark.read.text(str(tmp_path / "bulk")).collect()
              for line in [r["value"]]]
-    assert len(lines) == 2 * docs.count()
+    assert len(lines) == 2 * docs.select("doc_id").distinct().count()
     actions = [x for x in lines if "index" in x]
     assert all(a["index"]["_index"] == "tweets" and a["index"]["_id"].isdigit() for a in actions)
 
