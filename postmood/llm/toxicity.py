@@ -1,19 +1,21 @@
 """Toxic documents by a support vector machine over a subsequence string kernel.
 
-Two words are alike if they share subsequences of three letters, also with gaps,
-which weigh less the longer they are.  So an insult is recognised with letters
-inserted, left out or in another ending.  Punctuation inside words is dropped,
-and letters standing alone are joined, before words are compared.
-
-The machine is trained on words of labelled sentences, with the Nyström method:
-words are described by their likeness to a few landmark words.  As the kernel's
+Texts are read in spans of one or two words.  Two spans are alike if they share
+subsequences of three letters, also with gaps, which weigh less the longer they
+are.  So an insult is recognised with letters inserted, left out or in another
+ending, and a phrase by the letters where its words meet.  Punctuation inside
+words is dropped, and letters standing alone are joined, before spans are compared.
+
+The machine is trained on spans of labelled sentences, with the Nyström method:
+spans are described by their likeness to a few landmark spans.  As the kernel's
 subsequences can be listed, the trained machine folds into one weight for each
-subsequence, and whole texts are scored by looking these up.  A sentence is as
-toxic as its worst word, and a document as its worst sentence.
+subsequence, and whole texts are scored by looking these up.  A document is as
+toxic as its worst span.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,13 +26,13 @@ from pyspark.sql import types as T
 
 from postmood.llm import textbytes
 from postmood.llm.labels import fitting_sample, fold
-from postmood.llm.tables import corpus_table
+from postmood.llm.tables import corpus_table, keep_table
 
-#: Labelled documents of each class that the machine is fitted on, and landmark words.
+#: Labelled documents of each class that the machine is fitted on, and landmark spans.
 DOCS_PER_CLASS, LANDMARKS = 4000, 500
-#: An insult stands in at least so many places, and in this many for each toxic text.
-PLACES, PLACES_PER_TEXT = 3, 0.02
-#: Times that the machine is trained again with the words of clean texts that it took for insults.
+#: Log-likelihood ratios from which spans are examples of toxic ones; labelled texts kept from training tell which is best.
+EVIDENCE = (4.0, 8.0, 14.0)
+#: Times that the machine is trained again with the spans of clean texts that it took for toxic ones.
 CORRECTIONS = 3
 #: Weight of one skipped letter.
 GAP = 0.5
@@ -53,7 +55,7 @@ _CODES = _letter_codes()
 
 
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Letter codes with one space at least before each word; starts, ends and rows of the words."""
+    """Letter codes with one space before each word; starts, ends and rows of the words."""
     codes = np.insert(_CODES[data], offsets[:-1], 0)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets) + 1)
     keep = codes != _DROPPED
@@ -68,24 +70,30 @@ def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         np.add.at(marks, ends[joined], 1)
         np.add.at(marks, starts[joined + 1], -1)
         keep = np.cumsum(marks[:-1]) == 0
-    return codes, starts, ends, rows[starts]
+    rows, lengths = rows[starts], ends - starts
+    solid = codes > 0
+    ends = np.cumsum(lengths + 1)
+    return codes[solid | np.append(solid[1:], False)], ends - lengths, ends, rows
 
 
 def word_norms(lengths: np.ndarray) -> np.ndarray:
-    """Length of a word's vector of subsequences, with the space before it as first letter."""
+    """Length of a span's vector of subsequences, with the space before it as first letter."""
     return np.sqrt(np.maximum(sum(w * w * np.maximum(lengths + 1 - b, 0) for _, b, w in _STEPS), 1e-9))
 
 
-def subsequences(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """(positions, subsequence numbers, weight) for every gap pattern; a subsequence lies within one word."""
+def subsequences(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, reach: np.ndarray):
+    """(positions, last positions, subsequence numbers, weight) for every gap pattern.
+
+    A subsequence starts in a word, or the space before it, and ends before the word's ``reach``.
+    """
     room = np.zeros(len(codes), np.int64)
     lengths = ends - starts + 1
     inside = np.repeat(starts - 1 - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-    room[inside] = np.repeat(ends, lengths) - inside
+    room[inside] = np.repeat(reach, lengths) - inside
     wide = codes.astype(np.int32)
     for a, b, weight in _STEPS:
         at = np.flatnonzero(room > b)
-        yield at, (wide[at] << 12) | (wide[at + a] << 6) | wide[at + b], weight
+        yield at, at + b, (wide[at] << 12) | (wide[at + a] << 6) | wide[at + b], weight
 
 
 @dataclass
@@ -96,44 +104,52 @@ class ToxicityModel:
     offset: float = 0.0
 
     def worst(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        """Margin and letter codes of each text's most insulting word; -10 without words."""
+        """Margin and letter codes of each text's most toxic span; -10 without words."""
         codes, starts, ends, rows = plain_words(data, offsets)
-        out, words = np.full(len(offsets) - 1, -10.0), [b""] * (len(offsets) - 1)
+        out, spans = np.full(len(offsets) - 1, -10.0), [b""] * (len(offsets) - 1)
         if len(starts):
-            sums = np.zeros(len(codes), np.float32)
-            for at, numbers, weight in subsequences(codes, starts, ends):
-                sums[at] += weight * self.weights[numbers]
-            margins = np.add.reduceat(sums, starts - 1) / word_norms(ends - starts) + self.bias
+            paired = np.append(rows[1:] == rows[:-1], False)
+            reach = np.where(paired, np.append(ends[1:], 0), ends)
+            own, onward = np.zeros(len(codes), np.float32), np.zeros(len(codes), np.float32)
+            word_end = np.repeat(ends, ends - starts + 1)
+            for at, last, numbers, weight in subsequences(codes, starts, ends, reach):
+                found = weight * self.weights[numbers]
+                onward[at] += found
+                own[at] += found * (last < word_end[at])
+            own, onward = np.add.reduceat(own, starts - 1), np.add.reduceat(onward, starts - 1)
+            alone = own / word_norms(ends - starts) + self.bias
+            pairs = np.where(paired, (onward + np.append(own[1:], 0)) / word_norms(reach - starts) + self.bias, -np.inf)
+            margins = np.maximum(alone, pairs)
             order = np.lexsort((margins, rows))
             last = order[np.flatnonzero(np.diff(rows[order], append=-1))]
             out[rows[last]] = margins[last]
             for k in last.tolist():
-                words[rows[k]] = codes[starts[k]:ends[k]].tobytes()
-        return out, words
+                spans[rows[k]] = codes[starts[k]:(reach if pairs[k] > alone[k] else ends)[k]].tobytes()
+        return out, spans
 
     def chances(self, worst: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
 
 
-def _vectors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers, subsequence numbers and weights of all words' normalised vectors."""
-    offsets = np.cumsum([0, *map(len, words)])
-    codes = np.insert(np.frombuffer(b"".join(words), np.uint8), offsets[:-1], 0)
-    starts = offsets[:-1] + np.arange(len(words)) + 1
+def _vectors(spans: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Span numbers, subsequence numbers and weights of all spans' normalised vectors."""
+    offsets = np.cumsum([0, *map(len, spans)])
+    codes = np.insert(np.frombuffer(b"".join(spans), np.uint8), offsets[:-1], 0)
+    starts = offsets[:-1] + np.arange(len(spans)) + 1
     ends = starts + np.diff(offsets)
     norms = word_norms(ends - starts)
     found = [(np.searchsorted(starts - 1, at, "right") - 1, numbers, weight)
-             for at, numbers, weight in subsequences(codes, starts, ends)]
+             for at, _, numbers, weight in subsequences(codes, starts, ends, ends)]
     owner = np.concatenate([f[0] for f in found])
     values = np.concatenate([np.full(len(f[0]), f[2]) for f in found]) / norms[owner]
     return owner, np.concatenate([f[1] for f in found]), values.astype(np.float32)
 
 
-def train_words(insults: list[bytes], mistaken: list[bytes], common: list[bytes], landmarks: int = LANDMARKS, steps: int = 300,
+def train_spans(insults: list[bytes], mistaken: list[bytes], common: list[bytes], landmarks: int = LANDMARKS, steps: int = 300,
                 penalty: float = 1e-4, rate: float = 0.05) -> ToxicityModel:
-    """Support vector machine on insults against words that resemble them and common words, as letter codes.
+    """Support vector machine on toxic spans against clean ones that resemble them and common ones, as letter codes.
 
-    The three lists weigh the same; each has the most telling words first.
+    The three lists weigh the same; each has the most telling spans first.
     """
     others = mistaken + common
     chosen = insults[:landmarks // 2] + others[:landmarks - len(insults[:landmarks // 2])]
@@ -147,9 +163,9 @@ def train_words(insults: list[bytes], mistaken: list[bytes], common: list[bytes]
     likeness = np.zeros((len(words), len(chosen)), np.float32)
     for lo in range(0, len(words), 1000):
         owner, numbers, values = _vectors(words[lo:lo + 1000])
-        own = np.zeros((min(1000, len(words) - lo), len(table)), np.float32)
-        np.add.at(own, (owner, place_of[numbers]), values)
-        likeness[lo:lo + 1000] = own @ table
+        order = np.argsort(owner, kind="stable")
+        filled, first = np.unique(owner[order], return_index=True)
+        likeness[lo + filled] = np.add.reduceat(table[place_of[numbers[order]]] * values[order, None], first)
     among = likeness[[*range(len(insults[:landmarks // 2])), *range(len(insults), len(insults) + len(chosen)
                                                                     - len(insults[:landmarks // 2]))]]
     values, vectors = np.linalg.eigh((among + among.T) / 2)
@@ -169,67 +185,95 @@ def train_words(insults: list[bytes], mistaken: list[bytes], common: list[bytes]
     return ToxicityModel((table @ (root @ weights)).astype(np.float32)[place_of], float(bias))
 
 
+def span_counts(sentences: DataFrame) -> DataFrame:
+    """(span, toxic, clean): how many of the (label, text) sentences of each kind have a span of one or two words."""
+    def read(batches):
+        for batch in batches:
+            for lo, hi, data, offsets in textbytes.slices(batch.column(1)):
+                codes, starts, ends, rows = plain_words(data, offsets)
+                text, kinds = codes.tobytes(), batch.column(0).slice(lo, hi - lo).to_pylist()
+                starts, ends, rows = starts.tolist(), ends.tolist(), rows.tolist()
+                found = {(r, text[a:b]) for r, a, b in zip(rows, starts, ends) if b - a > 1}
+                found.update((r, text[a:b]) for r, after, a, b in zip(rows, rows[1:], starts, ends[1:]) if r == after)
+                counts = Counter((kinds[r], span) for r, span in found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k[1] for k in counts], pa.binary()),
+                     *(pa.array([n if k[0] == kind else 0 for k, n in counts.items()], pa.int64()) for kind in (1, 0))],
+                    ["span", "toxic", "clean"])
+
+    return (sentences.mapInArrow(read, "span binary, toxic long, clean long")
+            .groupBy("span").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+
+
+def _missed(margins: np.ndarray, toxic: np.ndarray, edge: float) -> float:
+    """Share of toxic texts up to the edge and of clean ones above it."""
+    return float((margins[toxic] <= edge).mean() + (margins[~toxic] > edge).mean())
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic") -> ToxicityModel | None:
     """A model from (key, label 0 or 1) and the texts; None unless both classes have texts with words.
 
-    Words that stand in several places of labelled toxic texts and that clean ones
-    lack are taken for insults.  Places are told apart by the word before, so words
-    of a passage that was copied from text to text count once.  The sampled documents' worst words then set the scale of scores.
+    Every sentence has its text's label, and counts once however often it was
+    copied.  Spans that toxic sentences have more often than chance explains are
+    the toxic examples.  How sure that must be, and how often to correct the
+    machine, is chosen on a quarter of the labelled texts that it is not trained on.
     """
     labels = labels.where(F.col(label_col).isNotNull() & F.col(key_col).isNotNull())
     chosen = fitting_sample(labels, label_col, key_col, DOCS_PER_CLASS).groupBy(key_col).agg(F.max(label_col).alias("label"))
-    sample = docs.join(F.broadcast(chosen), key_col).select("label", F.col(text_col).cast("string").alias("text"))
-
-    def read(batches):
-        for batch in batches:
-            for lo, hi, data, offsets in textbytes.slices(batch.column(1)):
-                codes, starts, ends, rows = plain_words(data, offsets)
-                text, kinds = codes.tobytes(), batch.column(0).slice(lo, hi - lo).to_pylist()
-                words = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-                used = sorted({(kinds[r], word, before) for r, word, before in zip(rows.tolist(), words, [b"", *words])
-                               if len(word) > 1})
-                yield pa.RecordBatch.from_arrays([pa.array([u[0] for u in used], pa.int64()),
-                                                  *(pa.array([u[k] for u in used], pa.binary()) for k in (1, 2))],
-                                                 ["label", "word", "before"])
-
-    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    if not (sizes.get(0) and sizes.get(1)):
+    sample = keep_table(docs.join(F.broadcast(chosen), key_col).select(
+        F.col("label").cast("long").alias("label"), F.col(text_col).cast("string").alias("text"),
+        (F.pmod(F.xxhash64(key_col, F.lit("choice")), F.lit(4)) == 0).alias("apart")), "toxicity-sample")
+    sizes = {(r["label"], r["apart"]): r["count"] for r in sample.groupBy("label", "apart").count().collect()}
+    split = all(sizes.get((label, apart)) for label in (0, 1) for apart in (True, False))
+    sentences = (sample.where(~F.col("apart") | F.lit(not split))
+                 .select("label", F.explode(F.split("text", r"[.!?]+\s+|\n+")).alias("text")).distinct())
+    counts = keep_table(span_counts(sentences), "toxicity-spans")
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
+    if not (total["toxic"] and total["clean"]):
         return None
-    words = (sample.select(F.col("label").cast("long"), "text").mapInArrow(read, "label long, word binary, before binary")
-             .distinct().groupBy("word").agg((F.count_if(F.col("label") == 1) / sizes[1]).alias("toxic"),
-                                  (F.count_if(F.col("label") == 0) / sizes[0]).alias("clean")))
-    telling = (F.length("word") > 2) & (F.col("toxic") > 20 * F.col("clean")) & (F.col("toxic") >= max(PLACES_PER_TEXT, PLACES / sizes[1]))
-    insults = [bytes(r[0]) for r in words.where(telling).orderBy(F.desc("toxic"), "word").limit(1000).collect()]
-    others = [bytes(r[0]) for r in words.where(F.col("clean") >= F.col("toxic")).orderBy(F.desc("clean"), "word")
+    share = total["toxic"] / (total["toxic"] + total["clean"])
+    both = F.col("toxic") + F.col("clean")
+    evidence = (F.col("toxic") * F.log(F.col("toxic") / (both * share))
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0.0))
+    telling = (counts.where(F.col("toxic") > both * share).select("span", evidence.alias("evidence"))
+               .orderBy(F.desc("evidence"), "span").limit(2000).collect())
+    others = [bytes(r[0]) for r in counts.where(F.col("toxic") <= both * share).orderBy(F.desc("clean"), "span")
               .limit(4000).collect()]
-    if not insults or not others:
+    if not telling or not others:
         return None
 
-    def judge(model: ToxicityModel) -> list[tuple[float, int, bytes]]:
+    def judge(model: ToxicityModel) -> list[tuple[float, int, bool, bytes]]:
         def read(batches):
             for batch in batches:
                 for lo, hi, data, offsets in textbytes.slices(batch.column(1)):
-                    margins, words = model.worst(data, offsets)
-                    yield pa.RecordBatch.from_arrays([pa.array(margins), batch.column(0).slice(lo, hi - lo),
-                                                      pa.array(words, pa.binary())], ["worst", "label", "word"])
-        return sorted((r[0], r[1], bytes(r[2])) for r in sample.select(F.col("label").cast("long"), "text")
-                      .mapInArrow(read, "worst double, label long, word binary").collect())
-
-    mistaken: list[bytes] = []
-    for _ in range(CORRECTIONS):
-        rows = judge(train_words(insults, mistaken, others))
-        mistaken = list(dict.fromkeys([w for m, label, w in reversed(rows) if label == 0 and len(w) > 1 and m > -1] + mistaken))
-    model = train_words(insults, mistaken, others)
-    rows = judge(model)
-    margins, toxic = np.array([r[0] for r in rows]), np.array([r[1] for r in rows]) == 1
-    # Halfway between the classes where fewest are on the wrong side, each class counting the same.
-    missed = np.cumsum(toxic) / toxic.sum() + 1 - np.cumsum(~toxic) / (~toxic).sum()
-    cut = int(missed.argmin())
-    edge = (margins[cut] + margins[min(cut + 1, len(margins) - 1)]) / 2
-    model.slope = 4.0 / max(0.1, float(margins[toxic].mean() - edge))
-    model.offset = -model.slope * float(edge)
-    return model
+                    margins, spans = model.worst(data, offsets)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(margins), *(batch.column(k).slice(lo, hi - lo) for k in (0, 2)), pa.array(spans, pa.binary())],
+                        ["worst", "label", "apart", "span"])
+        return sorted((r[0], r[1], r[2], bytes(r[3])) for r in
+                      sample.mapInArrow(read, "worst double, label long, apart boolean, span binary").collect())
+
+    best = None
+    for count in sorted({max(1, sum(r["evidence"] >= level for r in telling)) for level in EVIDENCE}):
+        insults, mistaken = [bytes(r["span"]) for r in telling[:count]], []
+        for step in range(CORRECTIONS + 1):
+            model = train_spans(insults, mistaken, others)
+            rows = judge(model)
+            margins, toxic = np.array([r[0] for r in rows]), np.array([r[1] for r in rows]) == 1
+            # Halfway between the classes where fewest are on the wrong side, each class counting the same.
+            missed = np.cumsum(toxic) / toxic.sum() + 1 - np.cumsum(~toxic) / (~toxic).sum()
+            cut = int(missed.argmin())
+            edge = float(margins[cut] + margins[min(cut + 1, len(margins) - 1)]) / 2
+            unseen = np.array([r[2] or not split for r in rows])
+            quality = _missed(margins[unseen], toxic[unseen], edge), float(missed[cut])
+            if best is None or quality < best[0]:
+                model.slope = 4.0 / max(0.1, float(margins[toxic].mean() - edge))
+                model.offset = -model.slope * edge
+                best = quality, model
+            mistaken = list(dict.fromkeys([w for m, label, apart, w in reversed(rows) if label == 0 and len(w) > 1 and m > -1
+                                           and not (apart and split)] + mistaken))
+    return best[1]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:

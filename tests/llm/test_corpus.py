@@ -119,6 +119,24 @@ def test_classifiers_without_anything_to_learn_from(docs, spark):
     assert language.identify_languages(docs, language.fit_languages(docs.limit(0))).where("language = 'und'").count() == n
 
 
+def test_toxic_spans_are_learned_from_few_labelled_texts(spark):
+    """Made-up insults, each in a few texts and always after the same word; one stands in clean texts too."""
+    draw = random.Random(3)
+    letters = "bdfgklmprtvz"
+    insults = ["".join(draw.choice(letters) + draw.choice("ou") for _ in range(4)) for _ in range(12)]
+    plain = ["".join(draw.choice("hnsctw") + draw.choice("aei") for _ in range(3)) for _ in range(300)]
+    rows = []
+    for k in range(480):
+        words = [draw.choice(plain) for _ in range(30)]
+        if k % 2 or k % 40 == 0:
+            words[10:12] = ["you", insults[k // 2 % 12 if k % 2 else 0]]
+        rows.append((k, " ".join(words), k % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.where("doc_id < 360").select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(docs.where("doc_id >= 360 and doc_id % 40 <> 0"), model).collect()
+    assert sum((r.score >= 0.5) == (r.doc.toxic == 1) for r in found) >= 0.95 * len(found)
+
+
 def test_repeated_passages_equal_a_plain_search(spark):
     draw = random.Random(7)
     line = "".join(draw.choice("abcd é") for _ in range(70))
