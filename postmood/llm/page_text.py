@@ -31,17 +31,19 @@ _TOKEN = re.compile(
 _CONTAINERS = set("html body main article section div nav header footer aside form ul ol dl table figure fieldset details "
                   "dialog menu blockquote".split())
 _BLOCKS = _CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr pre hr address caption figcaption summary".split())
-#: Elements, and words in class names or ids, that mark what is not the article.
+#: Elements, and whole class names, ids or roles, that mark what is not the article.
 _ASIDE = set("nav header footer aside form menu dialog select button".split())
-_ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal"
+_ASIDE_NAME = re.compile(r"(?:^|\s)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal"
                          r"|nav\w*|menu|breadcrumbs?|sidebar|side|header|footer|comments?|replies|respond|share|social|related"
-                         r"|newsletter|subscribe|widget)(?=$|[\s_-])", re.I)
+                         r"|newsletter|subscribe|widget)(?=$|\s)", re.I)
+#: Elements that are no article however much of the page's text they hold.
+_FRAME = re.compile(r"!(?:nav|header|footer|menu|select|button)[./]")
 _NAME = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _CONTENT = re.compile(r"/(?:article|main)[./]")
 
 
 def _container(tag: str, attributes: str) -> str:
-    """Name of a container in paths; a leading ! marks one that is never part of the article."""
+    """Name of a container in paths; a leading ! marks one that seems to be no part of the article."""
     names = {k.lower(): v.strip("\"'") for k, v in _NAME.findall(attributes)} if attributes.strip() else {}
     apart = tag in _ASIDE or any(_ASIDE_NAME.search(v) for v in names.values())
     kind = ".".join([tag, *sorted(re.sub(r"[/\d]+", "", names.get("class", "")).split())])
@@ -87,6 +89,28 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str]]]:
     return opened, blocks
 
 
+def article_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks that may be the article's: those outside marked containers.
+
+    The mark does not count for a container that holds the page's only article
+    or main element or, where there is none, most of the page's text.
+    """
+    if not any("!" in path for path, _ in blocks):
+        return blocks
+    content = [b for b in blocks if _CONTENT.search(b[0])]
+    held: dict[str, int] = defaultdict(int)
+    if not any("!" not in path for path, _ in content):
+        for path, text in content or blocks:
+            for mark in re.finditer("!", path):
+                outer = path[:path.index("/", mark.start()) + 1]
+                if _CONTENT.search(path, len(outer) - 1) or not (content or _FRAME.search(outer)):
+                    held[outer] += len(text)
+    total = sum(len(text) for _, text in content or blocks)
+    wide = {path for path, n in held.items() if 2 * n > total}
+    return [(path, text) for path, text in blocks
+            if all(path[:path.index("/", mark.start()) + 1] in wide for mark in re.finditer("!", path))]
+
+
 def _text_token(path: str, text: str) -> str:
     return f"{path}={xxhash.xxh64_hexdigest(text)}"
 
@@ -97,13 +121,13 @@ def page_tokens(page: str) -> dict[str, list[int]]:
     tokens: dict[str, list[int]] = defaultdict(lambda: [0, 0])
     for path in opened:
         tokens[path][0] += 1
+    blocks = article_blocks(blocks)
     for path, text in blocks:
-        if "!" not in path:
-            while path != "/":
-                tokens[path][1] += len(text)
-                path = path[:path.rindex("/", 0, -1) + 1]
+        while path != "/":
+            tokens[path][1] += len(text)
+            path = path[:path.rindex("/", 0, -1) + 1]
     for path, text in blocks:
-        if "!" not in path and not _CONTENT.search(path):
+        if not _CONTENT.search(path):
             tokens[_text_token(path, text)][0] += 1
     return tokens
 
@@ -163,7 +187,7 @@ class Template:
     def extract(self, page: str) -> str:
         """The texts in the main container's slots; all slots of a page that lacks the container."""
         _, blocks = page_blocks(page)
-        blocks = [(p, t) for p, t in blocks if "!" not in p and _text_token(p, t) not in self.texts]
+        blocks = [(p, t) for p, t in article_blocks(blocks) if _text_token(p, t) not in self.texts]
         main = [t for p, t in blocks if _CONTENT.search(p)] or [t for p, t in blocks if p.startswith(self.main)]
         return "\n\n".join(main or [t for _, t in blocks])
 

@@ -112,6 +112,15 @@ def test_main_text_without_article_elements(spark):
     assert found == {k: f"Body {k} & more line\n\nEnd {k}" for k in range(6)} | {6: "", 7: ""}
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='with-header'", "div class='widget'", "form"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_inside_a_container_named_like_an_aside(spark, wrapper, element):
+    page = f"<body><nav>Home</nav><{wrapper}><{element}><p>A long text of page {{0}}</p></{element}></{wrapper.split()[0]}></body>"
+    rows = spark.createDataFrame([(k, "http://a.example/x", page.format(k)) for k in range(4)], "id long, url string, html string")
+    assert {r.page.id: r.text for r in page_text.extract_main_text(rows).collect()} == {
+        k: f"A long text of page {k}" for k in range(4)}
+
+
 def test_classifiers_without_anything_to_learn_from(docs, spark):
     none, n = spark.createDataFrame([], "doc_id long, quality int, toxic int"), docs.count()
     assert np.isclose(quality.score_quality(docs, quality.fit_quality(docs, none)).agg(F.sum("score")).first()[0], n / 2)
