@@ -1,16 +1,17 @@
 """Main text of web pages by deducing each site's template from its pages.
 
 Tokens of a page are its containers (elements that hold blocks, named by their
-path) and the texts outside its article.  Tokens that occur equally often on
+path) and its texts.  Tokens that occur equally often on
 every page of a site form an equivalence class.  Classes that many pages share
 are the site's template, each nested in a container of a class found before it.
-What the template leaves open are slots; the main text is the content of the
-innermost container that holds most of the text in slots.
+What the template leaves open are slots; the main text is the content of all
+slots but small ones outside the article or main element.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import defaultdict
 
@@ -24,6 +25,8 @@ from postmood.llm.tables import corpus_table, keep_table
 
 #: A class belongs to the template if at least this share of the site's pages, and this many, have its tokens.
 SHARE, PAGES = 0.3, 3
+#: A slot outside the article element is the article's too if it holds this share of the text in slots.
+SLOT = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|textarea|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -39,7 +42,7 @@ _ASIDE_NAME = re.compile(r"(?:^|\s)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|
 #: Elements that are no article however much of the page's text they hold.
 _FRAME = re.compile(r"!(?:nav|header|footer|menu|select|button)[./]")
 _NAME = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_CONTENT = re.compile(r"/(?:article|main)[./]")
+_CONTENT = re.compile(r"/(?:article|main)(?:\.[^/]*)?/")
 
 
 def _container(tag: str, attributes: str) -> str:
@@ -116,7 +119,7 @@ def _text_token(path: str, text: str) -> str:
 
 
 def page_tokens(page: str) -> dict[str, list[int]]:
-    """Every token's number of occurrences and, for containers, the characters of text that may be the article's."""
+    """Every token's number of occurrences and the characters of text in it that may be the article's."""
     opened, blocks = page_blocks(page)
     tokens: dict[str, list[int]] = defaultdict(lambda: [0, 0])
     for path in opened:
@@ -127,49 +130,65 @@ def page_tokens(page: str) -> dict[str, list[int]]:
             tokens[path][1] += len(text)
             path = path[:path.rindex("/", 0, -1) + 1]
     for path, text in blocks:
-        if not _CONTENT.search(path):
-            tokens[_text_token(path, text)][0] += 1
+        if _CONTENT.search(path):
+            continue
+        token = tokens[_text_token(path, text)]
+        token[0] += 1
+        token[1] += len(text)
     return tokens
 
 
+def _likeness_mark(tokens: dict[str, list[int]]) -> int:
+    """A number that two pages share as often as they share text: the hash of one text, drawn by length."""
+    texts = [(-math.log((xxhash.xxh64_intdigest(token) + 1) / 2 ** 64) / chars, token)
+             for token, (_, chars) in tokens.items() if "=" in token]
+    return xxhash.xxh64_intdigest(min(texts)[1]) >> 1 if texts else 0
+
+
 def site_templates(pages: DataFrame) -> DataFrame:
     """(site, classes) from (site, page): the equivalence classes that enough of a site's pages share.
 
-    Equal occurrence vectors are told by a hash over (page, count), combined by
-    exclusive or.  It is built up in every task, so a site with very many pages
-    is never gathered.
+    Copies and near copies of a page count once, so what they have in common is
+    not taken for the template.  Equal occurrence vectors are told by a hash over
+    (page, count), combined by exclusive or.  It is built up in every task, so a
+    site with very many pages is never gathered.
     """
     def read(batches):
         for batch in batches:
-            found: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
+            found: dict[tuple, tuple[int, int]] = {}
             for site, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                mark = xxhash.xxh64_intdigest(page)
-                found[site, ""][0] += 1
-                for token, (count, chars) in page_tokens(page).items():
-                    entry = found[site, token]
-                    entry[0] += 1
-                    entry[1] ^= xxhash.xxh64_intdigest(f"{mark} {count}") >> 1
-                    entry[2] += chars
+                tokens = page_tokens(page)
+                mark = _likeness_mark(tokens)
+                for token, (count, chars) in [("", (1, 0)), *tokens.items()]:
+                    known = found.get((site, token, mark), (0, 0))
+                    found[site, token, mark] = max(known[0], count), max(known[1], chars)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.string()),
-                 *(pa.array([v[i] for v in found.values()], pa.int64()) for i in range(3))],
-                ["site", "token", "pages", "vector", "chars"])
-
-    tokens = (pages.mapInArrow(read, "site string, token string, pages long, vector long, chars long")
-              .groupBy("site", "token").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"),
-                                            F.sum("chars").alias("chars")).where(F.col("pages") >= PAGES))
+                [*(pa.array([k[i] for k in found], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))),
+                 *(pa.array([v[i] for v in found.values()], pa.int64()) for i in range(2))],
+                ["site", "token", "mark", "count", "chars"])
+
+    tokens = (pages.mapInArrow(read, "site string, token string, mark long, count long, chars long")
+              .groupBy("site", "token", "mark").agg(F.max("count").alias("count"), F.max("chars").alias("chars"))
+              .groupBy("site", "token").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("mark", "count")).alias("vector"),
+                                            F.sum("chars").alias("chars"), F.max("count").alias("most"))
+              .where(F.col("pages") >= PAGES))
     tokens = keep_table(tokens, "site-tokens")
     sizes = tokens.where("token = ''").select("site", F.col("pages").alias("site_pages"))
     return (tokens.where("token <> ''").join(sizes, "site").where(F.col("pages") >= SHARE * F.col("site_pages"))
-            .groupBy("site", "vector", "pages").agg(F.collect_list(F.struct("token", "chars")).alias("tokens"))
+            .groupBy("site", "vector", "pages").agg(F.collect_list(F.struct("token", "chars", "most")).alias("tokens"))
             .groupBy("site").agg(F.collect_list(F.struct("pages", "tokens")).alias("classes")))
 
 
+def _outer(path: str) -> list[str]:
+    """The path and those of all containers around it."""
+    return [path[:at.end()] for at in re.finditer("/", path)][1:]
+
+
 class Template:
-    """Nested classes of a site: its containers, its fixed texts, and where the main text is."""
+    """Nested classes of a site: its containers, its fixed texts, and the characters that its slots hold."""
 
     def __init__(self, classes: list[dict]):
-        self.containers, self.texts, chars = {"/"}, set(), {}
+        self.containers, self.texts, self.chars, self.repeated = {"/"}, set(), {}, set()
         for group in sorted(classes, key=lambda c: -c["pages"]):
             for token in sorted(group["tokens"], key=lambda t: len(t["token"])):
                 path, _, text = token["token"].partition("=")
@@ -178,18 +197,39 @@ class Template:
                     continue
                 if not text:
                     self.containers.add(path)
-                    chars[path] = token["chars"]
+                    self.chars[path] = self.chars.get(path, 0) + token["chars"]
+                    if token["most"] > 1:
+                        self.repeated.add(path)
                 elif len(group["tokens"]) > 1:
                     self.texts.add(token["token"])
-        most = max(chars.values(), default=0)
-        self.main = max((p for p, n in chars.items() if n and 2 * n > most), key=lambda p: (p.count("/"), p), default="/")
+                    for path in _outer(path):
+                        self.chars[path] = self.chars.get(path, 0) - token["chars"]
 
     def extract(self, page: str) -> str:
-        """The texts in the main container's slots; all slots of a page that lacks the container."""
+        """The texts in the article's slots.
+
+        An article or main element that stands once on a page and has most of the
+        slots' text is a hint: small slots outside it are no part of the article.
+        """
         _, blocks = page_blocks(page)
         blocks = [(p, t) for p, t in article_blocks(blocks) if _text_token(p, t) not in self.texts]
-        main = [t for p, t in blocks if _CONTENT.search(p)] or [t for p, t in blocks if p.startswith(self.main)]
-        return "\n\n".join(main or [t for _, t in blocks])
+        if any(_CONTENT.search(p) for p, _ in blocks):
+            return "\n\n".join(t for p, t in blocks if _CONTENT.search(p))
+        own: dict[str, int] = defaultdict(int)
+        for path, text in blocks:
+            for outer in _outer(path) or ["/"]:
+                own[outer] += len(text)
+        total, all_own = max(self.chars.values(), default=0), sum(len(t) for _, t in blocks)
+
+        def share(path: str) -> float:
+            return self.chars[path] / total if total > 0 and path in self.chars else own[path] / all_own
+
+        homes = tuple(p for p in own if _CONTENT.fullmatch(p, p.rindex("/", 0, -1) if p != "/" else 0)
+                      and p not in self.repeated and share(p) > 0.5)
+        around = {outer for home in homes for outer in _outer(home)}
+        loose = {p: sum(len(t) for q, t in blocks if q == p) / all_own for p in around.intersection(p for p, _ in blocks)}
+        return "\n\n".join(t for p, t in blocks if not homes or p.startswith(homes)
+                           or (loose[p] if p in loose else share(p)) >= SLOT)
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

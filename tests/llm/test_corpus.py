@@ -121,6 +121,20 @@ def test_main_text_inside_a_container_named_like_an_aside(spark, wrapper, elemen
         k: f"A long text of page {k}" for k in range(4)}
 
 
+def main_texts(spark, pages):
+    rows = spark.createDataFrame([(k, "http://a.example/x", page) for k, page in enumerate(pages)], "id long, url string, html string")
+    return [r.text.split("\n\n") for r in sorted(page_text.extract_main_text(rows).collect(), key=lambda r: r.page.id)]
+
+
+def test_copies_and_divided_articles_keep_their_text(spark):
+    """Invented pages: near half of them copies, and each article in two containers."""
+    page = ("<body><div>Same on all</div><div class=a><p>First part of article {0}, the longer one of both<p>More of {0}</div>"
+            "<div class=b><ul><li>Second part of {0}</ul></div></body>")
+    kinds = [*range(8), *[9] * 6]
+    assert main_texts(spark, [page.format(k) for k in kinds]) == [
+        [f"First part of article {k}, the longer one of both", f"More of {k}", f"Second part of {k}"] for k in kinds]
+
+
 def test_classifiers_without_anything_to_learn_from(docs, spark):
     none, n = spark.createDataFrame([], "doc_id long, quality int, toxic int"), docs.count()
     assert np.isclose(quality.score_quality(docs, quality.fit_quality(docs, none)).agg(F.sum("score")).first()[0], n / 2)
