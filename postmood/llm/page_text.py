@@ -130,8 +130,6 @@ def page_tokens(page: str) -> dict[str, list[int]]:
             tokens[path][1] += len(text)
             path = path[:path.rindex("/", 0, -1) + 1]
     for path, text in blocks:
-        if _CONTENT.search(path):
-            continue
         token = tokens[_text_token(path, text)]
         token[0] += 1
         token[1] += len(text)
@@ -213,8 +211,6 @@ class Template:
         """
         _, blocks = page_blocks(page)
         blocks = [(p, t) for p, t in article_blocks(blocks) if _text_token(p, t) not in self.texts]
-        if any(_CONTENT.search(p) for p, _ in blocks):
-            return "\n\n".join(t for p, t in blocks if _CONTENT.search(p))
         own: dict[str, int] = defaultdict(int)
         for path, text in blocks:
             for outer in _outer(path) or ["/"]:

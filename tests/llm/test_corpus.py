@@ -126,6 +126,16 @@ def main_texts(spark, pages):
     return [r.text.split("\n\n") for r in sorted(page_text.extract_main_text(rows).collect(), key=lambda r: r.page.id)]
 
 
+def test_template_decides_inside_article_elements(spark):
+    """Invented pages: a notice inside main on each of them, and bodies outside the article elements of teaser cards."""
+    body = "One long invented sentence of page {0} that goes on for a while. " * 3
+    inside = [f"<body><main><p>Share this page<p>{body}</main><div>{{0}} views</div></body>".format(k) for k in range(8)]
+    assert main_texts(spark, inside) == [[body.format(k).strip()] for k in range(8)]
+    cards = [f"<body><div class=text><p>{body}</div><article>Card {{0}}</article><article>Card x{{0}}</article></body>".format(k)
+             for k in range(8)]
+    assert all(body.format(k).strip() in found for k, found in enumerate(main_texts(spark, cards)))
+
+
 def test_copies_and_divided_articles_keep_their_text(spark):
     """Invented pages: near half of them copies, and each article in two containers."""
     page = ("<body><div>Same on all</div><div class=a><p>First part of article {0}, the longer one of both<p>More of {0}</div>"
