@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, tables_dir) and returns a table that is written
 as Parquet before the next one starts, so a failure repeats one stage at most.
 
-1. Language: documents whose language cannot be told (no text, no letters) go.
+1. Language: documents without letters or in no language that the labelled ones have go.
 2. Near duplicates: one document of each group stays.
 3. Decontamination: documents holding passages of the benchmark go.
 4. Mixing: small sources are read again, up to a limit, to flatten the mix.
@@ -20,8 +20,14 @@ from postmood.llm.tables import corpus_table, keep_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognisable language; the network learns from the documents' own language column."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
+    """Documents with a recognisable language; the network learns from the documents' own language column.
+
+    Where that column is empty there is nothing to learn from, and all documents with letters stay.
+    """
+    network = language.fit_languages(docs, reject=True)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, network)
     return found.where(F.col("language") != language.UNDETERMINED).select("doc.*")
 
 

@@ -42,6 +42,7 @@ class ByteNetwork:
     filter_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    doubt: float = 0.0  # by how much the undetermined class must lead, if there is one
 
     @classmethod
     def fresh(cls, languages: list[str], seed: int = 7) -> ByteNetwork:
@@ -115,9 +116,34 @@ def text_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return windows * (np.arange(WINDOW) < (offsets[rows + 1] - at)[:, None]), rows
 
 
+def noise_windows(windows: np.ndarray, count: int, seed: int = 3) -> np.ndarray:
+    """Windows in no language: bytes of real ones in random order, random letters with and without spaces, other scripts."""
+    draw = np.random.default_rng(seed)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
+    code = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
+    out = np.empty((count, WINDOW), np.uint8)
+    for k in range(count):
+        if k % 4 == 0:
+            out[k] = draw.permutation(windows[draw.integers(len(windows))])
+        elif k % 4 == 1:
+            out[k] = np.where(draw.random(WINDOW) < draw.choice([0.0, 0.1, 0.2]), 32, draw.choice(letters, WINDOW))
+        elif k % 4 == 2:
+            out[k] = draw.choice(code, WINDOW)
+        else:
+            first = draw.choice([0x3B1, 0x430, 0x5D0, 0x627, 0x915, 0xE01, 0x3042, 0x4E00, 0xAC00])
+            text = "".join(" " if x < 0.15 else chr(first + int(x * 25)) for x in draw.random(WINDOW))
+            out[k] = np.frombuffer(text.encode()[:WINDOW], np.uint8)
+    return out
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id",
-                  docs_per_language: int = DOCS_PER_LANGUAGE) -> ByteNetwork | None:
-    """A network fitted on random windows of a sample of ``labelled``; None without any labelled text."""
+                  docs_per_language: int = DOCS_PER_LANGUAGE, reject: bool = False) -> ByteNetwork | None:
+    """A network fitted on random windows of a sample of ``labelled``; None without any labelled text.
+
+    With ``reject`` it also learns to tell texts in no known language, which are
+    undetermined then.  They must look less like a language than all but one in
+    a thousand labelled windows, whole or cut short.
+    """
     sample = fitting_sample(labelled.where(F.col(text_col).isNotNull()), lang_col, key_col, docs_per_language)
 
     def read(batches):
@@ -138,9 +164,23 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         return None
     rows.sort()
     languages = sorted({r["lang"] for r in rows})
-    network = ByteNetwork.fresh(languages)
     windows = np.frombuffer(b"".join(r["window"] for r in rows), np.uint8).reshape(-1, WINDOW)
-    network.fit(windows, np.array([languages.index(r["lang"]) for r in rows]))
+    labels = np.array([languages.index(r["lang"]) for r in rows])
+    if not reject:
+        network = ByteNetwork.fresh(languages)
+        network.fit(windows, labels)
+        return network
+    if UNDETERMINED not in languages:
+        languages.append(UNDETERMINED)
+    other = languages.index(UNDETERMINED)
+    noise = noise_windows(windows, max(100, len(windows) // max(1, len(languages) - 1)))
+    network = ByteNetwork.fresh(languages)
+    network.fit(np.concatenate((windows, noise)), np.append(labels, np.full(len(noise), other)))
+    known = windows[labels != other]
+    if len(known):
+        short = known * (np.arange(WINDOW) < np.random.default_rng(9).integers(8, WINDOW, len(known))[:, None])
+        logs = network.log_probabilities(np.concatenate((known, short.astype(np.uint8))))
+        network.doubt = max(0.0, float(np.quantile(logs[:, other] - np.delete(logs, other, 1).max(axis=1), 0.999)))
     return network
 
 
@@ -169,6 +209,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, text_col: s
                 logs = np.zeros((hi - lo, len(network.languages)))
                 np.add.at(logs, rows, network.log_probabilities(windows))
                 logs /= np.maximum(np.bincount(rows, minlength=hi - lo), 1)[:, None]
+                if UNDETERMINED in network.languages and len(network.languages) > 1:
+                    logs[:, network.languages.index(UNDETERMINED)] -= network.doubt
                 best, empty = logs.argmax(axis=1), np.diff(offsets) == 0
                 chances = np.exp(logs)
                 names += [UNDETERMINED if e else network.languages[k] for k, e in zip(best, empty)]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from postmood.llm import (decontamination, fingerprints, language, mixing, near_duplicates, page_text, quality, repeats, sharding,
                           toxicity)
 
@@ -170,6 +171,19 @@ def test_toxic_spans_are_learned_from_few_labelled_texts(spark):
     assert sum((r.score >= 0.5) == (r.doc.toxic == 1) for r in found) >= 0.95 * len(found)
 
 
+def test_language_stage_drops_only_texts_in_no_language(spark):
+    """Invented texts of common words, and made-up random letters."""
+    draw = random.Random(6)
+    common = ["the", "house", "and", "river", "with", "morning", "people", "under", "which", "light", "there", "small", "garden", "of"]
+    rows = [(k, " ".join(draw.choice(common) for _ in range(60)), "en") for k in range(200)]
+    rows += [(k, "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400)), None) for k in range(200, 220)]
+    docs = spark.createDataFrame([*rows, (220, "12 34", None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == set(range(200))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 220
+
+
 def test_repeated_passages_equal_a_plain_search(spark):
     draw = random.Random(7)
     line = "".join(draw.choice("abcd é") for _ in range(70))
