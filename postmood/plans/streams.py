@@ -10,7 +10,12 @@ session's checkpoint root unless a location is given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from postmood.functions.fields import ingest_timestamp
 from postmood.plans.archive import ARCHIVE_SCORED_CTE as _ARCHIVE_SCORED_CTE
@@ -25,7 +30,8 @@ from postmood.sources import tables
 from postmood.streaming.fanout import FanOut, live_version
 from postmood.streaming.live import LIVE_TRIGGER, LiveSentimentJob, live_scored
 from postmood.streaming.runner import run_to_completion, run_until_idle, with_trigger
-from postmood.streaming.stateful import dedupe_first_delivery, keyword_totals, open_windows, windowed_sentiment
+from postmood.streaming.stateful import (first_deliveries, hourly_first_sentiment, keyword_totals, open_windows,
+                                         windowed_sentiment)
 from postmood.streaming.topic import TOPIC_TRIGGER, TopicSentimentJob
 
 
@@ -81,13 +87,18 @@ def stream_model(spark: SparkSession, tables_dir: str, model_path: str | None):
 
 
 def run_live(spark: SparkSession, tables_dir: str, run_dir: str, landing: str | None = None,
-             model_path: str | None = None) -> FanOut:
-    """Run the live sentiment stream over what has landed; returns its sink locations."""
+             model_path: str | None = None, once_per_status: bool = False,
+             trigger: str | None = LIVE_TRIGGER) -> FanOut:
+    """Run the live sentiment stream over what has landed; returns its sink locations.
+
+    Without a ``trigger`` interval the micro-batches follow each other at once.
+    """
     fan_out = FanOut(json_root=f"{run_dir}/json", index_root=f"{run_dir}/index")
     job = LiveSentimentJob(model=stream_model(spark, tables_dir, model_path),
                            keywords=tracked_keywords(spark, tables_dir),
-                           fan_out=fan_out, checkpoint=f"{run_dir}/checkpoint")
-    run_until_idle(job.start(_statuses(spark, tables_dir, landing), trigger=LIVE_TRIGGER))
+                           fan_out=fan_out, checkpoint=f"{run_dir}/checkpoint", once_per_status=once_per_status)
+    query = job.start(_statuses(spark, tables_dir, landing), trigger=trigger)
+    run_until_idle(query) if trigger else run_to_completion(query)
     return fan_out
 
 
@@ -97,6 +108,12 @@ def live_sentiment(spark: SparkSession, tables_dir: str, run_dir: str | None = N
     return read_json_batches(spark, fan_out.json_root)
 
 
+def first_delivery_sentiment(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The live stream with each status scored once, at its first usable delivery, so that repeats don't count."""
+    fan_out = run_live(spark, tables_dir, _run_dir(spark, "first-delivery", run_dir), once_per_status=True)
+    return read_json_batches(spark, fan_out.json_root)
+
+
 def json_batch_sink(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rows read back from every JSON batch directory of a live run."""
     return live_sentiment(spark, tables_dir, run_dir)
@@ -169,6 +186,34 @@ def windowed_sentiment_stream(spark: SparkSession, tables_dir: str, run_dir: str
     return emitted.unionByName(open_windows(spark, f"{run}/checkpoint"))
 
 
+@dataclass
+class HourlySentimentJob:
+    """Hourly sentiment of first deliveries that may land up to ``lateness`` behind the newest post.
+
+    Repeats are dropped before the hours are counted, under one watermark on
+    ``created_at``: what is older than the newest post by ``lateness`` is left
+    out, and neither ids nor hours are remembered for longer than it takes to
+    decide that.  ``run_dir`` holds the emitted hours and the checkpoint.
+    """
+    model: PipelineModel
+    keywords: Sequence[str]
+    run_dir: str
+    lateness: str = "48 hours"
+
+    def start(self, statuses: DataFrame, trigger: str | None = None) -> StreamingQuery:
+        """Start on a stream of statuses; without a trigger interval it stops after what has landed."""
+        posts = live_scored(statuses, self.keywords, self.model,
+                            once=lambda p: first_deliveries(p, self.lateness, event_time="created_at"))
+        writer = (hourly_first_sentiment(posts).writeStream.format("parquet")
+                  .option("path", f"{self.run_dir}/out").option("checkpointLocation", f"{self.run_dir}/checkpoint"))
+        return with_trigger(writer, trigger).start()
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """All hours so far, those still open included; read it while the stream is stopped."""
+        still_open = open_windows(spark, f"{self.run_dir}/checkpoint", ("posts", "positives", "late_posts"))
+        return spark.read.schema(still_open.schema).parquet(f"{self.run_dir}/out").unionByName(still_open)
+
+
 def keyword_counts_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running totals per keyword; the table after the last micro-batch."""
     run = _run_dir(spark, "keyword-counts", run_dir)
@@ -190,7 +235,7 @@ def streaming_dedupe_statuses(spark: SparkSession, tables_dir: str, run_dir: str
     """First delivery of each status id from the landed stream."""
     run = _run_dir(spark, "dedupe", run_dir)
     stream = _statuses(spark, tables_dir)
-    _sink_to_parquet(dedupe_first_delivery(stream), f"{run}/out", f"{run}/checkpoint")
+    _sink_to_parquet(first_deliveries(stream), f"{run}/out", f"{run}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{run}/out")
 
 

@@ -7,10 +7,12 @@ bounded micro-batches and stops.  Progress is always checkpointed.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
@@ -54,3 +56,32 @@ def run_until_idle(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+
+
+class OverdueRows(StreamingQueryListener):
+    """Counts the rows that streams left out because the watermark had passed them.
+
+    Add it to the session before a stream starts: ``spark.streams.addListener(overdue)``.
+    """
+
+    def __init__(self):
+        self._rows = Counter()
+        self._ended = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._rows[str(event.progress.runId)] += sum(s.numRowsDroppedByWatermark for s in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def of(self, query: StreamingQuery, timeout_seconds: float = 60) -> int:
+        """Rows that a stopped query left out; waits until its last progress report has come."""
+        if not self._ended[str(query.runId)].wait(timeout_seconds):
+            raise TimeoutError(f"no end reported for streaming query {query.runId}")
+        return self._rows[str(query.runId)]
