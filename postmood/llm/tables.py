@@ -4,23 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postmood.session import scratch_path
+from postmood.session import keep_table
+
+__all__ = ["corpus_table", "keep_table"]
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def keep_table(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    Later steps start from the written files, so a lost executor repeats none
-    of the work before them, and Spark knows the table's size when it plans
-    joins.  The files go when the application ends.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
