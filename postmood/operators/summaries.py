@@ -126,3 +126,29 @@ def keyword_cooccurrence(statuses: DataFrame, keywords: Sequence[str]) -> DataFr
         .alias("p"))
     return (pairs.groupBy(F.col("p.keyword_a").alias("keyword_a"), F.col("p.keyword_b").alias("keyword_b"))
             .agg(F.count(F.lit(1)).alias("statuses")))
+
+
+def sentiment_alerts(scored: DataFrame, hours: int = 168, deviations: int = 3) -> DataFrame:
+    """Hours in which a keyword drew far more negative posts than in the ``hours`` before.
+
+    One row per keyword and UTC hour whose negatives (distinct ids) exceed the
+    mean of the hours right before it by more than ``deviations`` standard
+    deviations.  Hours without negatives count as 0 there, but no rows are
+    made for them: the sums over the rows there are suffice.  Hours whose baseline
+    would begin before the first post of all are not judged.  The
+    comparison is exact, in whole numbers, so equality is never an alert.
+    """
+    hour = F.floor(F.unix_seconds("created_at") / 3600)
+    begin = scored.agg(F.min(hour)).scalar()
+    counts = (scored.groupBy(F.col("keySearch").alias("key_search"), hour.alias("at"))
+              .agg(F.countDistinct(F.when(F.col("predict") == 0.0, F.col("id"))).alias("negatives")))
+    before = Window.partitionBy("key_search").orderBy("at").rangeBetween(-hours, -1)
+    n = F.col("negatives").cast("decimal(18,0)")
+    sums = counts.select("*", F.coalesce(F.sum(n).over(before), F.lit(0)).cast("decimal(18,0)").alias("s"),
+                         F.coalesce(F.sum(n * n).over(before), F.lit(0)).cast("decimal(34,0)").alias("s2"))
+    above = (n * hours - F.col("s")).cast("decimal(19,0)")
+    spread = F.col("s2") * hours - F.col("s") * F.col("s")
+    alerts = sums.where((F.col("at") - hours >= begin) & (above > 0) & (above * above > spread * deviations ** 2))
+    return alerts.select("key_search", F.timestamp_seconds(F.col("at") * 3600).alias("hour"), "negatives",
+                         (F.col("s").cast("double") / hours).alias("baseline_mean"),
+                         (F.sqrt(spread.cast("double")) / hours).alias("baseline_sd"))

@@ -18,7 +18,7 @@ from postmood.operators.classifier import class_probabilities, score
 from postmood.operators.posts import (LIVE_LANGUAGE, as_clock, drop_unusable, filter_language, normalize_status,
                                       project_scored, scored_wide)
 from postmood.operators.summaries import (first_per_id, hourly_keyword_volume, keyword_cooccurrence,
-                                          latest_per_id, retweet_share, sentiment_summary, sentiment_trend_daily,
+                                          latest_per_id, retweet_share, sentiment_alerts, sentiment_summary, sentiment_trend_daily,
                                           top_retweeted)
 from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords, training_lines
 from postmood.plans.training import SCORES_CTE as _SCORES_CTE
@@ -212,6 +212,11 @@ def sentiment_summary_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment_summary(scored, by_country=True, time_bucket="1 hour")
 
 
+def sentiment_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a keyword drew far more negative posts than in the week before."""
+    return sentiment_alerts(archive_scored(spark, tables_dir, keep=["created_at"]))
+
+
 def model_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily share of positive predictions against the training corpus's positive share.
 
@@ -454,6 +459,20 @@ SELECT keySearch AS key_search, country, date_trunc('hour', created_at) AS bucke
 FROM scored GROUP BY ALL
 """
 
+SENTIMENT_ALERTS_SQL = ARCHIVE_SCORED_CTE + """,
+negatives AS (SELECT keySearch AS key_search, date_trunc('hour', created_at) AS hour, count(DISTINCT id) AS negatives
+              FROM scored WHERE predict = 0.0 GROUP BY ALL),
+baselines AS (SELECT n.key_search, n.hour, n.negatives, coalesce(sum(b.negatives), 0) / 168.0::DOUBLE AS baseline_mean,
+                     coalesce(sum(b.negatives * b.negatives), 0) / 168.0::DOUBLE AS mean_square
+              FROM negatives n LEFT JOIN negatives b
+                ON b.key_search = n.key_search AND b.hour < n.hour AND b.hour >= n.hour - INTERVAL 168 HOURS
+              GROUP BY n.key_search, n.hour, n.negatives),
+judged AS (SELECT *, sqrt(greatest(mean_square - baseline_mean * baseline_mean, 0)) AS baseline_sd FROM baselines
+           WHERE hour - INTERVAL 168 HOURS >= (SELECT date_trunc('hour', min(created_at)) FROM scored))
+SELECT key_search, hour, negatives, baseline_mean, baseline_sd FROM judged
+WHERE negatives > baseline_mean + 3 * baseline_sd + 1e-9
+"""
+
 MODEL_DRIFT_BY_DAY_SQL = ARCHIVE_SCORED_CTE + """,
 corpus_share AS (SELECT avg(label) AS p FROM train)
 SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts, avg(predict) AS positive_share,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postmood.operators import audits
+from postmood.operators.influence import influence, retweet_links
 from postmood.sources import tables
 
 
@@ -38,6 +39,11 @@ def live_vs_search_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.live_vs_search_fields(tables.statuses(spark, tables_dir))
 
 
+def influential_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors by influence: who is retweeted by authors who are themselves much retweeted counts for more."""
+    return influence(retweet_links(tables.statuses(spark, tables_dir)))
+
+
 # --- reference SQL (DuckDB, tables as views under their names) --------------
 
 LATE_ARRIVALS_SQL = """

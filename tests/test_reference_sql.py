@@ -66,6 +66,7 @@ ML_CASES = [
     ("index_upsert_state", archive.index_upsert_state, archive.INDEX_UPSERT_STATE_SQL),
     ("sentiment_trend_daily", archive.sentiment_trend_daily_job, archive.SENTIMENT_TREND_DAILY_SQL),
     ("sentiment_summary_hourly", archive.sentiment_summary_hourly, archive.SENTIMENT_SUMMARY_HOURLY_SQL),
+    ("sentiment_alerts", archive.sentiment_alerts_job, archive.SENTIMENT_ALERTS_SQL),
     ("model_drift_by_day", archive.model_drift_by_day, archive.MODEL_DRIFT_BY_DAY_SQL),
     ("top_retweeted_per_keyword", archive.top_retweeted_per_keyword, archive.TOP_RETWEETED_PER_KEYWORD_SQL),
     ("retweet_share_per_keyword", archive.retweet_share_per_keyword, archive.RETWEET_SHARE_PER_KEYWORD_SQL),

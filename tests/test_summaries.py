@@ -136,3 +136,35 @@ def test_topic_summaries_match_python(spark, request, folder):
     got_late = sorted((r["topic"], r["partition"], r["offset"], r["delay_seconds"])
                       for r in topic.late_topic_records(spark, tables_dir).collect())
     assert got_late == sorted(late)
+
+
+def test_alerts_equal_a_loop_over_hours(spark):
+    """Made-up negatives of two keywords: quiet weeks, steady ones, bursts and repeated deliveries."""
+    import random
+    from collections import defaultdict
+    from datetime import datetime, timedelta, timezone
+    from statistics import fmean, pstdev
+    from postmood.operators.summaries import sentiment_alerts
+    draw, start = random.Random(3), datetime(2026, 3, 1, 5, 30, tzinfo=timezone.utc)
+    rows = [(0, "a", start, 1.0)]
+    for hour in range(600):
+        for key, usual in (("a", 0), ("b", 3), (" B", 1)):
+            count = draw.choice([0, usual, usual + 1]) if usual else int(hour in (100, 167, 168, 169, 400))
+            count += 9 * (draw.random() < 0.01)
+            ids = range(len(rows), len(rows) + count)
+            rows += [(k, key, start + timedelta(hours=hour, minutes=draw.randrange(29)), 0.0) for k in ids for _ in range(1 + k % 2)]
+    negatives = defaultdict(set)
+    for k, key, at, predict in rows:
+        if predict == 0.0:
+            negatives[key, (at - start.replace(minute=0)) // timedelta(hours=1)].add(k)
+    want = {}
+    for key in ("a", "b", " B"):
+        for hour in range(168, 601):
+            before = [len(negatives.get((key, h), ())) for h in range(hour - 168, hour)]
+            n, mean, sd = len(negatives.get((key, hour), ())), fmean(before), pstdev(before)
+            if n > mean + 3 * sd + 1e-9:
+                want[key, start.replace(minute=0) + timedelta(hours=hour)] = (n, round(mean, 9), round(sd, 9))
+    scored = spark.createDataFrame(rows, "id long, keySearch string, created_at timestamp, predict double")
+    got = {(r.key_search, r.hour.replace(tzinfo=timezone.utc)): (r.negatives, round(r.baseline_mean, 9), round(r.baseline_sd, 9))
+           for r in sentiment_alerts(scored).collect()}
+    assert got == want and len(want) > 5
