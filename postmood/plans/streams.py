@@ -10,19 +10,24 @@ session's checkpoint root unless a location is given.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postmood.functions.fields import ingest_timestamp
 from postmood.plans.archive import ARCHIVE_SCORED_CTE as _ARCHIVE_SCORED_CTE
+from postmood.plans.archive import archive_sentiment
 from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords
 from postmood.plans.training import load_or_train_model
 
+from postmood.schemas import ARCHIVED
 from postmood.session import scratch_path
+from postmood.sinks.erasure import SentimentOutputs, statuses_to_erase
 from postmood.sinks.json_batches import read_json_batches
 from postmood.sinks.search_index import index_state, read_documents
 from postmood.sources.streams import DEFAULT_TOPIC, status_stream, topic_stream, topic_values
@@ -35,6 +40,9 @@ from postmood.streaming.stateful import (first_deliveries, hourly_first_sentimen
 from postmood.streaming.topic import TOPIC_TRIGGER, TopicSentimentJob
 
 
+_log = logging.getLogger(__name__)
+
+
 def table_landing(tables_dir: str, name: str) -> tuple[str, str]:
     """Folder and file pattern of one table inside a folder of landed tables."""
     return tables_dir, f"{name}.parquet"
@@ -114,6 +122,31 @@ def first_delivery_sentiment(spark: SparkSession, tables_dir: str, run_dir: str
     return read_json_batches(spark, fan_out.json_root)
 
 
+def run_erasure(spark: SparkSession, tables_dir: str, run_dir: str,
+                user_ids: Sequence[int] | None = None) -> tuple[SentimentOutputs, dict[str, int]]:
+    """Write the archive table and a live run's outputs, then erase authors from them.
+
+    By default the author with most distinct statuses goes (the smallest id on ties).
+    Returns where the outputs lie and how many rows each lost.
+    """
+    statuses = tables.statuses(spark, tables_dir)
+    if user_ids is None:
+        posts = statuses.where("user.id is not null").groupBy(F.col("user.id").alias("author")).agg(F.countDistinct("id").alias("n"))
+        user_ids = [r["author"] for r in posts.orderBy(F.desc("n"), "author").limit(1).collect()]
+    archive_sentiment(spark, tables_dir, f"{run_dir}/archive")
+    fan_out = run_live(spark, tables_dir, run_dir, trigger=None)
+    outputs = SentimentOutputs(f"{run_dir}/archive", fan_out.json_root, fan_out.index_root)
+    return outputs, outputs.erase(spark, statuses_to_erase(statuses, user_ids))
+
+
+def erase_authors(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                  user_ids: Sequence[int] | None = None) -> DataFrame:
+    """The archive's scored table after every trace of the given authors was erased from all outputs."""
+    outputs, lost = run_erasure(spark, tables_dir, _run_dir(spark, "erasure", run_dir), user_ids)
+    _log.warning("rows erased by output: %s", lost)
+    return spark.read.schema(ARCHIVED).parquet(outputs.archive)
+
+
 def json_batch_sink(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rows read back from every JSON batch directory of a live run."""
     return live_sentiment(spark, tables_dir, run_dir)

@@ -72,6 +72,9 @@ SCORED = T.StructType([
 
 SCORED_COLUMNS = [f.name for f in SCORED.fields]
 
+#: The scored table of the archive, partitioned by posting day.
+ARCHIVED = T.StructType([*SCORED.fields, T.StructField("day", T.DateType())])
+
 #: A search-index document as kept for the bulk loader.
 INDEX_DOCUMENT = T.StructType([
     T.StructField("doc_id", T.StringType()),
