@@ -10,6 +10,7 @@ import pytest
 from postmood.plans import archive, streams
 from postmood.plans.streams import run_erasure
 from postmood.schemas import SCORED_COLUMNS
+from postmood.session import keep_table
 from postmood.sinks.compaction import CompactedBatches, finished_batches
 from postmood.sinks.erasure import SentimentOutputs, statuses_to_erase
 from postmood.sinks.json_batches import read_json_batches
@@ -81,7 +82,7 @@ def test_merged_batches_lose_them_too(spark, small_dir, tmp_path):
     fan_out = streams.run_live(spark, small_dir, str(tmp_path), trigger=None)
     merged = CompactedBatches(f"{tmp_path}/merged")
     merged.merge(spark, fan_out.json_root)
-    ids = merged.table(spark).select("id").distinct()
+    ids = keep_table(merged.table(spark).select("id").distinct(), "all-ids")
     some = ids.orderBy("id").limit(20)
     count, kept = merged.table(spark).count(), merged.table(spark).join(some, "id", "left_anti").count()
     outputs = SentimentOutputs(json_root=fan_out.json_root, compacted=merged.root)
