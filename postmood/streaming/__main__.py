@@ -1,53 +1,52 @@
 """Start a stream and keep it running until it is stopped.
 
-    python -m postmood.streaming live /data/tables /data/out --landing /data/landing/statuses
-    python -m postmood.streaming topic /data/tables /data/out --brokers host:9092 --topic post-stream
-
-Keywords and the training corpus come from the tables folder.  The model is
-loaded from the output folder, or trained and saved there on the first start.
-Sinks and the checkpoint lie in the output folder too, so a restart goes on
-where the last run stopped.
+    python -m postmood.streaming live /data/tables /data/out --config-id 3 --landing /data/landing/statuses
+    python -m postmood.streaming topic /data/tables /data/out --config-id 2 --brokers host:9092
+
+Keywords and topic come from the tracking setting, the training corpus from the
+tables folder.  The model is loaded from the output folder, or trained and saved there
+on the first start.  Sinks and checkpoint of each setting lie there too, so a
+restart goes on where the last run stopped.  On SIGTERM or Ctrl-C the stream
+finishes its micro-batch and ends.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from postmood.plans.common import tracked_keywords
-from postmood.plans.training import load_or_train_model
+from postmood.plans.common import DEFAULT_CONFIG_ID
+from postmood.plans.configured import STREAMS, ConfiguredStream
 from postmood.session import build_session
-from postmood.sources.streams import DEFAULT_TOPIC, status_stream
-from postmood.streaming.fanout import FanOut
-from postmood.streaming.live import LIVE_TRIGGER, LiveSentimentJob
-from postmood.streaming.runner import run_to_completion
-from postmood.streaming.topic import TOPIC_TRIGGER, TopicSentimentJob
+from postmood.streaming.live import LIVE_TRIGGER
+from postmood.streaming.runner import run_to_completion, run_until_stopped
+from postmood.streaming.topic import TOPIC_TRIGGER
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m postmood.streaming", description=__doc__.splitlines()[0])
-    parser.add_argument("stream", choices=["live", "topic"])
+    parser.add_argument("stream", choices=STREAMS)
     parser.add_argument("tables_dir", help="folder holding the settings and corpus tables")
-    parser.add_argument("output", help="folder for the model, the sinks and the checkpoint")
-    parser.add_argument("--landing", help="folder where statuses or topic records land as Parquet files")
+    parser.add_argument("output", help="folder for the model, the sinks and the checkpoints")
+    parser.add_argument("--config-id", type=int, default=DEFAULT_CONFIG_ID, help="tracking setting to run")
+    parser.add_argument("--landing", help="folder where statuses or topic records land as Parquet files; "
+                                          "default: the table in the tables folder")
     parser.add_argument("--brokers", help="message brokers of the topic, instead of --landing")
-    parser.add_argument("--topic", default=DEFAULT_TOPIC)
+    parser.add_argument("--topic", help="read this topic instead of the setting's")
+    parser.add_argument("--index", help="also send batches to this search index, e.g. tweets/tweet")
+    parser.add_argument("--index-option", action="append", default=[], metavar="KEY=VALUE",
+                        help="setting of the index connector, e.g. es.nodes=host")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
-    if not args.landing and not (args.stream == "topic" and args.brokers):
-        parser.error("--landing is required, or --brokers for the topic stream")
 
+    stream = ConfiguredStream(args.stream, args.config_id, args.tables_dir, args.output, args.landing, args.brokers, args.topic,
+                              args.index, dict(o.split("=", 1) for o in args.index_option))
     spark = build_session(args.master)
-    out = f"{args.output.rstrip('/')}/{args.stream}"
-    fan_out = FanOut(json_root=f"{out}/json", index_root=f"{out}/index", quarantine_root=f"{out}/quarantine")
-    model = load_or_train_model(spark, args.tables_dir, f"{args.output.rstrip('/')}/model")
-    if args.stream == "live":
-        job = LiveSentimentJob(model, tracked_keywords(spark, args.tables_dir), fan_out, f"{out}/checkpoint")
-        query = job.start(status_stream(spark, args.landing), None if args.once else LIVE_TRIGGER)
-    else:
-        job = TopicSentimentJob(model, fan_out, f"{out}/checkpoint", args.topic)
-        query = job.start(spark, args.brokers, args.landing, trigger=None if args.once else TOPIC_TRIGGER)
-    run_to_completion(query)
+    try:
+        query = stream.start(spark, None if args.once else LIVE_TRIGGER if args.stream == "live" else TOPIC_TRIGGER)
+    except ValueError as err:
+        parser.error(str(err))
+    run_to_completion(query) if args.once else run_until_stopped(query)
 
 
 if __name__ == "__main__":

@@ -7,7 +7,9 @@ bounded micro-batches and stops.  Progress is always checkpointed.
 
 from __future__ import annotations
 
+import signal
 import threading
+import time
 from collections import Counter, defaultdict
 from collections.abc import Callable
 
@@ -58,6 +60,27 @@ def run_until_idle(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
+def run_until_stopped(query: StreamingQuery, patience_seconds: float = 600) -> None:
+    """Keep a query running until SIGTERM or Ctrl-C; then let its micro-batch finish and stop it.
+
+    A micro-batch that takes longer than ``patience_seconds`` is given up; the next start repeats it.
+    """
+    asked = threading.Event()
+    before = {s: signal.signal(s, lambda *_: asked.set()) for s in (signal.SIGTERM, signal.SIGINT)}
+    try:
+        while query.isActive and not asked.is_set():
+            asked.wait(0.5)
+        until = time.monotonic() + patience_seconds
+        while query.isActive and query.status["isTriggerActive"] and time.monotonic() < until:
+            time.sleep(0.05)
+        query.stop()
+    finally:
+        for s, handler in before.items():
+            signal.signal(s, handler)
+    if not asked.is_set():
+        run_to_completion(query)
+
+
 class OverdueRows(StreamingQueryListener):
     """Counts the rows that streams left out because the watermark had passed them.
 
