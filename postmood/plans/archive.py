@@ -20,6 +20,7 @@ from postmood.operators.posts import (LIVE_LANGUAGE, as_clock, drop_unusable, fi
 from postmood.operators.summaries import (first_per_id, hourly_keyword_volume, keyword_cooccurrence,
                                           latest_per_id, retweet_share, sentiment_alerts, sentiment_summary, sentiment_trend_daily,
                                           top_retweeted)
+from postmood.operators.themes import post_themes
 from postmood.plans.common import archive_clock, sentiment_model, tracked_keywords, training_lines
 from postmood.plans.training import SCORES_CTE as _SCORES_CTE
 from postmood.plans.training import TRAIN_TOKENS_CTE as _TRAIN_TOKENS_CTE
@@ -212,6 +213,12 @@ def sentiment_summary_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment_summary(scored, by_country=True, time_bucket="1 hour")
 
 
+def post_themes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What people talk about around each tracked keyword: themes of its English posts with their typical words."""
+    statuses, keywords = _statuses_and_keywords(spark, tables_dir)
+    return post_themes(statuses, keywords)
+
+
 def sentiment_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours in which a keyword drew far more negative posts than in the week before."""
     return sentiment_alerts(archive_scored(spark, tables_dir, keep=["created_at"]))
