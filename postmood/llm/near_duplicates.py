@@ -39,6 +39,8 @@ MISS_PROBABILITY = 1e-6
 BATCH_ROWS = 32
 #: Buckets with more unsettled members than this are compared block by block instead of pair by pair.
 CROWD = 32
+#: Text whose shingles are made at once; the arrays for it take up to 100 times as much.
+SLICE_BYTES = 1 << 19
 #: Shingles of a block of sets, 8 bytes each.
 BLOCK_SHINGLES = 50_000
 
@@ -49,7 +51,7 @@ _FACTORS, _SHIFTS = _DRAWS[0] | np.uint32(1), _DRAWS[1]
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; words are runs of anything but ASCII white space."""
-    for lo, hi, data, offsets in textbytes.slices(texts):
+    for lo, hi, data, offsets in textbytes.slices(texts, SLICE_BYTES):
         data = textbytes.lower_ascii(data)
         starts, ends, rows = textbytes.byte_runs(~_SPACE[data], offsets)
         words = textbytes.SpanHasher(data).spans(starts, ends)
