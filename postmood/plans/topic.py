@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postmood.functions.wire import decode_posts
 from postmood.operators import audits
 from postmood.plans.common import sentiment_model
-from postmood.session import scratch_path
+from postmood.session import keep_table, scratch_path
 from postmood.sources import tables
 from postmood.sources.streams import DEFAULT_TOPIC
 from postmood.streaming.topic import score_decoded
@@ -18,9 +18,10 @@ def decode_posts_job(spark: SparkSession, tables_dir: str, quarantine: str | Non
     """Every stored record validated: decoded post fields or a rejection reason.
 
     Rejected records (topic, partition, offset, reason) are also kept at
-    ``quarantine``, a fresh folder under the checkpoint root by default.
+    ``quarantine``, a fresh folder under the checkpoint root by default.  Both come
+    from one written table, so that every record is decoded once.
     """
-    decoded = decode_posts(tables.topic_records(spark, tables_dir))
+    decoded = keep_table(decode_posts(tables.topic_records(spark, tables_dir)), "decoded-posts")
     rejected = decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
     rejected.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "quarantine"))
     return decoded

@@ -98,13 +98,15 @@ def test_load_or_train_trains_only_when_absent(spark, small_dir, tmp_path):
     assert first.stages[2].theta.toArray().tolist() == second.stages[2].theta.toArray().tolist()
 
 
-def test_cross_validation_folds(spark, small_dir):
-    preds = training.cross_validated_predictions(spark, small_dir)
-    n = training_lines(spark, small_dir).count()
-    assert preds.count() == n
-    summary = training.cross_validated_accuracy_summary(spark, small_dir).collect()
-    overall = [r for r in summary if r["fold"] is None][0]
-    assert overall["rows"] == n
+def test_cross_validation_reports_accuracy_by_fold(spark, small_dir, tmp_path):
+    rows = training.cross_validated_accuracy(spark, small_dir, str(tmp_path)).collect()
+    assert len(rows) == training_lines(spark, small_dir).count()
+    assert {len({r.fold for r in rows if r.path == path}) for path in {r.path for r in rows}} == {1}
+    reported = {r.fold if "fold" in r else None: (r.rows, r.accuracy) for r in spark.read.json(f"{tmp_path}/accuracy").collect()}
+    for fold in [None, *range(5)]:
+        right = [r.label == r.prediction for r in rows if fold in (None, r.fold)]
+        assert reported[fold][0] == len(right) and reported[fold][1] == pytest.approx(sum(right) / len(right))
+    assert len(reported) == 6
 
 
 def test_reading_a_corpus_directory(spark, tmp_path):
