@@ -11,11 +11,15 @@ from postmood.functions.fields import run_timestamp
 from postmood.functions.wire import encode_post
 from postmood.operators.posts import normalize_search_hit
 from postmood.operators.search import count_matches, distinct_requests, keyword_search, search_top_n
-from postmood.plans.common import tracked_keywords
-from postmood.schemas import POST, SEARCH_POST_COLUMNS
+from postmood.plans.common import sentiment_model, tracked_keywords
+from postmood.schemas import POST, SCORED, SCORED_COLUMNS, SEARCH_POST_COLUMNS
 from postmood.session import scratch_path
 from postmood.sinks import topic as topic_sink
+from postmood.sinks.json_batches import read_json_batches
 from postmood.sources import tables
+from postmood.streaming.fanout import FanOut
+from postmood.streaming.runner import run_to_completion
+from postmood.streaming.topic import TopicSentimentJob
 
 
 #: Export files written at the same time.
@@ -68,6 +72,28 @@ def search_to_topic(spark: SparkSession, tables_dir: str, run_dir: str | None =
     return records
 
 
+def search_to_sentiment(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Answer the search requests with sentiment: search, publish, and score what each topic's stream then reads.
+
+    One topic stream for each topic that a request names, side by side, each with
+    its own sinks, quarantine and checkpoint below ``run_dir``.
+    """
+    run = run_dir or scratch_path(spark, "search-to-sentiment")
+    search_to_topic(spark, tables_dir, run)
+    names = [r["topic"] for r in tables.search_requests(spark, tables_dir).where("topic is not null").select("topic").distinct().collect()]
+    model, started = sentiment_model(spark, tables_dir), {}
+    for name in names:
+        folder = f"{run}/sentiment/{name.encode().hex()}"  # a topic may hold characters that a path can't
+        fan_out = FanOut(f"{folder}/json", f"{folder}/index", f"{folder}/quarantine")
+        job = TopicSentimentJob(model, fan_out, f"{folder}/checkpoint", name)
+        started[name] = fan_out, job.start(spark, landing=f"{run}/topics", trigger=None)
+    scored = spark.createDataFrame([], SCORED).select(F.lit("").alias("topic"), *SCORED_COLUMNS)
+    for name, (fan_out, query) in started.items():
+        run_to_completion(query)
+        scored = scored.unionByName(read_json_batches(spark, fan_out.json_root).select(F.lit(name).alias("topic"), *SCORED_COLUMNS))
+    return scored
+
+
 def publish_search_results(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None,
                            landing_dir: str | None = None, export_root: str | None = None) -> DataFrame:
     """Run the searches, publish hits to their topics and save requested exports.

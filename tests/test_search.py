@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from postmood.operators.search import count_matches, keyword_search, search_top_n
-from postmood.plans.search import search_export
+from postmood.plans.common import sentiment_model
+from postmood.plans.search import kafka_sink, search_export, search_to_sentiment, search_to_topic
 
 
 def _rows(df):
@@ -63,3 +64,45 @@ def test_exports_overwrite(spark, small_dir, tmp_path):
     first = search_export(spark, small_dir, export_root=root).count()
     second = search_export(spark, small_dir, export_root=root).count()
     assert first == second > 0
+
+
+def test_published_records_equal_plain_ones(spark, odd_dir):
+    """The values sent to the topics, built here from the requests and statuses row by row."""
+    import json
+    from collections import Counter
+    requests = {r["request_id"]: r for r in spark.read.parquet(f"{odd_dir}/search_requests.parquet").collect()}
+    want = Counter()
+    for s in spark.read.parquet(f"{odd_dir}/statuses.parquet").collect():
+        for r in requests.values():
+            if r["topic"] is None or s["text"] is None or s["lang"] != (r["lang"] or "en") or r["terms"] is None \
+                    or not all(t is not None and t.lower() in s["text"].lower() for t in r["terms"]):
+                continue
+            place = s["place"]["name"] if s["place"] else None
+            post = {"id": s["id"], "user": s["user"] and s["user"]["screen_name"], "sentence": s["text"],
+                    "country": "none" if place is None else place, "lang": s["lang"], "retweetCount": s["retweet_count"],
+                    "isRetweet": s["retweeted"], "keySearch": r["terms"][0] if r["terms"] else None,
+                    "eventDate": r["requested_at"].isoformat()}
+            want[r["request_id"], r["topic"], json.dumps(post, sort_keys=True)] += 1
+    sent = Counter((r["request_id"], r["topic"], json.dumps(json.loads(r["value"]), sort_keys=True))
+                   for r in search_to_topic(spark, odd_dir).collect())
+    assert sent == want and len(want) > 100
+    landed = kafka_sink(spark, odd_dir).collect()
+    assert all(r["key"] is None for r in landed)
+    assert Counter((r["topic"], json.dumps(json.loads(bytes(r["value"])), sort_keys=True)) for r in landed) == Counter(
+        {k: n for k, n in sum((Counter({k[1:]: n}) for k, n in want.items()), Counter()).items()})
+
+
+def test_searches_are_answered_with_sentiment(spark, odd_dir, tmp_path):
+    import json
+    from collections import Counter
+    from postmood.operators.classifier import score
+    published = [(r["topic"], json.loads(r["value"])) for r in search_to_topic(spark, odd_dir).collect()]
+    good = [(t, *(p[k] for k in ("id", "lang", "retweetCount", "isRetweet", "eventDate", "keySearch", "country")), p["sentence"])
+            for t, p in published if None not in p.values()]
+    rows = spark.createDataFrame(good, "topic string, id long, lang string, retweetCount int, isRetweet boolean, eventDate string, "
+                                       "keySearch string, country string, sentence string")
+    got = search_to_sentiment(spark, odd_dir, str(tmp_path))
+    want = score(sentiment_model(spark, odd_dir), rows).select(*got.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    rejected = spark.read.parquet(f"{tmp_path}/sentiment/*/quarantine/batch_id=*")
+    assert rejected.count() == len(published) - len(good) > 0 and rejected.where("reason <> 'null_field'").isEmpty()
