@@ -55,6 +55,7 @@ class ConfiguredStream:
     ``landing`` is where statuses or topic records land as files, by default the
     table in ``tables_dir``; the topic stream can read ``brokers`` instead, and take another
     ``topic`` than the setting's.  ``index_resource`` also sends each batch to the search index.
+    A ``lenient`` live stream reads fields of another type than declared as null instead of failing.
     """
 
     stream: str
@@ -66,6 +67,7 @@ class ConfiguredStream:
     topic: str | None = None
     index_resource: str | None = None
     index_options: dict[str, str] = field(default_factory=dict)
+    lenient: bool = False
 
     @property
     def folder(self) -> str:
@@ -90,7 +92,7 @@ class ConfiguredStream:
             job = TopicSentimentJob(model, fan_out, f"{self.folder}/checkpoint", topic)
             return job.start(spark, self.brokers, landing, pattern, trigger)
         return LiveSentimentJob(model, keywords, fan_out, f"{self.folder}/checkpoint").start(
-            status_stream(spark, landing, pattern), trigger)
+            status_stream(spark, landing, pattern, lenient=self.lenient), trigger)
 
     def delivered(self, spark: SparkSession) -> DataFrame:
         """All rows delivered so far."""

@@ -48,11 +48,11 @@ def table_landing(tables_dir: str, name: str) -> tuple[str, str]:
     return tables_dir, f"{name}.parquet"
 
 
-def _statuses(spark: SparkSession, tables_dir: str, landing: str | None = None) -> DataFrame:
+def _statuses(spark: SparkSession, tables_dir: str, landing: str | None = None, lenient: bool = False) -> DataFrame:
     if landing is not None:
-        return status_stream(spark, landing)
+        return status_stream(spark, landing, lenient=lenient)
     folder, pattern = table_landing(tables_dir, "statuses")
-    return status_stream(spark, folder, pattern)
+    return status_stream(spark, folder, pattern, lenient=lenient)
 
 
 def _run_dir(spark: SparkSession, purpose: str, run_dir: str | None) -> str:
@@ -65,10 +65,10 @@ def _sink_to_parquet(stream: DataFrame, path: str, checkpoint: str, output_mode:
     run_to_completion(with_trigger(writer, None).start())
 
 
-def status_stream_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Landed statuses read as a stream (declared schema) and collected by a file sink."""
+def status_stream_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None, landing: str | None = None) -> DataFrame:
+    """Landed statuses read as a stream and collected by a file sink; a field of another type than declared is null."""
     run = _run_dir(spark, "status-stream", run_dir)
-    stream = _statuses(spark, tables_dir)
+    stream = _statuses(spark, tables_dir, landing, lenient=True)
     _sink_to_parquet(stream, f"{run}/out", f"{run}/checkpoint")
     return spark.read.schema(stream.schema).parquet(f"{run}/out")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions.wire import utf8_text
 from postmood.schemas import STATUS, TOPIC_RECORD
+from postmood.sources.lenient import WHOLE_FILE, decode_files
 
 #: Files taken per micro-batch from a landing folder.
 MAX_FILES_PER_TRIGGER = 64
@@ -34,14 +35,18 @@ def _file_stream(spark: SparkSession, schema, landing: str, file_glob: str | Non
 
 
 def status_stream(spark: SparkSession, landing: str, file_glob: str | None = None,
-                  max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, file_format: str = "parquet") -> DataFrame:
+                  max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, file_format: str = "parquet",
+                  lenient: bool = False) -> DataFrame:
     """Unbounded DataFrame of landed statuses (files in the ``landing`` folder).
 
     Files may be Parquet or JSON Lines (``file_format="json"``); either way the
     nested status schema is declared, never inferred.  ``file_glob`` restricts
     the files taken from the folder (for example when several tables land side
-    by side).
+    by side).  A Parquet field of another type than declared stops the stream, unless
+    it is ``lenient``: then the field reads as null, as it always does from JSON.
     """
+    if lenient and file_format == "parquet":
+        return decode_files(_file_stream(spark, WHOLE_FILE, landing, file_glob, max_files_per_trigger, "binaryFile"), STATUS)
     return _file_stream(spark, STATUS, landing, file_glob, max_files_per_trigger, file_format)
 
 

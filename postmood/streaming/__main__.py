@@ -35,12 +35,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--index", help="also send batches to this search index, e.g. tweets/tweet")
     parser.add_argument("--index-option", action="append", default=[], metavar="KEY=VALUE",
                         help="setting of the index connector, e.g. es.nodes=host")
+    parser.add_argument("--lenient", action="store_true", help="read landed fields of another type than declared as null")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
 
     stream = ConfiguredStream(args.stream, args.config_id, args.tables_dir, args.output, args.landing, args.brokers, args.topic,
-                              args.index, dict(o.split("=", 1) for o in args.index_option))
+                              args.index, dict(o.split("=", 1) for o in args.index_option), args.lenient)
     spark = build_session(args.master)
     try:
         query = stream.start(spark, None if args.once else LIVE_TRIGGER if args.stream == "live" else TOPIC_TRIGGER)

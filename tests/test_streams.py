@@ -194,3 +194,22 @@ def test_kafka_source_decodes_values_of_one_topic(spark, odd_dir, tmp_path):
     rows = got.collect()
     assert {r["topic"] for r in rows} == {"post-stream"}
     assert sorted((r["partition"], r["offset"], r["value"]) for r in rows) == want
+
+
+def test_fields_of_another_type_read_as_null_and_the_stream_goes_on(spark, odd_dir, tmp_path):
+    """Landed files with mistyped, missing and extra fields, made up from good ones."""
+    good = spark.read.parquet(f"{odd_dir}/statuses.parquet").limit(200).persist()
+    landing = str(tmp_path / "landing")
+    good.write.parquet(f"{landing}/1")
+    (good.withColumn("retweet_count", F.lit("many")).withColumn("created_at", F.lit(5)).withColumn("extra", F.lit(1))
+     .withColumn("user", F.struct(F.lit("x").alias("id"), F.col("user.name"), F.lit("more").alias("more"))).drop("place")
+     .write.parquet(f"{landing}/2"))
+    good.withColumn("text", F.struct("text")).withColumn("id", F.col("retweet_count")).write.parquet(f"{landing}/3")
+    got = streams.status_stream_job(spark, odd_dir, str(tmp_path / "run"), landing=f"{landing}/*")
+    null, user = F.lit(None), good.schema["user"].dataType
+    mistyped = good.select("id", null.cast("timestamp"), "received_at", "text", "lang", null.cast("int"), "retweeted",
+                           F.struct(null.cast("long"), F.col("user.name"), null.cast("string")).cast(user),
+                           null.cast(good.schema["place"].dataType), "retweeted_status")
+    third = good.withColumn("text", null.cast("string")).withColumn("id", F.col("retweet_count").cast("long"))
+    want = good.union(mistyped).union(third)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.toDF(*got.columns).collect()))
