@@ -1,10 +1,11 @@
 """Merkle fingerprints of texts: equal roots mean equal texts, differing branches locate edits.
 
-A text's sections are parted by blank lines, their paragraphs by line breaks,
-and a paragraph is cut into short pieces from its start.  Pieces are hashed;
-the hash of a paragraph covers its pieces' hashes, that of a section its
-paragraphs', and the root all sections'.  An edit changes the pieces it touches
-and the nodes above them, and leaves the other paragraphs as they were.
+A text's sections are parted by blank lines and their paragraphs by line breaks.
+A paragraph's hash covers its text, a section's the full hashes of its
+paragraphs, and the root those of all sections.  So an edit changes the nodes above
+it and leaves the other paragraphs as they were.  Paragraph hashes are shortened only where
+the fingerprint stores them.  Beside each stand short hashes of its pieces, cut from
+its start on, which tell how much of two texts is alike.
 
 Everything here is made of DataFrame functions.
 """
@@ -26,15 +27,17 @@ def fingerprint(text: Column) -> Column:
     def paragraph(words: Column) -> Column:
         pieces = F.transform(F.regexp_extract_all(words, F.lit("(?s).{1,%d}" % PIECE_CHARS), F.lit(0)),
                              lambda piece: F.right(F.lpad(F.hex(F.xxhash64(piece)), 16, "0"), F.lit(_PIECE)))
-        joined = F.array_join(pieces, ",")
-        return F.concat_ws(",", F.left(F.md5(joined), F.lit(_PARAGRAPH)), F.nullif(joined, F.lit("")))
+        return F.concat_ws(",", F.left(F.md5(words), F.lit(_PARAGRAPH)), F.nullif(F.array_join(pieces, ","), F.lit("")))
+
+    def section_hash(lines: Column) -> Column:
+        return F.md5(F.array_join(F.transform(F.split(lines, "\n"), lambda words: F.md5(words)), ""))
 
     def section(lines: Column) -> Column:
-        joined = F.array_join(F.transform(F.split(lines, "\n"), paragraph), ";")
-        return F.concat_ws(":", F.md5(joined), joined)
+        return F.concat_ws(":", section_hash(lines), F.array_join(F.transform(F.split(lines, "\n"), paragraph), ";"))
 
-    tree = F.array_join(F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), section), "/")
-    return F.concat_ws("/", F.sha2(tree, 256), tree)
+    sections = F.split(F.coalesce(text, F.lit("")), "\n\n")
+    root = F.sha2(F.array_join(F.transform(sections, section_hash), ""), 256)
+    return F.concat_ws("/", root, F.array_join(F.transform(sections, section), "/"))
 
 
 def pieces(tree: Column) -> Column:

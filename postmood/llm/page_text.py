@@ -25,11 +25,14 @@ from postmood.llm.tables import corpus_table, keep_table
 
 #: A class belongs to the template if at least this share of the site's pages, and this many, have its tokens.
 SHARE, PAGES = 0.3, 3
+#: A text is the template's only if more pages have it than not: a few articles may share a sentence.
+TEXT_SHARE = 0.5
 #: A slot outside the article element is the article's too if it holds this share of the text in slots.
 SLOT = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|textarea|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"|<(button|select|datalist)\b(?:(?!<button|<select|<datalist).)*?</\2\s*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.I | re.S)
 _CONTAINERS = set("html body main article section div nav header footer aside form ul ol dl table figure fieldset details "
                   "dialog menu blockquote".split())
@@ -49,7 +52,7 @@ def _container(tag: str, attributes: str) -> str:
     """Name of a container in paths; a leading ! marks one that seems to be no part of the article."""
     names = {k.lower(): v.strip("\"'") for k, v in _NAME.findall(attributes)} if attributes.strip() else {}
     apart = tag in _ASIDE or any(_ASIDE_NAME.search(v) for v in names.values())
-    kind = ".".join([tag, *sorted(re.sub(r"[/\d]+", "", names.get("class", "")).split())])
+    kind = ".".join([tag, *sorted(re.sub(r"[/=\d]+", "", names.get("class", "")).split())])
     return ("!" if apart and tag not in ("html", "body", "article", "main") else "") + kind
 
 
@@ -72,17 +75,17 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, str]]]:
     for token in _TOKEN.finditer(page):
         parts.append(page[at:token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
-        if tag == "br":
+        tag = (token[4] or "").lower()
+        if tag in ("br", "td", "th"):
             parts.append(" ")
         if tag not in _BLOCKS:
             continue
         end_block()
         if tag not in _CONTAINERS:
             continue
-        if not token[2]:
+        if not token[3]:
             stack.append(tag)
-            paths.append(f"{paths[-1]}{_container(tag, token[4])}/")
+            paths.append(f"{paths[-1]}{_container(tag, token[5])}/")
             opened.append(paths[-1])
         elif tag in stack:
             depth = len(stack) - 1 - stack[::-1].index(tag)
@@ -172,7 +175,9 @@ def site_templates(pages: DataFrame) -> DataFrame:
               .where(F.col("pages") >= PAGES))
     tokens = keep_table(tokens, "site-tokens")
     sizes = tokens.where("token = ''").select("site", F.col("pages").alias("site_pages"))
-    return (tokens.where("token <> ''").join(sizes, "site").where(F.col("pages") >= SHARE * F.col("site_pages"))
+    enough = F.when(F.col("token").contains("="), F.col("pages") > TEXT_SHARE * F.col("site_pages")) \
+        .otherwise(F.col("pages") >= SHARE * F.col("site_pages"))
+    return (tokens.where("token <> ''").join(sizes, "site").where(enough)
             .groupBy("site", "vector", "pages").agg(F.collect_list(F.struct("token", "chars", "most")).alias("tokens"))
             .groupBy("site").agg(F.collect_list(F.struct("pages", "tokens")).alias("classes")))
 

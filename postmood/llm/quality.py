@@ -87,6 +87,20 @@ class QualityModel:
         return model
 
 
+def class_prior(positive: np.ndarray, mixed: np.ndarray, miss: float = 0.1) -> float:
+    """The largest share of positives that the scores of unlabelled texts allow, from held-out scores of both kinds.
+
+    Above any threshold lie at least as many unlabelled texts as the positives among
+    them.  So the share is at most the ratio of the two tails; the threshold with
+    the least ratio decides, once sampling error (missed with chance ``miss``) is added.
+    """
+    limits = np.unique(positive)
+    tails = [1 - np.searchsorted(np.sort(x), limits, "left") / len(x) for x in (positive, mixed)]
+    error = sum(np.sqrt(np.log(4 / miss) / 2 / len(x)) for x in (positive, mixed))
+    best = np.argmin((tails[1] + error) / tails[0])
+    return float(np.clip(tails[1][best] / tails[0][best], 0.01, 0.99))
+
+
 def _features(texts: DataFrame) -> np.ndarray:
     """Features of a bounded sample, gathered on the driver."""
     def read(batches):
@@ -96,25 +110,35 @@ def _features(texts: DataFrame) -> np.ndarray:
                     [pa.array([row.tobytes() for row in text_features(data, offsets)], pa.binary())], ["features"])
 
     rows = sorted(bytes(r[0]) for r in texts.mapInArrow(read, "features binary").collect())
-    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1)
+    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1 if rows else 0)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality") -> QualityModel | None:
-    """A model from (key, label 0 or 1) and the texts; None without positives or texts.
+    """A model from the keys labelled 1 and the texts; None without positives or texts.
 
-    The class prior is the positives' share among the labelled rows.
+    Other labels aren't used.  The class prior is estimated: models fitted on one half
+    of the sampled texts rank the other half, and :func:`class_prior` reads it off the ranks.  Repeated rows count as often as they stand there.
     """
     labels = labels.where(F.col(label_col).isNotNull() & F.col(key_col).isNotNull())
-    prior = labels.agg(F.avg(F.col(label_col).cast("double"))).first()[0]
-    if not prior:
-        return None
     chosen = fitting_sample(labels.where(F.col(label_col) == 1), label_col, key_col, POSITIVES).select(key_col).distinct()
     text = F.col(text_col).cast("string")
     positive = _features(docs.join(F.broadcast(chosen), key_col).select(text))  # about POSITIVES keys
     others = docs.select(key_col, text.alias("text"), F.lit(1).alias("any"))
     unlabelled = _features(fitting_sample(others, "any", key_col, UNLABELLED).select("text"))
-    return QualityModel.fit(positive, unlabelled, prior) if len(positive) and len(unlabelled) else None
+    if not len(positive) or not len(unlabelled):
+        return None
+    prior = 0.5
+    if min(len(positive), len(unlabelled)) > 1:
+        draw = np.random.default_rng(5)
+        positive, unlabelled = draw.permutation(positive), draw.permutation(unlabelled)
+        for _ in range(2):  # a model fitted at a better prior tells positives better from the others
+            found = []
+            for half in (0, 1):
+                model = QualityModel.fit(positive[half::2], unlabelled[half::2], prior)
+                found.append(class_prior(model.logits(positive[1 - half::2]), model.logits(unlabelled[1 - half::2])))
+            prior = float(np.mean(found))
+    return QualityModel.fit(positive, unlabelled, prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "text") -> DataFrame:

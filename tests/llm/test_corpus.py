@@ -98,6 +98,22 @@ def test_fingerprints_tell_equality_and_locate_edits(spark):
     assert [tuple(r) for r in found] == [(True, 0), (False, 1), (True, 0)]
 
 
+def test_different_texts_differ_where_short_hashes_agree(spark):
+    """Two made-up texts whose last pieces have the same short hash."""
+    rows = spark.createDataFrame([("epnqcxnubjobaewp", "tvtnnjemnibcomdh")], "a string, b string")
+    a, b = fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))
+    assert rows.select((F.left(a, F.lit(64)) != F.left(b, F.lit(64))).alias("differ")).first().differ
+
+
+def test_roots_equal_a_plain_tree(docs):
+    from hashlib import md5, sha256
+    def root(text):
+        sections = [[md5(line.encode()).hexdigest() for line in part.split("\n")] for part in (text or "").split("\n\n")]
+        return sha256("".join(md5("".join(s).encode()).hexdigest() for s in sections).encode()).hexdigest()
+    rows = docs.select("text", F.left(fingerprints.fingerprint(F.col("text")), F.lit(64)).alias("root")).collect()
+    assert all(r.root == root(r.text) for r in rows)
+
+
 def test_next_texts_follow_the_order_of_ids(docs):
     rows = sorted((r.doc_id is not None, r.doc_id or 0, r.text or "") for r in docs.collect())
     want = [(r[2], rows[(k + 1) % len(rows)][2]) for k, r in enumerate(rows)]
@@ -127,6 +143,15 @@ def main_texts(spark, pages):
     return [r.text.split("\n\n") for r in sorted(page_text.extract_main_text(rows).collect(), key=lambda r: r.page.id)]
 
 
+def test_form_controls_go_and_table_cells_stay_apart(spark):
+    """Invented pages with a table, a sentence that some articles share, and controls inside the text."""
+    page = ("<body><nav>Home</nav><article><p>Text of article {0} <button>Share</button><select><option>One<option>Two</select></p>{1}"
+            "<table><tr><td>Name{0}</td><td>Value{0}</td></tr></table></article><footer>Same</footer></body>")
+    shared = "<p>A true sentence in three of eight</p>"
+    found = main_texts(spark, [page.format(k, shared if k < 3 else "") for k in range(8)])
+    assert found == [[f"Text of article {k}", *["A true sentence in three of eight"] * (k < 3), f"Name{k} Value{k}"] for k in range(8)]
+
+
 def test_template_decides_inside_article_elements(spark):
     """Invented pages: a notice inside main on each of them, and bodies outside the article elements of teaser cards."""
     body = "One long invented sentence of page {0} that goes on for a while. " * 3
@@ -153,6 +178,20 @@ def test_classifiers_without_anything_to_learn_from(docs, spark):
     assert language.identify_languages(docs, language.fit_languages(docs.limit(0))).where("language = 'und'").count() == n
 
 
+def test_quality_is_learned_from_positive_labels_alone(spark):
+    """Invented good texts of words and bad ones of symbols; seven in ten are good, and only good ones have labels."""
+    draw = random.Random(8)
+    good = {k for k in range(900) if draw.random() < 0.7}
+    texts = [(k, " ".join(draw.choice(WORDS[10:]) if k in good else draw.choice(["$$", "#!", "w1", "%"]) for _ in range(40)))
+             for k in range(900)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1) for k in sorted(good)[::4]], "doc_id long, quality int")
+    found = quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()
+    assert sum((r.score >= 0.5) == (r.doc.doc_id in good) for r in found) >= 0.97 * len(found)
+    prior = quality.class_prior(np.arange(500, 1000.0), np.concatenate((np.arange(500, 1000, 2.0), np.arange(250.0))))
+    assert 0.45 < prior < 0.55
+
+
 def test_toxic_spans_are_learned_from_few_labelled_texts(spark):
     """Made-up insults, each in a few texts and always after the same word; one stands in clean texts too."""
     draw = random.Random(3)
