@@ -14,6 +14,7 @@ from postmood.functions.keywords import first_keyword, matched_keywords, parse_k
 from postmood.functions.text import tokenize
 from postmood.operators.approx import (approx_confidence_quantiles, approx_distinct_authors, approx_top_tokens,
                                        sampled_sentiment_share)
+from postmood.operators.cascades import retweet_cascades
 from postmood.operators.classifier import class_probabilities, score
 from postmood.operators.posts import (LIVE_LANGUAGE, as_clock, drop_unusable, filter_language, normalize_status,
                                       project_scored, scored_wide)
@@ -213,6 +214,11 @@ def sentiment_summary_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment_summary(scored, by_country=True, time_bucket="1 hour")
 
 
+def retweet_cascades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far and how fast positive and negative posts spread by retweets and retweets of those."""
+    return retweet_cascades(tables.statuses(spark, tables_dir), sentiment_model(spark, tables_dir))
+
+
 def post_themes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What people talk about around each tracked keyword: themes of its English posts with their typical words."""
     statuses, keywords = _statuses_and_keywords(spark, tables_dir)
