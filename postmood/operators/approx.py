@@ -15,10 +15,11 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.keywords import matched_keywords
+from postmood.session import keep_table
 
 # The per-group and per-partition functions below run in Python workers, which
 # need not have this package installed: ship them by value with the task.
@@ -80,12 +81,10 @@ def approx_top_tokens(texts: DataFrame, error_share: float = TOKEN_ERROR_SHARE,
     fewer than T/500.  Only the counters and each partition's total are shuffled.
     """
     partial = texts.select("tokens").mapInPandas(_count_partition(round(1 / error_share)), "token string, count long")
-    merged = partial.groupBy("token").agg(F.sum("count").alias("count_est"))
-    # The row without a token holds T; it comes with the counts, so the texts are read once.
-    total = F.max(F.when(F.col("token").isNull(), F.col("count_est"))).over(Window.partitionBy(F.lit(0)))
-    return (merged.withColumn("total", total)
-            .where(F.col("token").isNotNull() & (F.col("count_est") >= F.lit(report_share) * F.col("total")))
-            .select("token", "count_est"))
+    merged = keep_table(partial.groupBy("token").agg(F.sum("count").alias("count_est")), "token-counts")
+    # The row without a token holds T; the counts are kept, so the texts are read once.
+    total = merged.where("token is null").select("count_est").scalar()
+    return merged.where(F.col("token").isNotNull() & (F.col("count_est") >= F.lit(report_share) * total))
 
 
 def sampled_sentiment_share(scored: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
