@@ -11,7 +11,7 @@ Work is done per distinct shingle set, not per document, so a group of copies
 costs as much as one document however large it is.  Within a band's bucket the
 sets are compared with one of them, then those still apart with another one, and
 so on while that finds links.  Only sets which are apart even then are compared
-with all others of the bucket, in a crowded one by blocks.  So no component is split, while a bucket of
+with all others of the bucket, block by block within tasks.  So no component is split, while a bucket of
 thousands of near copies gives thousands of pairs, not millions.
 """
 
@@ -37,12 +37,10 @@ BANDS, BAND_ROWS = 32, 5
 MISS_PROBABILITY = 1e-6
 #: Signature rows compared before each decision.
 BATCH_ROWS = 32
-#: Buckets with more unsettled members than this are compared block by block instead of pair by pair.
-CROWD = 32
 #: Text whose shingles are made at once; the arrays for it take up to 100 times as much.
 SLICE_BYTES = 1 << 19
-#: Shingles of a block of sets, 8 bytes each.
-BLOCK_SHINGLES = 50_000
+#: Sets that a task compares at once with as many others, and their shingles, 8 bytes each.
+BLOCK_SETS, BLOCK_SHINGLES = 256, 100_000
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _DRAWS = np.random.default_rng(8128).integers(1, 1 << 32, (2, BANDS * BAND_ROWS, 1), dtype=np.uint64).astype(np.uint32)
@@ -117,7 +115,7 @@ def _sets_table(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataF
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, key, n) for every band of every distinct set."""
+    """(bucket, key, n) for every band of every distinct set; a bucket's remainder by BANDS is its band."""
     def read(batches):
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
@@ -126,6 +124,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
             hashes = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
             for k in range(BAND_ROWS):
                 hashes = textbytes.mix(hashes * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+            hashes = hashes - hashes % np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.reshape(-1).view(np.int64)), pa.array(np.repeat(keys, BANDS)),
                  pa.array(np.repeat(batch.column(2).to_numpy(), BANDS))], ["bucket", "key", "n"])
@@ -141,10 +140,8 @@ def _similar_signatures(pairs: DataFrame, sets: DataFrame, similarity: float, mi
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32)
                            .reshape(batch.num_rows, -1) for k in (2, 3))
-            alive, matches, done = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64), 0
-            for n, needed in steps:
-                matches = matches + (left[alive, done:n] == right[alive, done:n]).sum(axis=1)
-                alive, matches, done = alive[matches >= needed], matches[matches >= needed], n
+            every = np.arange(batch.num_rows)
+            alive, _ = _surviving(left, right, every, every, steps)
             yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(alive)) for k in (0, 1)], ["a", "b"])
 
     own = sets.select(F.col("key").alias("a"), F.col("signature").alias("left"))
@@ -172,15 +169,18 @@ def _full_sets(keys: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, t
                       .mapInArrow(read, "key long, shingles binary"), "shingles")
 
 
+def _reach(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets share ``percent`` of all their members."""
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * both >= percent * (len(left) + len(right) - both)
+
+
 def _links(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     def compare(batches):
         for batch in batches:
-            good = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                good.append(100 * both >= percent * (len(left) + len(right) - both))
+            good = [_reach(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent)
+                    for pair in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(good, pa.bool_())) for k in (0, 1)],
                                              ["a", "b"])
 
@@ -189,54 +189,83 @@ def _links(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
 
 
-def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Number of common members of every left with every right set, by products of incidence matrices."""
-    one, other = np.concatenate(left), np.concatenate(right)
-    common = np.intersect1d(one, other)
-    places = []
-    for joined, parts in ((one, left), (other, right)):
-        rows = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-        at = np.minimum(np.searchsorted(common, joined), max(0, len(common) - 1))
-        hit = common[at] == joined if len(common) else np.zeros(len(joined), bool)
-        places.append((rows[hit], at[hit]))
-    counts = np.zeros((len(left), len(right)), np.float32)
-    for lo in range(0, len(common), 4096):
-        matrices = []
-        for (rows, at), parts in zip(places, (left, right)):
-            matrices.append(np.zeros((len(parts), 4096), np.float32))
-            here = (at >= lo) & (at < lo + 4096)
-            matrices[-1][rows[here], at[here] - lo] = 1
-        counts += matrices[0] @ matrices[1].T
-    return counts.astype(np.int64)
-
-
-def _crowd_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between components in crowded buckets.
-
-    Members are dealt into blocks of about BLOCK_SHINGLES; every task compares
-    two blocks at once and returns only links.  Blocks of the bucket's main
-    component are not compared with each other.
+def _surviving(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray,
+               steps: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (a, b) of signature numbers that stay likely enough after every batch of rows."""
+    matches, done = np.zeros(len(a), np.int64), 0
+    for n, needed in steps:
+        matches = matches + (left[a, done:n] == right[b, done:n]).sum(axis=1)
+        alive = matches >= needed
+        a, b, matches, done = a[alive], b[alive], matches[alive], n
+    return a, b
+
+
+def _first_band(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first band on which the signatures of each pair agree."""
+    return (left == right).reshape(len(left), BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+
+
+def _apart_candidates(members: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Pairs between different components of a bucket that the sequential comparison leaves.
+
+    The members of a bucket are dealt into blocks, and every task compares the
+    signatures of two blocks.  Blocks of the bucket's main component are not
+    compared with each other.  Returns one row (bucket, one, block, a, b) for two
+    blocks, with the keys of the pairs in the arrays a and b.  A pair that shares several
+    buckets is named in the first of them only.
     """
-    blocks = members.groupBy("bucket").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    steps = least_matches(percent / 100, miss, BANDS * BAND_ROWS)
+    blocks = members.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
     dealt = keep_table(
-        members.join(blocks, "bucket").join(full, "key")
+        members.join(blocks, "bucket").join(sets.select("key", "signature"), "key")
         .groupBy("bucket", "apart", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("key", "component", "shingles")).alias("sets")), "blocks")
+        .agg(F.collect_list(F.struct("key", "n", "component", "signature")).alias("sets")), "blocks")
+
+    def columns(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+        keys, sizes, components, signatures = block.values.flatten()
+        rows = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32)
+        return keys.to_numpy(), sizes.to_numpy(), components.to_numpy(), rows.reshape(len(keys), -1)
 
     def compare(batches):
         for batch in batches:
-            for one, other in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                left, right = ([np.frombuffer(x["shingles"], np.uint64) for x in side] for side in (one, other))
-                both = shared_counts(left, right)
-                all_of = np.array([[len(x)] for x in left]) + np.array([len(x) for x in right]) - both
-                apart = np.array([[x["component"]] for x in one]) != np.array([x["component"] for x in other])
-                a, b = np.nonzero((100 * both >= percent * all_of) & apart)
-                yield pa.RecordBatch.from_arrays([pa.array([one[k]["key"] for k in a], pa.int64()),
-                                                  pa.array([other[k]["key"] for k in b], pa.int64())], ["a", "b"])
+            found = []
+            for bucket, one, other in zip(batch.column(0).to_pylist(), batch.column(3), batch.column(4)):
+                (keys, sizes, components, left), (to, to_sizes, to_components, right) = columns(one), columns(other)
+                near = 100 * np.minimum.outer(sizes, to_sizes) >= percent * np.maximum.outer(sizes, to_sizes)
+                a, b = _surviving(left, right, *np.nonzero(near & np.not_equal.outer(components, to_components)), steps)
+                first = _first_band(left[a], right[b]) == bucket % BANDS
+                found.append((keys[a[first]], to[b[first]]))
+            pairs = [pa.array([side[k] for side in found], pa.list_(pa.int64())) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *pairs], ["bucket", "one", "block", "a", "b"])
 
     one = dealt.where("apart").select("bucket", F.col("block").alias("one"), F.col("sets").alias("left"))
     return (one.join(dealt, "bucket").where("not apart or one <= block")
-            .select("left", "sets").mapInArrow(compare, "a long, b long"))
+            .select("bucket", "one", F.when(F.col("apart"), F.col("block")).otherwise(-1 - F.col("block")).alias("block"),
+                    "left", "sets")
+            .mapInArrow(compare, "bucket long, one long, block long, a array<long>, b array<long>").where("size(a) > 0"))
+
+
+def _block_links(candidates: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of :func:`_apart_candidates` whose full shingle sets reach the similarity.
+
+    The sets travel once for two blocks, not once for every pair.
+    """
+    place = ["bucket", "one", "block"]
+    sets = (candidates.select(*place, F.explode(F.array_distinct(F.concat("a", "b"))).alias("key")).join(full, "key")
+            .groupBy(*place).agg(F.collect_list(F.struct("key", "shingles")).alias("sets")))
+
+    def compare(batches):
+        for batch in batches:
+            found = []
+            for left, right, block in zip(*(batch.column(k) for k in range(3))):
+                keys, shingles = block.values.flatten()
+                sets = {key: np.frombuffer(x.as_buffer(), np.uint64) for key, x in zip(keys.to_pylist(), shingles)}
+                found += [(a, b) for a, b in zip(left.values.to_pylist(), right.values.to_pylist())
+                          if _reach(sets[a], sets[b], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return candidates.join(sets, place).select("a", "b", "sets").mapInArrow(compare, "a long, b long")
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int,
@@ -256,14 +285,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
     # No smaller set can reach the similarity with a larger one beyond this ratio of sizes.
     alike = F.expr(f"component <> to_component and 100 * least(n, to_n) >= {percent} * greatest(n, to_n)")
 
-    def full_sets(keys: DataFrame) -> DataFrame:
-        return _full_sets(keys, sets, docs, id_col, text_col, shingle_words)
-
-    def links(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(alike).select(F.greatest("key", "to").alias("a"), F.least("key", "to").alias("b")).distinct()
-        pairs = keep_table(_similar_signatures(pairs, sets, percent / 100, miss), "candidates")
-        return keep_table(_links(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("key"))), percent),
-                          "links")
+    def links(pairs: DataFrame, confirm, keys: str) -> DataFrame:
+        pairs = keep_table(pairs, "candidates")
+        full = _full_sets(pairs.select(F.explode(F.expr(keys)).alias("key")), sets, docs, id_col, text_col, shingle_words)
+        return keep_table(confirm(pairs, full, percent), "links")
 
     groups = sets.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
     for turn in itertools.count():
@@ -273,23 +298,17 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
                                               F.max("component").alias("high")).where("low <> high")
                 .selectExpr("bucket", "hub.key to", "hub.n to_n", "hub.component to_component"))
         open_members = members.join(hubs, "bucket")
-        found = links(open_members)
+        pairs = open_members.where(alike).select(F.greatest("key", "to").alias("a"), F.least("key", "to").alias("b"))
+        found = links(_similar_signatures(pairs.distinct(), sets, percent / 100, miss), _links, "array(a, b)")
         if found.isEmpty():
             break
         groups = keep_table(connected_components(groups.union(found)).toDF("a", "b"), "components")
         members = keep_table(open_members.select("bucket", "key", "n", "central").join(groups.toDF("key", "component"), "key", "left")
                              .select("bucket", "key", "n", "central", F.coalesce("component", "key").alias("component")), "buckets")
     # What is still apart from the last one compared meets all members of its bucket.
-    crowd = open_members.groupBy("bucket").agg(F.count("*").alias("members"))
-    left = keep_table(open_members.withColumn("apart", F.expr("component <> to_component")).join(crowd, "bucket"),
-                      "unsettled")
-    few = left.where(F.col("members") <= CROWD)
-    apart = few.where("apart").select("bucket", F.col("key").alias("to"), F.col("n").alias("to_n"),
-                                      F.col("component").alias("to_component"))
-    crowds = left.where(F.col("members") > CROWD)
-    groups = connected_components(
-        groups.union(links(few.drop("to", "to_n", "to_component").join(apart, "bucket").where("not apart or key < to")))
-        .union(_crowd_links(crowds, full_sets(crowds.select("key")), percent)))
+    left = open_members.select("bucket", "key", "n", "component", F.expr("component <> to_component").alias("apart"))
+    found = links(_apart_candidates(left, sets, percent, miss), _block_links, "concat(a, b)")
+    groups = connected_components(groups.union(found))
 
     lowest = (groups.join(sets.select(F.col("key").alias("node"), "id"), "node")
               .groupBy("component").agg(F.min("id").alias("component_id")))

@@ -34,7 +34,9 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, shard string")
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+@pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 200])
+def test_near_duplicates_equal_all_pairs(docs, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
     rows = docs.collect()
     sets = []
     for r in rows:
