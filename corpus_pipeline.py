@@ -48,8 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with ``shard`` and ``slot``."""
-    return sharding.assign_shards(docs)
+    """The documents with ``shard`` and ``slot``; a document that the mix reads twice has two places in its shard.
+
+    The order in a shard is random, so its readers meet the sources at their weights all along.
+    """
+    return sharding.assign_shards(docs, spread_copies=True)
 
 
 STAGES = [

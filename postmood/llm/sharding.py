@@ -29,19 +29,27 @@ def jump_shard(key: Column, shards: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, jump, lambda s: s["shard"].cast("int"))
 
 
-def assign_shards(docs: DataFrame, key_col: str = "doc_id", shards: int = SHARDS) -> DataFrame:
+def assign_shards(docs: DataFrame, key_col: str = "doc_id", shards: int = SHARDS, spread_copies: bool = False) -> DataFrame:
     """``docs`` with the columns ``shard`` and ``slot`` (from 0, without gaps in each shard).
 
     Columns that had these names are replaced.  Rows of one key share a shard;
     null keys count as one key.  Only the keys are read to count the runs that
     the slots of a shard are made of.
+
+    Slots follow a random order of the keys.  Rows of one key stand next to each
+    other, or with ``spread_copies`` at places of their own, so that a document
+    read several times is met again much later.
     """
     docs = docs.drop("shard", "slot")
     row = docs.select(F.struct(*docs.columns).alias("doc"), F.col(key_col).alias("key"))
 
     def placed(rows: DataFrame) -> DataFrame:
+        apart = [F.lit("run")]
+        if spread_copies:
+            rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+            apart.append(F.col("copy"))
         return (rows.withColumn("shard", jump_shard(F.col("key"), shards))
-                .withColumn("run", F.pmod(F.xxhash64("key", F.lit("run")), F.lit(RUNS)).cast("int")))
+                .withColumn("run", F.pmod(F.xxhash64("key", *apart), F.lit(RUNS)).cast("int")))
 
     before = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed(docs.select(F.col(key_col).alias("key"))).groupBy("shard", "run").agg(F.count("*").alias("n"))

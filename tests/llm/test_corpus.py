@@ -86,6 +86,18 @@ def test_shards_are_gapless_and_grow_only_into_the_new_one(docs, spark):
     assert all(r.b in (r.a, 9) for r in rows) and 200 < sum(r.b == 9 for r in rows) < 400
 
 
+def test_copies_of_a_document_stand_apart_in_their_shard(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "'x' copy", "explode(array(1, 2)) reading").drop("reading")
+    placed = corpus_pipeline.assign_shards(spark, docs, "").collect()
+    slots, places = {}, {}
+    for r in placed:
+        slots.setdefault(r.shard, []).append(r.slot)
+        places.setdefault((r.doc_id, r.shard), []).append(r.slot)
+    assert all(sorted(found) == list(range(len(found))) for found in slots.values())
+    assert len(places) == 2000 and all(len(found) == 2 for found in places.values())
+    assert sum(abs(a - b) == 1 for a, b in places.values()) < 100
+
+
 def test_mix_reads_every_document(docs):
     mixed = mixing.mix_sources(docs, mixing.word_count("text"), max_repeats=2.0)
     assert mixed.select("doc.doc_id", "doc.text").distinct().count() == docs.select("doc_id", "text").distinct().count()
