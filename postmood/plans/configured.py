@@ -86,13 +86,12 @@ class ConfiguredStream:
                          quarantine_root=f"{self.folder}/quarantine", index_resource=self.index_resource,
                          index_options=self.index_options)
         model = saved_model(spark, self.tables_dir, f"{self.output.rstrip('/')}/model")
-        landing, pattern = (self.landing, None) if self.landing else \
-            table_landing(self.tables_dir, "topic_records" if topic else "statuses")
+        landing = self.landing or table_landing(self.tables_dir, "topic_records" if topic else "statuses")
         if topic:
             job = TopicSentimentJob(model, fan_out, f"{self.folder}/checkpoint", topic)
-            return job.start(spark, self.brokers, landing, pattern, trigger)
+            return job.start(spark, self.brokers, landing, trigger=trigger)
         return LiveSentimentJob(model, keywords, fan_out, f"{self.folder}/checkpoint").start(
-            status_stream(spark, landing, pattern, lenient=self.lenient), trigger)
+            status_stream(spark, landing, lenient=self.lenient), trigger)
 
     def delivered(self, spark: SparkSession) -> DataFrame:
         """All rows delivered so far."""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from postmood.plans import archive, streams, topic
 from postmood.plans.common import sentiment_model, tracked_keywords
-from postmood.schemas import SCORED_COLUMNS
+from postmood.schemas import SCORED_COLUMNS, TABLE_SCHEMAS
 from postmood.sinks.json_batches import read_json_batches
 from postmood.sinks.search_index import index_state, read_documents
 from postmood.streaming.fanout import FanOut
@@ -115,6 +117,27 @@ def test_windowed_counts_within_bounds(spark, odd_dir, tmp_path):
         assert lower_pos[key] <= r["positives"] <= upper_pos[key]
 
 
+@pytest.fixture(scope="module")
+def folders_dir(spark, tmp_path_factory):
+    """Made-up tables that are folders of files, the newest statuses in the first files."""
+    folder = str(tmp_path_factory.mktemp("folders"))
+    start = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    statuses = [(k, start + timedelta(hours=k), start + timedelta(hours=k), "a zorvex day", "en", 1, False, (k, "name", "handle"), None, None)
+                for k in range(70)]
+    rows = {"statuses": statuses, "tracking_config": [(1, "zorvex", None, None)],
+            "review_files": [("pos/1", "pos", "1", "good"), ("neg/1", "neg", "1", "bad")]}
+    for name, made_up in rows.items():
+        table = spark.createDataFrame(made_up, TABLE_SCHEMAS[name])
+        table = table.repartitionByRange(70, F.desc("created_at")) if name == "statuses" else table
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_a_table_may_be_a_folder_of_files(spark, folders_dir, tmp_path):
+    got = streams.keyword_counts_stream(spark, folders_dir, run_dir=str(tmp_path / "k")).collect()
+    assert [(r["key_search"], r["posts"]) for r in got] == [("zorvex", 70)]
+
+
 def test_live_stream_with_saved_model(spark, small_dir, tmp_path):
     path = str(tmp_path / "model")
     fan_out = streams.run_live(spark, small_dir, str(tmp_path / "run"), model_path=path)
