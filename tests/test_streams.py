@@ -138,6 +138,11 @@ def test_a_table_may_be_a_folder_of_files(spark, folders_dir, tmp_path):
     assert [(r["key_search"], r["posts"]) for r in got] == [("zorvex", 70)]
 
 
+def test_windows_count_every_file_of_a_table(spark, folders_dir, tmp_path):
+    got = streams.windowed_sentiment_stream(spark, folders_dir, run_dir=str(tmp_path / "w")).collect()
+    assert len({r["window_start"] for r in got}) == len(got) == sum(r["posts"] for r in got) == 70
+
+
 def test_live_stream_with_saved_model(spark, small_dir, tmp_path):
     path = str(tmp_path / "model")
     fan_out = streams.run_live(spark, small_dir, str(tmp_path / "run"), model_path=path)
