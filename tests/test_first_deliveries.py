@@ -76,3 +76,12 @@ def test_hourly_counts_do_not_depend_on_the_batches(spark, model, tmp_path, cuts
     spark.streams.removeListener(overdue)
     hours = {r.window_start.replace(tzinfo=timezone.utc) - START for r in job.table(spark).collect()}
     assert timedelta(hours=60) in hours and timedelta(hours=10) not in hours and left_out == 1
+
+
+def test_hourly_state_has_a_partition_for_each_core(spark, model, tmp_path):
+    land(spark, [status(1, 0.5, 0.5)], f"{tmp_path}/landing", 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run_to_completion(HourlySentimentJob(model, ["zorvex"], str(tmp_path)).start(status_stream(spark, f"{tmp_path}/landing/*")))
+    parts = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != str(len(parts))
