@@ -246,26 +246,37 @@ def _apart_candidates(members: DataFrame, sets: DataFrame, percent: int, miss: f
             .mapInArrow(compare, "bucket long, one long, block long, a array<long>, b array<long>").where("size(a) > 0"))
 
 
-def _block_links(candidates: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _block_keys(candidates: DataFrame) -> DataFrame:
+    """(bucket, block, keys): the sets of each block that are in any pair of :func:`_apart_candidates`, once each."""
+    ends = candidates.select("bucket", F.col("one").alias("block"), F.col("a").alias("keys")).union(
+        candidates.select("bucket", "block", F.col("b").alias("keys")))
+    return ends.groupBy("bucket", "block").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
+
+
+def _block_links(candidates: DataFrame, blocks: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of :func:`_apart_candidates` whose full shingle sets reach the similarity.
 
-    The sets travel once for two blocks, not once for every pair.
+    The sets are gathered once for each block and travel as a whole to the blocks that it meets.
     """
-    place = ["bucket", "one", "block"]
-    sets = (candidates.select(*place, F.explode(F.array_distinct(F.concat("a", "b"))).alias("key")).join(full, "key")
-            .groupBy(*place).agg(F.collect_list(F.struct("key", "shingles")).alias("sets")))
+    sets = keep_table(blocks.select("bucket", "block", F.explode("keys").alias("key")).join(full, "key")
+                      .groupBy("bucket", "block").agg(F.collect_list(F.struct("key", "shingles")).alias("sets")), "blocks")
+
+    def members(block: pa.ListScalar) -> dict[int, np.ndarray]:
+        keys, shingles = block.values.flatten()
+        return {key: np.frombuffer(x.as_buffer(), np.uint64) for key, x in zip(keys.to_pylist(), shingles)}
 
     def compare(batches):
         for batch in batches:
             found = []
-            for left, right, block in zip(*(batch.column(k) for k in range(3))):
-                keys, shingles = block.values.flatten()
-                sets = {key: np.frombuffer(x.as_buffer(), np.uint64) for key, x in zip(keys.to_pylist(), shingles)}
+            for left, right, one, other in zip(*(batch.column(k) for k in range(4))):
+                own, to = members(one), members(other)
                 found += [(a, b) for a, b in zip(left.values.to_pylist(), right.values.to_pylist())
-                          if _reach(sets[a], sets[b], percent)]
+                          if _reach(own[a], to[b], percent)]
             yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return candidates.join(sets, place).select("a", "b", "sets").mapInArrow(compare, "a long, b long")
+    own = sets.select("bucket", F.col("block").alias("one"), F.col("sets").alias("left"))
+    return (candidates.join(own, ["bucket", "one"]).join(sets, ["bucket", "block"]).select("a", "b", "left", "sets")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int,
@@ -285,10 +296,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
     # No smaller set can reach the similarity with a larger one beyond this ratio of sizes.
     alike = F.expr(f"component <> to_component and 100 * least(n, to_n) >= {percent} * greatest(n, to_n)")
 
-    def links(pairs: DataFrame, confirm, keys: str) -> DataFrame:
-        pairs = keep_table(pairs, "candidates")
-        full = _full_sets(pairs.select(F.explode(F.expr(keys)).alias("key")), sets, docs, id_col, text_col, shingle_words)
-        return keep_table(confirm(pairs, full, percent), "links")
+    def full_sets(keys: DataFrame) -> DataFrame:
+        return _full_sets(keys, sets, docs, id_col, text_col, shingle_words)
 
     groups = sets.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
     for turn in itertools.count():
@@ -299,7 +308,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
                 .selectExpr("bucket", "hub.key to", "hub.n to_n", "hub.component to_component"))
         open_members = members.join(hubs, "bucket")
         pairs = open_members.where(alike).select(F.greatest("key", "to").alias("a"), F.least("key", "to").alias("b"))
-        found = links(_similar_signatures(pairs.distinct(), sets, percent / 100, miss), _links, "array(a, b)")
+        pairs = keep_table(_similar_signatures(pairs.distinct(), sets, percent / 100, miss), "candidates")
+        found = keep_table(_links(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("key"))), percent), "links")
         if found.isEmpty():
             break
         groups = keep_table(connected_components(groups.union(found)).toDF("a", "b"), "components")
@@ -307,7 +317,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
                              .select("bucket", "key", "n", "central", F.coalesce("component", "key").alias("component")), "buckets")
     # What is still apart from the last one compared meets all members of its bucket.
     left = open_members.select("bucket", "key", "n", "component", F.expr("component <> to_component").alias("apart"))
-    found = links(_apart_candidates(left, sets, percent, miss), _block_links, "concat(a, b)")
+    pairs = keep_table(_apart_candidates(left, sets, percent, miss), "candidates")
+    blocks = keep_table(_block_keys(pairs), "blocks")
+    found = keep_table(_block_links(pairs, blocks, full_sets(blocks.select(F.explode("keys").alias("key"))), percent), "links")
     groups = connected_components(groups.union(found))
 
     lowest = (groups.join(sets.select(F.col("key").alias("node"), "id"), "node")
