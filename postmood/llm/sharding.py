@@ -38,25 +38,36 @@ def assign_shards(docs: DataFrame, key_col: str = "doc_id", shards: int = SHARDS
 
     Slots follow a random order of the keys.  Rows of one key stand next to each
     other, or with ``spread_copies`` at places of their own, so that a document
-    read several times is met again much later.
+    read several times is met again much later.  Those places are worked out
+    from the keys alone, and the documents are shuffled once, to their places.
     """
     docs = docs.drop("shard", "slot")
-    row = docs.select(F.struct(*docs.columns).alias("doc"), F.col(key_col).alias("key"))
+    key = F.col(key_col).alias("key")
 
-    def placed(rows: DataFrame) -> DataFrame:
-        apart = [F.lit("run")]
-        if spread_copies:
-            rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-            apart.append(F.col("copy"))
+    def placed(rows: DataFrame, *apart: Column) -> DataFrame:
         return (rows.withColumn("shard", jump_shard(F.col("key"), shards))
-                .withColumn("run", F.pmod(F.xxhash64("key", *apart), F.lit(RUNS)).cast("int")))
-
-    before = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed(docs.select(F.col(key_col).alias("key"))).groupBy("shard", "run").agg(F.count("*").alias("n"))
-              .select("shard", "run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
-    within = F.row_number().over(Window.partitionBy("shard", "run").orderBy("key"))
-    return (placed(row).withColumn("within", within).join(starts, ["shard", "run"])
-            .select("doc.*", "shard", (F.col("start") + F.col("within") - 1).alias("slot")))
+                .withColumn("run", F.pmod(F.xxhash64("key", F.lit("run"), *apart), F.lit(RUNS)).cast("int")))
+
+    def slots(rows: DataFrame, keys: DataFrame, *order: str) -> DataFrame:
+        before = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+        starts = (keys.groupBy("shard", "run").agg(F.count("*").alias("n"))
+                  .select("shard", "run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+        within = F.row_number().over(Window.partitionBy("shard", "run").orderBy(*order))
+        return (rows.withColumn("within", within).join(starts, ["shard", "run"])
+                .withColumn("slot", F.col("start") + F.col("within") - 1))
+
+    row = docs.select(F.struct(*docs.columns).alias("doc"), key)
+    if not spread_copies:
+        return slots(placed(row), placed(docs.select(key)), "key").select("doc.*", "shard", "slot")
+
+    copies = placed(docs.select(key).groupBy("key").agg(F.count("*").alias("n"))
+                    .select("key", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy")), F.col("copy"))
+    # Null keys equal each other inside a struct, so they are joined like all others.
+    one = F.struct("key").alias("one")
+    places = (slots(copies, copies, "key", "copy").groupBy(one)
+              .agg(F.any_value("shard").alias("shard"), F.sort_array(F.collect_list(F.struct("copy", "slot"))).alias("places")))
+    numbered = row.select("doc", one).withColumn("copy", F.row_number().over(Window.partitionBy("one").orderBy("one")))
+    return numbered.join(places, "one").select("doc.*", "shard", F.col("places")[F.col("copy") - 1]["slot"].alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,6 +98,15 @@ def test_copies_of_a_document_stand_apart_in_their_shard(spark):
     assert sum(abs(a - b) == 1 for a, b in places.values()) < 100
 
 
+def test_documents_are_shuffled_once_to_their_shards(spark, capsys):
+    docs = spark.createDataFrame([(1, "one"), (1, "one"), (None, "none"), (None, "none")], "doc_id long, text string")
+    placed = sharding.assign_shards(docs, spread_copies=True)
+    placed.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("doc#" in columns for columns in shuffled) == 1
+    assert sorted(r.text for r in placed.collect()) == ["none", "none", "one", "one"]
+
+
 def test_mix_reads_every_document(docs):
     mixed = mixing.mix_sources(docs, mixing.word_count("text"), max_repeats=2.0)
     assert mixed.select("doc.doc_id", "doc.text").distinct().count() == docs.select("doc_id", "text").distinct().count()
