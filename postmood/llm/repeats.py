@@ -10,6 +10,10 @@ four bytes each, and only segments whose anchor stands in several documents trav
 A task first compares the segments of the texts that it reads together.  Of equal
 ones only those of the smallest id leave the task; the others are repeats already.
 So a passage that stands in every document sends one segment a slice of texts.
+
+What a bucket finds goes back packed, one row for each group of texts, and is put
+together there for every text.  The strings of a text lie in more and more buckets
+as the corpus grows, so a row for each text of each bucket would be too many.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from postmood.llm.tables import corpus_table
 LENGTH, ANCHOR = 50, 24
 #: Text that is read together, and text whose strings share a bucket.
 SLICE_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
+#: Buckets' worth of texts whose findings are put together at once.
+GROUP_BUCKETS = 8
 
 _CHOICES = LENGTH - ANCHOR + 1
 _LAST_ID = (1 << 63) - 1
@@ -171,7 +177,7 @@ def _send_segments(text_col: str, buckets: int):
     def read(batches):
         for batch, lo, hi, ids, digests, data, offsets in _read(batches, text_col):
             starts, ends, rows, anchors = segments(data, offsets)
-            lists = [b"".join(found or []) for found in batch.column(3).slice(lo, hi - lo).to_pylist()]
+            lists = [found or b"" for found in batch.column(3).slice(lo, hi - lo).to_pylist()]
             wanted = np.repeat(np.arange(hi - lo) << 32, [len(x) // 4 for x in lists]) + np.frombuffer(b"".join(lists), np.uint32)
             shared = np.isin((rows << 32) + _short(anchors), wanted)
             starts, ends, rows, anchors = (x[shared] for x in (starts, ends, rows, anchors))
@@ -234,6 +240,33 @@ def _compare(sent: pa.Table) -> pa.Table:
     return pa.concat_tables([t.cast(_FOUND) for t in out])
 
 
+def _pack_found(found: pa.Table, groups: int) -> pa.Table:
+    """The findings of one bucket, one row for each group of texts."""
+    ids, digests = (found[name].to_numpy() for name in ("id", "digest"))
+    values = found["found"].to_pylist()
+    lengths = np.array([len(x) for x in values], np.int64)
+    keys = textbytes.mix(ids.astype(np.uint64) ^ digests.astype(np.uint64))
+    return pa.Table.from_batches([_by_bucket(keys, groups, lambda part: _pack(
+        part, ids, digests, lengths[part], text=b"".join([values[k] for k in part.tolist()])))])
+
+
+def _gather_found(sent: pa.Table) -> pa.Table:
+    """The findings of all buckets for one group of texts, one row for every text."""
+    blobs = [_unpack(size, packed.as_py(), 1) for size, packed in zip(sent["size"].to_pylist(), sent["packed"])]
+    ids, digests, lengths, data = (np.concatenate([b[k] for b in blobs]) for k in (0, 1, 3, 4))
+
+    def values(ends: np.ndarray, data: pa.Buffer) -> pa.Array:
+        return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), data])
+
+    order = np.lexsort((digests, ids))
+    found = values(np.append(0, np.cumsum(lengths, dtype=np.int64)), pa.py_buffer(data)).take(pa.array(order))
+    ids, digests = ids[order], digests[order]
+    first = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])))
+    ends = np.frombuffer(found.buffers()[1], np.int64)[np.append(first, len(ids))]
+    return pa.table([pa.array(ids[first]), pa.array(digests[first]), values(ends, found.buffers()[2]).cast(pa.binary())],
+                    schema=_FOUND)
+
+
 #: What the search adds to a document: the removed runs of bytes, from ``start`` to before ``end``, and the other bytes.
 REPEATS = T.StructType([
     T.StructField("repeats", T.ArrayType(T.StructType([T.StructField("start", T.LongType()),
@@ -249,7 +282,7 @@ def _cut(text_col: str):
             data, offsets = textbytes.utf8(batch.column(0).field(text_col).cast(pa.large_string()))
             repeats, kept = [], []
             for row, spans in enumerate(batch.column(1).to_pylist()):
-                pairs = np.frombuffer(b"".join(spans or []), np.uint32).reshape(-1, 2).astype(np.int64)
+                pairs = np.frombuffer(spans or b"", np.uint32).reshape(-1, 2).astype(np.int64)
                 starts, ends = (x.tolist() for x in union(pairs[:, 0], pairs[:, 1]))
                 text = data[offsets[row]:offsets[row + 1]].tobytes()
                 repeats.append([{"start": a, "end": b} for a, b in zip(starts, ends)])
@@ -272,13 +305,14 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
+    groups = buckets // GROUP_BUCKETS + 1
     # Both joins below deal the documents out alike, so Spark shuffles them once.
     given = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
                         F.hash(text, F.col(id_col).isNull()).alias("digest"))
 
     def with_found(sent: DataFrame, compare) -> DataFrame:
-        found = (sent.groupBy("bucket").applyInArrow(compare, _FOUND_COLUMNS)
-                 .groupBy("id", "digest").agg(F.collect_list("found").alias("found")))
+        found = (sent.groupBy("bucket").applyInArrow(lambda rows: _pack_found(compare(rows), groups), _SENT_COLUMNS)
+                 .groupBy("bucket").applyInArrow(_gather_found, _FOUND_COLUMNS))
         return given.join(found, ["id", "digest"], "left").select("doc", "id", "digest", "found")
 
     anchored = with_found(given.mapInArrow(_send_anchors(text_col, buckets), _SENT_COLUMNS), _shared_anchors)

@@ -6,6 +6,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +266,20 @@ def test_repeated_passages_equal_a_plain_search(spark):
         want.append((key, text, bytes(b for k, b in enumerate(data) if k not in gone)))
     assert got == sorted(want, key=str)
     assert repeats.cut_repeats(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_findings_of_a_bucket_travel_in_one_row_for_each_group_of_texts():
+    """Made-up findings of 20 buckets in 300 texts, two of which share an id."""
+    texts = [(k, 0) for k in range(299)] + [(7, -1)]
+    sent = []
+    for bucket in range(20):
+        found = pa.table({"id": [t[0] for t in texts], "digest": pa.array([t[1] for t in texts], pa.int32()),
+                          "found": [bytes([bucket] * (k % 3)) for k in range(300)]})
+        sent.append(repeats._pack_found(found, 4))
+        assert sent[-1].num_rows == 4
+    sent = pa.concat_tables(sent)
+    got = {}
+    for group in range(4):
+        for r in repeats._gather_found(sent.filter(pc.equal(sent["bucket"], group))).to_pylist():
+            assert got.setdefault((r["id"], r["digest"]), r["found"]) is r["found"]
+    assert {k: sorted(v) for k, v in got.items()} == {t: sorted([*range(20)] * (k % 3)) for k, t in enumerate(texts)}
