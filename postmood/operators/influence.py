@@ -6,14 +6,13 @@ Authors who retweet nobody pass theirs on to everybody equally.
 
 That equal part only scales all values alike.  So it is enough to add up what one
 unit for each author comes to when it is passed on again and again, and to
-divide by the total in the end.  What is still on its way shrinks with each
-step, in total and mostly in rows too, and bounds the remaining error.
+divide by the total in the end.  An author passes on what has arrived once it is
+large enough to matter.  What never gets there is small beside every author's own
+unit, so the number of steps doesn't grow with the number of authors.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +22,10 @@ from postmood.session import keep_table
 PASSED_ON = 0.85
 #: Largest relative error of an author's influence.
 TOLERANCE = 5e-4
-#: Steps after which the search for a solution gives up; their sizes shrink by ``PASSED_ON`` each at least.
+#: Steps after which the search for a solution gives up.
 MAX_STEPS = 300
+#: Steps after which small amounts are passed on too, so that the total shrinks by ``PASSED_ON`` each time at least.
+PATIENT_STEPS = 100
 
 
 def retweet_links(statuses: DataFrame) -> DataFrame:
@@ -46,32 +47,36 @@ def influence(links: DataFrame, passed_on: float = PASSED_ON, tolerance: float =
 
     Each value is within ``tolerance`` of the solution, relative to itself.  Every
     step is written to the checkpoint folder: a lost executor repeats one
-    step at most.
+    step at most.  The links stay in memory, dealt out by who passes on, so a step
+    shuffles only the amounts.
     """
+    spark = links.sparkSession
     links = keep_table(links, "retweet-links")
     made = links.groupBy("source").agg(F.sum("links").alias("made"))
     shares = keep_table(links.join(made, "source").select("source", "target", (F.col("links") / F.col("made")).alias("share")),
                         "retweet-shares")
+    shares = (shares.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source")
+              .sortWithinPartitions("source").persist())
     ends = F.explode(F.array(F.struct(F.col("source").alias("user_id"), F.lit(0).cast("long").alias("received"), F.col("links").alias("made")),
                              F.struct(F.col("target").alias("user_id"), F.col("links").alias("received"), F.lit(0).cast("long").alias("made"))))
     authors = keep_table(links.select(ends.alias("e")).groupBy("e.user_id")
                          .agg(F.sum("e.received").alias("retweets_received"), F.sum("e.made").alias("retweets_made")), "retweet-authors")
 
-    moving = authors.where("retweets_made > 0").select("user_id", F.lit(1.0).alias("amount"))
-    arrived = []
-    for _ in range(MAX_STEPS):
-        moving = keep_table(shares.join(moving, shares["source"] == moving["user_id"])
-                            .groupBy(F.col("target").alias("user_id"))
-                            .agg((F.sum(F.col("share") * F.col("amount")) * passed_on).alias("amount")), "influence-step")
-        arrived.append(moving)
-        on_its_way = moving.agg(F.sum("amount")).first()[0] or 0.0
-        # Later steps add at most this much in total, while every author has at least 1.
-        if on_its_way * passed_on / (1 - passed_on) <= tolerance:
+    # What each author has got in all, and what of it still waits to be passed on.
+    amounts = authors.select("user_id", F.lit(1.0).alias("amount"), F.lit(1.0).alias("waiting"))
+    for step in range(MAX_STEPS):
+        goes = F.col("waiting") > (tolerance if step < PATIENT_STEPS else 0.0)
+        passed = (shares.join(amounts.where(goes).select("user_id", "waiting"), F.col("source") == F.col("user_id"))
+                  .select(F.col("target").alias("user_id"), (F.col("share") * F.col("waiting") * passed_on).alias("amount")))
+        stays = amounts.select("user_id", "amount", F.when(goes, 0.0).otherwise(F.col("waiting")).alias("waiting"))
+        amounts = keep_table(stays.union(passed.select("user_id", "amount", F.col("amount").alias("waiting"))).groupBy("user_id")
+                             .agg(F.sum("amount").alias("amount"), F.sum("waiting").alias("waiting")), "influence-step")
+        # One unit waiting at every author would add less than the solution itself, so this bounds the relative error.
+        if (amounts.agg(F.max("waiting")).first()[0] or 0.0) <= tolerance:
             break
     else:
         raise RuntimeError(f"influence did not settle in {MAX_STEPS} steps")
-    sums = reduce(DataFrame.unionByName, arrived).groupBy("user_id").agg(F.sum("amount").alias("amount"))
-    values = keep_table(authors.join(sums, "user_id", "left")
-                        .withColumn("amount", 1 + F.coalesce("amount", F.lit(0.0))), "influence")
+    shares.unpersist()
+    values = authors.join(amounts, "user_id")
     return values.select("user_id", "retweets_received", "retweets_made",
-                         (F.col("amount") / values.agg(F.sum("amount")).scalar()).alias("influence"))
+                         (F.col("amount") / amounts.agg(F.sum("amount")).scalar()).alias("influence"))

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from postmood.operators import influence as steps
 from postmood.operators.influence import influence, retweet_links
 from postmood.plans import audits
 
@@ -60,3 +61,16 @@ def test_archive_authors(spark, odd_dir):
 
 def test_no_links(spark, odd_dir):
     assert influence(retweet_links(spark.read.parquet(f"{odd_dir}/statuses.parquet").limit(0))).isEmpty()
+
+
+def test_more_authors_take_no_more_steps(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(steps, "keep_table", lambda df, purpose, keep=steps.keep_table: kept.append(purpose) or keep(df, purpose))
+    taken = []
+    for pairs in (1, 50):
+        made_up = [(a, b, 1) for k in range(pairs) for a, b in ((2 * k, 2 * k + 1), (2 * k + 1, 2 * k))]
+        kept.clear()
+        got = influence(spark.createDataFrame(made_up, "source long, target long, links long"), tolerance=0.2).collect()
+        assert [r.influence for r in got] == pytest.approx([0.5 / pairs] * 2 * pairs)
+        taken.append(kept.count("influence-step"))
+    assert taken[0] == taken[1]
