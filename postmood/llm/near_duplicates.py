@@ -10,9 +10,9 @@ survivors decide.
 Work is done per distinct shingle set, not per document, so a group of copies
 costs as much as one document however large it is.  Within a band's bucket the
 sets are compared with one of them, then those still apart with another one, and
-so on while that finds links.  Only sets which are apart even then are compared
-with all others of the bucket, block by block within tasks.  So no component is split, while a bucket of
-thousands of near copies gives thousands of pairs, not millions.
+so on while that finds links and many sets are apart.  Only sets which are apart
+even then are compared with all others of the bucket, block by block within tasks.  So no component is split,
+while a bucket of thousands of near copies gives thousands of pairs, not millions.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from postmood.llm import textbytes
 from postmood.llm.components import connected_components
-from postmood.llm.tables import corpus_table, keep_table
+from postmood.llm.tables import corpus_table, keep_evenly, keep_table
 
 #: Bands and signature rows in each: a pair at similarity 0.8 misses all bands with a chance of 3 in a million.
 BANDS, BAND_ROWS = 32, 5
@@ -41,6 +41,10 @@ BATCH_ROWS = 32
 SLICE_BYTES = 1 << 19
 #: Sets that a task compares at once with as many others, and their shingles, 8 bytes each.
 BLOCK_SETS, BLOCK_SHINGLES = 256, 100_000
+#: Documents for each file of the tables kept in between.
+FILE_DOCUMENTS = 10_000
+#: Signatures that a set may meet in a bucket on average before another turn is cheaper than comparing all of them.
+MEETINGS = 1000
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _DRAWS = np.random.default_rng(8128).integers(1, 1 << 32, (2, BANDS * BAND_ROWS, 1), dtype=np.uint64).astype(np.uint32)
@@ -150,7 +154,7 @@ def _similar_signatures(pairs: DataFrame, sets: DataFrame, similarity: float, mi
 
 
 def _full_sets(keys: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str,
-               size: int) -> DataFrame:
+               size: int, files: int) -> DataFrame:
     """(key, shingles) of the named sets, made again from one text each."""
     wanted = keys.distinct().join(sets.select("key", "id"), "key")
 
@@ -166,7 +170,7 @@ def _full_sets(keys: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, t
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return keep_table(texts.join(wanted, texts["id"].eqNullSafe(wanted["id"])).select("key", "text")
-                      .mapInArrow(read, "key long, shingles binary"), "shingles")
+                      .repartition(files).mapInArrow(read, "key long, shingles binary"), "shingles")
 
 
 def _reach(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
@@ -205,7 +209,14 @@ def _first_band(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left == right).reshape(len(left), BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
 
 
-def _apart_candidates(members: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+def _meetings(members: DataFrame) -> float:
+    """Signatures that each member of a bucket meets on average when those apart are compared with all others."""
+    found = (members.groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("apart").alias("apart"))
+             .agg(F.sum(F.col("all") * F.col("apart").cast("double")) / F.sum("all")).first()[0])
+    return found or 0.0
+
+
+def _apart_candidates(members: DataFrame, sets: DataFrame, percent: int, miss: float, files: int) -> DataFrame:
     """Pairs between different components of a bucket that the sequential comparison leaves.
 
     The members of a bucket are dealt into blocks, and every task compares the
@@ -217,10 +228,10 @@ def _apart_candidates(members: DataFrame, sets: DataFrame, percent: int, miss: f
     steps = least_matches(percent / 100, miss, BANDS * BAND_ROWS)
     blocks = members.groupBy("bucket").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    dealt = keep_table(
+    dealt = keep_evenly(
         members.join(blocks, "bucket").join(sets.select("key", "signature"), "key")
         .groupBy("bucket", "apart", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("key", "n", "component", "signature")).alias("sets")), "blocks")
+        .agg(F.collect_list(F.struct("key", "n", "component", "signature")).alias("sets")), "blocks", files)
 
     def columns(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
         keys, sizes, components, signatures = block.values.flatten()
@@ -253,13 +264,13 @@ def _block_keys(candidates: DataFrame) -> DataFrame:
     return ends.groupBy("bucket", "block").agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
 
 
-def _block_links(candidates: DataFrame, blocks: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _block_links(candidates: DataFrame, blocks: DataFrame, full: DataFrame, percent: int, files: int) -> DataFrame:
     """The pairs (a, b) of :func:`_apart_candidates` whose full shingle sets reach the similarity.
 
     The sets are gathered once for each block and travel as a whole to the blocks that it meets.
     """
-    sets = keep_table(blocks.select("bucket", "block", F.explode("keys").alias("key")).join(full, "key")
-                      .groupBy("bucket", "block").agg(F.collect_list(F.struct("key", "shingles")).alias("sets")), "blocks")
+    sets = keep_evenly(blocks.select("bucket", "block", F.explode("keys").alias("key")).join(full, "key")
+                       .groupBy("bucket", "block").agg(F.collect_list(F.struct("key", "shingles")).alias("sets")), "blocks", files)
 
     def members(block: pa.ListScalar) -> dict[int, np.ndarray]:
         keys, shingles = block.values.flatten()
@@ -283,44 +294,52 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, pe
              miss: float) -> tuple[DataFrame, DataFrame]:
     """Rows (id, n_shingles, set_key) and, for every distinct set, (set_key, id, component, component_id)."""
     rows = keep_table(_sets_table(docs, id_col, text_col, shingle_words), "shingle-sets")
-    sets = keep_table(rows.where("set_key is not null").groupBy(F.col("set_key").alias("key"))
-                      .agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n"),
-                           F.any_value("signature").alias("signature")), "distinct-sets")
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / FILE_DOCUMENTS))
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        return keep_evenly(df, purpose, files)
+
+    sets = keep(rows.where("set_key is not null").groupBy(F.col("set_key").alias("key"))
+                .agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n"),
+                     F.any_value("signature").alias("signature")), "distinct-sets")
     buckets = _buckets(sets)
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = keep_table(buckets.join(shared, "bucket"), "buckets")
+    members = keep(buckets.join(shared, "bucket"), "buckets")
     # The text that others were copied from shares the most buckets with the most sets.
     central = members.groupBy("key").agg(F.sum("members").alias("central"))
-    members = keep_table(members.join(central, "key").select("bucket", "key", "n", "central", F.col("key").alias("component")),
-                         "buckets")
+    members = keep(members.join(central, "key").select("bucket", "key", "n", "central", F.col("key").alias("component")), "buckets")
     # No smaller set can reach the similarity with a larger one beyond this ratio of sizes.
     alike = F.expr(f"component <> to_component and 100 * least(n, to_n) >= {percent} * greatest(n, to_n)")
 
     def full_sets(keys: DataFrame) -> DataFrame:
-        return _full_sets(keys, sets, docs, id_col, text_col, shingle_words)
+        return _full_sets(keys, sets, docs, id_col, text_col, shingle_words, files)
 
     groups = sets.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
     for turn in itertools.count():
-        # First with the most central one, then with others in random order, until that links nothing more.
-        order = F.struct(F.xxhash64("key", F.lit(turn)) if turn else -F.col("central"), "key", "n", "component")
-        hubs = (members.groupBy("bucket").agg(F.min(order).alias("hub"), F.min("component").alias("low"),
-                                              F.max("component").alias("high")).where("low <> high")
-                .selectExpr("bucket", "hub.key to", "hub.n to_n", "hub.component to_component"))
-        open_members = members.join(hubs, "bucket")
-        pairs = open_members.where(alike).select(F.greatest("key", "to").alias("a"), F.least("key", "to").alias("b"))
-        pairs = keep_table(_similar_signatures(pairs.distinct(), sets, percent / 100, miss), "candidates")
-        found = keep_table(_links(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("key"))), percent), "links")
+        # First with the most central one, then with others in random order, until little is apart or nothing more is linked.
+        first = F.struct(-F.col("central"), "key", "n", "component")
+        order = F.struct(F.xxhash64("key", F.lit(turn)), "key", "n", "component") if turn else first
+        hubs = (members.groupBy("bucket").agg(F.min(order).alias("hub"), F.min(first).alias("main"),
+                                              F.min("component").alias("low"), F.max("component").alias("high"))
+                .where("low <> high")
+                .selectExpr("bucket", "hub.key to", "hub.n to_n", "hub.component to_component", "main.component main"))
+        members = keep(members.join(hubs, "bucket").withColumn("apart", F.expr("component <> main")), "buckets")
+        if turn and _meetings(members) <= MEETINGS:
+            break
+        pairs = members.where(alike).select(F.greatest("key", "to").alias("a"), F.least("key", "to").alias("b"))
+        pairs = keep(_similar_signatures(pairs.distinct(), sets, percent / 100, miss), "candidates")
+        found = keep(_links(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("key"))), percent), "links")
         if found.isEmpty():
             break
-        groups = keep_table(connected_components(groups.union(found)).toDF("a", "b"), "components")
-        members = keep_table(open_members.select("bucket", "key", "n", "central").join(groups.toDF("key", "component"), "key", "left")
-                             .select("bucket", "key", "n", "central", F.coalesce("component", "key").alias("component")), "buckets")
-    # What is still apart from the last one compared meets all members of its bucket.
-    left = open_members.select("bucket", "key", "n", "component", F.expr("component <> to_component").alias("apart"))
-    pairs = keep_table(_apart_candidates(left, sets, percent, miss), "candidates")
-    blocks = keep_table(_block_keys(pairs), "blocks")
-    found = keep_table(_block_links(pairs, blocks, full_sets(blocks.select(F.explode("keys").alias("key"))), percent), "links")
-    groups = connected_components(groups.union(found))
+        groups = keep(connected_components(groups.union(found), files).toDF("a", "b"), "components")
+        members = (members.select("bucket", "key", "n", "central").join(groups.toDF("key", "component"), "key", "left")
+                   .select("bucket", "key", "n", "central", F.coalesce("component", "key").alias("component")))
+        members = keep(members, "buckets")
+    # What is still apart from the most central one meets all members of its bucket.
+    pairs = keep(_apart_candidates(members, sets, percent, miss, files), "candidates")
+    blocks = keep(_block_keys(pairs), "blocks")
+    found = keep(_block_links(pairs, blocks, full_sets(blocks.select(F.explode("keys").alias("key"))), percent, files), "links")
+    groups = connected_components(groups.union(found), files)
 
     lowest = (groups.join(sets.select(F.col("key").alias("node"), "id"), "node")
               .groupBy("component").agg(F.min("id").alias("component_id")))
