@@ -93,6 +93,13 @@ def test_decode_hand_cases(spark):
     assert "�" in bad["sentence"]
 
 
+def test_each_field_is_taken_from_a_value_once(spark):
+    decoded = decode_posts(spark.range(1).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                                 F.col("id").cast("string").cast("binary").alias("value")))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert {name: plan.count(f"$.{name},") for name in POST_COLUMNS} == dict.fromkeys(POST_COLUMNS, 1)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_decode_matches_python_validator(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
