@@ -160,6 +160,14 @@ def test_both_sinks_hold_the_same_rows(spark, small_dir, tmp_path):
     assert from_docs == json_rows
 
 
+def test_delivering_leaves_equal_rows_of_others_persisted(spark, small_dir, tmp_path):
+    """Two streams over the same records have equal plans; the first one done must not release the other's rows."""
+    scored = archive.archive_scored(spark, small_dir).persist()
+    FanOut(json_root=f"{tmp_path}/json", index_root=f"{tmp_path}/index").deliver(scored, 0)
+    assert scored.storageLevel.useMemory
+    scored.unpersist()
+
+
 def test_summary_by_time_bucket(spark, small_dir):
     from postmood.operators.summaries import sentiment_summary
     scored = archive.archive_scored(spark, small_dir, keep=["created_at"])
