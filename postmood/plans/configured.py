@@ -41,6 +41,11 @@ def configured_topic(spark: SparkSession, tables_dir: str, config_id: int) -> st
     return row["topic"]
 
 
+def model_path(output: str) -> str:
+    """Where the streams below ``output`` keep the model that they share."""
+    return f"{output.rstrip('/')}/model"
+
+
 def saved_model(spark: SparkSession, tables_dir: str, path: str) -> PipelineModel:
     """The model saved at ``path``, after fitting one on the whole corpus there if none was."""
     if not path_exists(spark, path):
@@ -73,9 +78,10 @@ class ConfiguredStream:
     def folder(self) -> str:
         return f"{self.output.rstrip('/')}/{self.stream}/config_id={self.config_id}"
 
-    def start(self, spark: SparkSession, trigger: str | None) -> StreamingQuery:
+    def start(self, spark: SparkSession, trigger: str | None, model: PipelineModel | None = None) -> StreamingQuery:
         """Start the stream, or go on where it last stopped.
 
+        It scores with ``model``, by default the one saved below ``output``.
         An unknown stream or setting, or a topic that is off, is an error before anything is started or written.
         """
         if self.stream not in STREAMS:
@@ -85,7 +91,7 @@ class ConfiguredStream:
         fan_out = FanOut(json_root=f"{self.folder}/json", index_root=f"{self.folder}/index",
                          quarantine_root=f"{self.folder}/quarantine", index_resource=self.index_resource,
                          index_options=self.index_options)
-        model = saved_model(spark, self.tables_dir, f"{self.output.rstrip('/')}/model")
+        model = model or saved_model(spark, self.tables_dir, model_path(self.output))
         landing = self.landing or table_landing(self.tables_dir, "topic_records" if topic else "statuses")
         if topic:
             job = TopicSentimentJob(model, fan_out, f"{self.folder}/checkpoint", topic)
@@ -109,6 +115,7 @@ def configured_streams(spark: SparkSession, tables_dir: str, output: str | None
     streams = [ConfiguredStream("live", s["config_id"], tables_dir, output) for s in settings]
     streams += [ConfiguredStream("topic", s["config_id"], tables_dir, output) for s in settings
                 if s["use_topic"] and s["topic"] is not None]
-    for query in [s.start(spark, trigger=None) for s in streams]:
+    model = saved_model(spark, tables_dir, model_path(output))
+    for query in [s.start(spark, None, model) for s in streams]:
         run_to_completion(query)
     return reduce(DataFrame.unionByName, [s.delivered(spark) for s in streams])

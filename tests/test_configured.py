@@ -13,7 +13,8 @@ from pathlib import Path
 import pytest
 
 import postmood
-from postmood.plans import archive, topic
+from postmood.operators.classifier import load_model
+from postmood.plans import archive, configured, topic
 from postmood.plans.common import tracked_keywords
 from postmood.plans.configured import ConfiguredStream, configured_streams
 from postmood.schemas import SCORED_COLUMNS
@@ -25,8 +26,11 @@ def counted(df, columns=NO_DATE):
     return Counter(tuple(r) for r in df.select(*columns).collect())
 
 
-def test_every_setting_gives_its_own_rows(spark, odd_dir):
+def test_every_setting_gives_its_own_rows(spark, odd_dir, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(configured, "load_model", lambda path: loaded.append(path) or load_model(path))
     got = configured_streams(spark, odd_dir).persist()
+    assert len(loaded) == 1  # by all streams together
     settings = spark.read.parquet(f"{odd_dir}/tracking_config.parquet").collect()
     topics = {}
     for s in settings:
