@@ -128,10 +128,12 @@ def stage_hits(spark: SparkSession, posts: DataFrame) -> DataFrame:
     """Run the search once: write its posts (with topic and export path) under the checkpoint root.
 
     Publishing and every export then read this table instead of scanning the
-    archive again; exports read only their own partition.
+    archive again; exports read only their own partition.  Hits of a request
+    with neither a topic nor an export path go nowhere, so they are left out.
     """
     staging = scratch_path(spark, "search-hits")
-    keyed = posts.withColumn("export_key", F.coalesce(F.col("export_path"), F.lit("")))
+    wanted = posts.where(F.col("topic").isNotNull() | (F.col("export_path") != ""))
+    keyed = wanted.withColumn("export_key", F.coalesce(F.col("export_path"), F.lit("")))
     keyed.write.partitionBy("export_key").parquet(staging)
     return spark.read.schema(keyed.schema).parquet(staging)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from postmood.operators.search import count_matches, keyword_search, search_top_n
 from postmood.plans.common import sentiment_model
-from postmood.plans.search import kafka_sink, search_export, search_to_sentiment, search_to_topic
+from postmood.plans.search import kafka_sink, search_export, search_posts, search_to_sentiment, search_to_topic, stage_hits
 
 
 def _rows(df):
@@ -47,6 +47,18 @@ def test_terms_are_anded_case_insensitive_untrimmed(spark):
     assert counts == {1: 1, 2: 1, 3: 1, 4: 0}
 
 
+def test_a_text_is_lowered_once_for_all_terms(spark, small_dir):
+    plan = search_posts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(text") == 1
+
+
+def test_only_hits_that_go_somewhere_are_staged(spark, odd_dir):
+    posts = search_posts(spark, odd_dir)
+    staged = stage_hits(spark, posts)
+    used = posts.where("topic is not null or export_path is not null")
+    assert staged.drop("export_key").exceptAll(used).isEmpty() and 0 < staged.count() == used.count() < posts.count()
+
+
 def test_top_n_caps_before_language_filter(spark):
     import datetime as dt
     t = dt.datetime(2026, 3, 1)
