live_keyword_changes: all settings are scored in one pass over a batch

Symptom: live_keyword_changes held every landed status of a batch in memory and went through all of them again for each tracking setting. When a setting returned within one batch, its later rows also replaced its earlier ones.
Evidence: over 0.08 GB it ran 61 stages with 280 tasks and read 621 MB, most of it the same persisted statuses; a batch in which a setting returns lost two of five rows in a test.
Fix: each status gets the keywords in force when it landed, so one pass scores the batch, and only scored rows are persisted. Each setting with rows then gets its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 527 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 2.08 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2005 -> 1627 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 42.54 -> 12.43 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 609 -> 556 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 2.08 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -53,14 +53,16 @@ def keywords_of(config: DataFrame, config_id: int = 1) -> list[str]:
     return list(row["k"])
 
 
-def keyword_array(keywords: Sequence[str]) -> Column:
-    """The keyword list as an array literal (order and repeats kept)."""
+def keyword_array(keywords: Sequence[str] | Column) -> Column:
+    """The keyword list as an array literal (order and repeats kept); a column with a list for each row stays as it is."""
+    if isinstance(keywords, Column):
+        return keywords
     if not keywords:
         return F.array().cast("array<string>")
     return F.array(*[F.lit(k) for k in keywords])
 
 
-def matched_keywords(text: Column, keywords: Sequence[str], case_sensitive: bool = True) -> Column:
+def matched_keywords(text: Column, keywords: Sequence[str] | Column, case_sensitive: bool = True) -> Column:
     """Keywords that occur in ``text`` as substrings, in list order, repeats kept.
 
     Null text gives null.  With ``case_sensitive=False`` both sides are
@@ -74,11 +76,11 @@ def matched_keywords(text: Column, keywords: Sequence[str], case_sensitive: bool
     return F.when(text.isNotNull(), matches)
 
 
-def first_keyword(text: Column, keywords: Sequence[str], case_sensitive: bool = True) -> Column:
+def first_keyword(text: Column, keywords: Sequence[str] | Column, case_sensitive: bool = True) -> Column:
     """The first keyword in list order that ``text`` contains, else null; any number of keywords."""
     return F.get(matched_keywords(text, keywords, case_sensitive), F.lit(0))
 
 
-def mentions_any(text: Column, keywords: Sequence[str]) -> Column:
+def mentions_any(text: Column, keywords: Sequence[str] | Column) -> Column:
     """True when ``text`` contains at least one keyword (case-sensitive)."""
     return text.isNotNull() & F.exists(keyword_array(keywords), lambda k: F.contains(text, k))

@@ -31,7 +31,7 @@ def as_clock(clock: datetime | str | Column | None) -> Column:
     return F.lit(clock).cast("timestamp")
 
 
-def drop_unusable(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def drop_unusable(statuses: DataFrame, keywords: Sequence[str] | Column) -> DataFrame:
     """Statuses the live conversion can turn into a post.
 
     Keeps rows with non-null text, user (the struct) and retweet count whose
@@ -48,7 +48,7 @@ def filter_language(df: DataFrame, lang: str = LIVE_LANGUAGE, column: str = "lan
     return df.where(F.col(column) == F.lit(lang))
 
 
-def live_post_columns(keywords: Sequence[str], clock: Column) -> list[Column]:
+def live_post_columns(keywords: Sequence[str] | Column, clock: Column) -> list[Column]:
     """The nine post fields of a status by the live path's rules."""
     return [
         F.col("id"),
@@ -63,7 +63,7 @@ def live_post_columns(keywords: Sequence[str], clock: Column) -> list[Column]:
     ]
 
 
-def normalize_status(statuses: DataFrame, keywords: Sequence[str],
+def normalize_status(statuses: DataFrame, keywords: Sequence[str] | Column,
                      clock: datetime | str | Column | None = None,
                      keep: Sequence[str] = ()) -> DataFrame:
     """Usable statuses flattened to posts by the live rules (all languages)."""

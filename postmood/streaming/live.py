@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postmood.operators.classifier import score
@@ -27,14 +27,15 @@ from postmood.streaming.stateful import first_deliveries
 LIVE_TRIGGER = "5 seconds"
 
 
-def live_scored(statuses: DataFrame, keywords: Sequence[str], model: PipelineModel,
+def live_scored(statuses: DataFrame, keywords: Sequence[str] | Column, model: PipelineModel,
                 lang: str = LIVE_LANGUAGE, once: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Scored live rows (Scored columns plus ``received_at`` and ``created_at``).
 
     ``eventDate`` is ``current_timestamp()``, which Spark fixes once per query
     execution: one value per micro-batch on a stream.  ``once`` drops repeated
     deliveries of usable posts before they are scored (see
-    :func:`postmood.streaming.stateful.first_deliveries`).
+    :func:`postmood.streaming.stateful.first_deliveries`).  ``keywords`` may be a
+    column that holds the list for each row.
     """
     posts = normalize_status(filter_language(statuses, lang), keywords, clock=None,
                              keep=["received_at", "created_at"])

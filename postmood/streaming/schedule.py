@@ -13,10 +13,11 @@ from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postmood.functions.keywords import keyword_array
 from postmood.schemas import SCORED, SCORED_COLUMNS
 from postmood.sinks.json_batches import read_json_batches
 from postmood.streaming.fanout import FanOut, live_version
@@ -33,6 +34,19 @@ class Setting:
     since: datetime | None = None
 
 
+def in_force(settings: Sequence[Setting], value: Callable[[Setting], Column]) -> Column:
+    """For each status the ``value`` of the setting in force when it landed; null if there was none."""
+    values = []
+    for setting, following in zip(settings, [*settings[1:], None]):
+        landed = F.lit(True)
+        if setting.since is not None:
+            landed = landed & (F.col("received_at") >= F.lit(setting.since))
+        if following is not None:
+            landed = landed & (F.col("received_at") < F.lit(following.since))
+        values.append(F.when(landed, value(setting)))
+    return F.coalesce(*values)
+
+
 @dataclass
 class ScheduledSentimentJob:
     """``schedule`` returns the settings in order of their times; ``folder`` gets sinks for each of them, and the checkpoint."""
@@ -46,18 +60,18 @@ class ScheduledSentimentJob:
         return FanOut(json_root=f"{root}/json", index_root=f"{root}/index")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        """Score the batch in one pass, each status with its own keywords, then deliver what each setting got."""
+        settings = list(self.schedule())
+        if not settings:
+            return
+        scored = live_scored(batch, in_force(settings, lambda s: keyword_array(s.keywords)), self.model)
+        scored = scored.withColumn("config_id", in_force(settings, lambda s: F.lit(s.config_id))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            settings = list(self.schedule())
-            for setting, following in zip(settings, [*settings[1:], None]):
-                landed = batch
-                if setting.since is not None:
-                    landed = landed.where(F.col("received_at") >= F.lit(setting.since))
-                if following is not None:
-                    landed = landed.where(F.col("received_at") < F.lit(following.since))
-                self._sinks(setting.config_id).deliver(live_scored(landed, setting.keywords, self.model), batch_id, live_version())
+            for row in scored.select("config_id").distinct().collect():
+                mine = scored.where(F.col("config_id") == row["config_id"])
+                self._sinks(row["config_id"]).write(mine, batch_id, live_version())
         finally:
-            batch.unpersist()
+            scored.unpersist()
 
     def start(self, statuses: DataFrame, trigger: str | None = LIVE_TRIGGER) -> StreamingQuery:
         return start_foreach_batch(statuses, self.handle, f"{self.folder}/checkpoint", trigger)
